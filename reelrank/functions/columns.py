@@ -86,7 +86,7 @@ def unit_vector(vec: Column | str) -> Column:
     """The vector scaled to unit length, in double precision."""
     v = col_or_name(vec)
     norm = F.sqrt(squared_norm(v))
-    return F.transform(v, lambda x: x.cast("double") / norm)
+    return F.transform(v, lambda x: F.try_divide(x.cast("double"), norm))
 
 
 def dot(a: Column | str, b: Column | str) -> Column:

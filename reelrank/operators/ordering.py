@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,27 +70,28 @@ def global_positions(df: DataFrame, order: Sequence[Column], coarse: Column,
             .drop("_coarse", "_off"))
 
 
-def quantile_buckets(df: DataFrame, col: str, out_col: str = "_bucket",
-                     num_buckets: int = 1024, rel_error: float = 1e-3) -> DataFrame:
-    """Bucket a numeric column into roughly equal-count ranges, monotone in its value.
+def dense_index(df: DataFrame, id_col: str, idx_col: str = "idx", keys: Sequence[str] = (),
+                num_ranges: int | None = None) -> DataFrame:
+    """Number distinct ids 0..N-1 in ascending id order, separately per ``keys`` group.
 
-    Boundaries come from ``approxQuantile`` (a bounded list on the driver), so
-    clustered or sparse ids still spread evenly over buckets.
+    Rows are range-partitioned on (keys, id), so each partition holds a
+    contiguous id range and its partition number is monotone in the id
+    within a group.  That number is the coarse bucket of
+    ``positions_in_group``: per-bucket counts give offsets, and rows are
+    numbered inside their own bucket.  No task ever sees more than one
+    range, whatever the number or spread of the ids.
     """
-    num_buckets = max(1, min(num_buckets, MAX_GLOBAL_BUCKETS - 2))
-    probs = [i / num_buckets for i in range(1, num_buckets)]
-    bounds = df.approxQuantile(col, probs, rel_error) if probs else []
-    splits = [float("-inf")] + sorted(set(float(b) for b in bounds)) + [float("inf")]
-    tmp = f"{out_col}_src"
-    d = df.withColumn(tmp, F.col(col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out_col, handleInvalid="keep").transform(d)
-    return bucketed.drop(tmp)
-
-
-def dense_index(df: DataFrame, id_col: str, idx_col: str = "idx") -> DataFrame:
-    """Number distinct ids 0..N-1 in ascending id order (input ids must be distinct)."""
-    b = quantile_buckets(df, id_col, "_qb")
-    return global_positions(b, [F.col(id_col)], F.col("_qb"), idx_col).drop("_qb")
+    keys = list(keys)
+    spark = df.sparkSession
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(max(1, n), *[F.col(k) for k in keys], F.col(id_col))
+              .withColumn("_range", F.spark_partition_id()))
+    if not keys:
+        ranged = ranged.withColumn("_all", F.lit(0))
+    group = keys or ["_all"]
+    out = positions_in_group(ranged, group, [F.col(id_col)], F.col("_range"), "_pos")
+    out = out.withColumn(idx_col, (F.col("_pos") - 1).cast("long")).drop("_pos", "_range")
+    return out.drop("_all") if not keys else out
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
