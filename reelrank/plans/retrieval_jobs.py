@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators import bm25
 from reelrank.operators import metrics as mt
 from reelrank.operators import ranking as rk
 from reelrank.operators import vectors as vx
@@ -158,3 +159,49 @@ def batch_recommend(spark: SparkSession, root: str, rejects_dir: str | None = No
     user_emb = t.viewer_embeddings.join(users, "user_id", "left_semi")
     cands = vx.knn_exact(user_emb, t.item_embeddings, RETRIEVAL_POOL)
     return serve_requests(served, cands, p.catalog)
+
+
+# --- BM25 baseline ------------------------------------------------------------------
+
+def _liked_rows(p: PreparedDataset, min_rating: float = 4.0) -> DataFrame:
+    return (p.rows("train").filter(F.col("rating") >= min_rating)
+            .select("user_id", "item_id", "seq"))
+
+
+def bm25_queries(p: PreparedDataset) -> DataFrame:
+    users = p.rows("train").select("user_id").distinct()
+    return bm25.user_queries(_liked_rows(p), users, p.active_catalog)
+
+
+def user_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's BM25 query: lower-cased genres of liked training movies, oldest first."""
+    return bm25_queries(PreparedDataset(spark, root))
+
+
+def bm25_index(spark: SparkSession, root: str) -> DataFrame:
+    """BM25 postings with term weights for every active catalog movie."""
+    return bm25.bm25_index(PreparedDataset(spark, root).active_catalog)
+
+
+def bm25_search(spark: SparkSession, root: str, k: int = RETRIEVAL_POOL) -> DataFrame:
+    """Top k movies per user by BM25 score of the user's genre query, no exclusion."""
+    p = PreparedDataset(spark, root)
+    docs = p.active_catalog
+    index = materialize(bm25.bm25_index(docs), "bm25-index")
+    return bm25.bm25_search(index, bm25_queries(p), docs, k)
+
+
+def evaluate_bm25_on(p: PreparedDataset, k: int = 20) -> DataFrame:
+    truth = materialize(p.truth("test"), "truth")
+    evaluated = truth.select("user_id").distinct()
+    docs = p.active_catalog
+    index = materialize(bm25.bm25_index(docs), "bm25-index")
+    queries = bm25_queries(p).join(evaluated, "user_id", "left_semi")
+    lists = bm25.bm25_search(index, queries, docs, k, p.seen(("train", "val")))
+    lists = lists.select("user_id", (F.col("rank") + 1).cast("int").alias("rank"), "item_id")
+    return mt.ranking_metrics(lists, truth)
+
+
+def evaluate_bm25(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """BM25 genre-query baseline scored on the test split, seen movies excluded."""
+    return evaluate_bm25_on(PreparedDataset(spark, root), k)
