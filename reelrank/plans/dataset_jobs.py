@@ -196,3 +196,169 @@ def ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Which 10 unseen movies should each viewer see, and how good is that list."""
     return ranking_metrics(spark, root)
+
+
+# --- DuckDB statements of the same results, over the tables as views ---------------------------
+# Each one states independently what its job returns, for tests that compare
+# the Spark plan with a single-node engine.
+
+PARSED_MOVIES_CTE = """
+parsed AS (
+  SELECT item_id, title,
+         CASE WHEN genres = '' THEN []::VARCHAR[] ELSE string_split(genres, '|') END AS genres,
+         COALESCE(TRY_CAST(regexp_extract(title, '\\(([0-9]{4})\\)\\s*$', 1) AS INTEGER), 0) AS year
+  FROM movies)"""
+
+CATALOG_CTE = PARSED_MOVIES_CTE + """,
+stats AS (
+  SELECT item_id, round(avg(rating), 4) AS avg_rating, count(*) AS num_ratings
+  FROM ratings WHERE rating IS NOT NULL GROUP BY item_id),
+catalog AS (
+  SELECT p.item_id, p.title, p.genres, p.year,
+         COALESCE(s.avg_rating, 0.0) AS avg_rating, COALESCE(s.num_ratings, 0) AS num_ratings
+  FROM parsed p LEFT JOIN stats s USING (item_id))"""
+
+SPLIT_CTE = CATALOG_CTE + """,
+kept AS (
+  SELECT * FROM ratings
+  WHERE user_id IN (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) >= 5)),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY timestamp, item_id, rating NULLS FIRST) AS seq,
+         count(*) OVER (PARTITION BY user_id) AS n
+  FROM kept),
+split AS (
+  SELECT user_id, item_id, rating, timestamp, CAST(seq AS INTEGER) AS seq,
+         CASE WHEN seq <= greatest(1, (8 * n) // 10) THEN 'train'
+              WHEN seq <= greatest(greatest(1, (8 * n) // 10) + 1, (9 * n) // 10) THEN 'val'
+              ELSE 'test' END AS split
+  FROM numbered),
+active AS (
+  SELECT 'user' AS entity, user_id AS id FROM viewers WHERE user_id IN (SELECT user_id FROM kept)
+  UNION ALL
+  SELECT 'item' AS entity, item_id AS id FROM movies WHERE item_id IN (SELECT item_id FROM kept)),
+ids AS (
+  SELECT entity, id, row_number() OVER (PARTITION BY entity ORDER BY id) - 1 AS idx FROM active),
+prepared AS (
+  SELECT s.user_id, s.item_id, s.rating, s.timestamp, s.split, s.seq, u.idx AS user_idx, i.idx AS item_idx
+  FROM split s
+  LEFT JOIN ids u ON u.entity = 'user' AND u.id = s.user_id
+  LEFT JOIN ids i ON i.entity = 'item' AND i.id = s.item_id),
+seen AS (SELECT DISTINCT user_id, item_id FROM prepared WHERE split IN ('train', 'val')),
+truth AS (SELECT DISTINCT user_id, item_id FROM prepared WHERE split = 'test' AND rating >= 4.0)"""
+
+POPULARITY_LISTS_CTE = SPLIT_CTE + """,
+pool AS (
+  SELECT item_id, CAST(num_ratings AS DOUBLE) AS score,
+         row_number() OVER (ORDER BY num_ratings DESC, item_id) AS pool_rank
+  FROM catalog ORDER BY num_ratings DESC, item_id LIMIT 200),
+lists AS (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY pool_rank) AS INTEGER) AS rank,
+         item_id, score
+  FROM (SELECT u.user_id, p.item_id, p.score, p.pool_rank
+        FROM (SELECT DISTINCT user_id FROM seen) u CROSS JOIN pool p
+        WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = u.user_id AND s.item_id = p.item_id))
+  QUALIFY rank <= 10)"""
+
+PER_USER_METRICS_CTE = POPULARITY_LISTS_CTE + """,
+ks AS (SELECT unnest([5, 10, 20]) AS k),
+marked AS (
+  SELECT l.user_id, l.rank, t.item_id IS NOT NULL AS hit
+  FROM lists l LEFT JOIN truth t ON l.user_id = t.user_id AND l.item_id = t.item_id),
+per AS (
+  SELECT m.user_id, ks.k,
+         count(*) FILTER (WHERE hit AND rank <= ks.k) AS hits,
+         COALESCE(sum(1.0 / log2(rank + 1)) FILTER (WHERE hit AND rank <= ks.k), 0.0) AS dcg
+  FROM marked m CROSS JOIN ks GROUP BY m.user_id, ks.k),
+rel AS (SELECT user_id, count(*) AS relevant FROM truth GROUP BY user_id),
+metrics AS (
+  SELECT per.user_id, CAST(per.k AS INTEGER) AS k, per.hits, COALESCE(rel.relevant, 0) AS relevant,
+         per.hits / per.k AS precision,
+         CASE WHEN COALESCE(rel.relevant, 0) > 0 THEN per.hits / rel.relevant ELSE 0.0 END AS recall,
+         per.dcg,
+         COALESCE(list_sum([1.0 / log2(i + 1) FOR i IN range(1, least(COALESCE(rel.relevant, 0), per.k) + 1)]),
+                  0.0) AS idcg
+  FROM per LEFT JOIN rel USING (user_id))"""
+
+EXTRACT_YEAR_SQL = "WITH " + PARSED_MOVIES_CTE + "\nSELECT item_id, title, year FROM parsed"
+
+PARSE_MOVIES_SQL = "WITH " + PARSED_MOVIES_CTE + "\nSELECT item_id, title, genres, year FROM parsed"
+
+FILTER_COLD_USERS_SQL = """
+SELECT user_id, item_id, rating, timestamp FROM ratings
+WHERE user_id IN (SELECT user_id FROM ratings GROUP BY user_id HAVING count(*) >= 5)"""
+
+ENCODE_USERS_SQL = """
+SELECT user_id,
+       CASE WHEN gender = 'M' THEN 0 ELSE 1 END AS gender,
+       CASE age WHEN 1 THEN 0 WHEN 18 THEN 1 WHEN 25 THEN 2 WHEN 35 THEN 3
+                WHEN 45 THEN 4 WHEN 50 THEN 5 WHEN 56 THEN 6 ELSE 0 END AS age_bucket,
+       COALESCE(occupation, 0) AS occupation,
+       CASE WHEN regexp_matches(substr(replace(zip_code, '-', ''), 1, 1), '^[0-9]$')
+            THEN CAST(substr(replace(zip_code, '-', ''), 1, 1) AS INTEGER) ELSE 0 END AS zip_prefix
+FROM viewers"""
+
+NORMALIZE_YEAR_SQL = "WITH " + PARSED_MOVIES_CTE + """
+SELECT item_id, year, (CASE WHEN year > 0 THEN year ELSE 1919 END - 1919) / 81.0 AS year_norm FROM parsed"""
+
+ITEM_CATALOG_SQL = "WITH " + CATALOG_CTE + "\nSELECT * FROM catalog"
+
+NORMALIZE_POPULARITY_SQL = "WITH " + CATALOG_CTE + """
+SELECT item_id, num_ratings,
+       CASE WHEN m > 0 THEN ln(1 + num_ratings) / ln(1 + m) ELSE 0.0 END AS pop_norm
+FROM catalog, (SELECT max(num_ratings) AS m FROM catalog)"""
+
+POPULAR_ITEMS_SQL = "WITH " + CATALOG_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY num_ratings DESC, item_id) AS INTEGER) AS rank,
+       item_id, title, genres, year, avg_rating, num_ratings
+FROM catalog ORDER BY num_ratings DESC, item_id LIMIT 500"""
+
+ACTIVE_ENTITIES_SQL = "WITH " + SPLIT_CTE + "\nSELECT entity, id FROM active"
+
+DENSE_IDS_SQL = "WITH " + SPLIT_CTE + "\nSELECT entity, id, idx FROM ids"
+
+TEMPORAL_SPLIT_SQL = "WITH " + SPLIT_CTE + "\nSELECT user_id, item_id, rating, timestamp, seq, split FROM split"
+
+PREPARE_DATASET_SQL = "WITH " + SPLIT_CTE + """
+SELECT user_id, item_id, rating, timestamp, split, user_idx, item_idx FROM prepared"""
+
+GROUND_TRUTH_SQL = "WITH " + SPLIT_CTE + "\nSELECT user_id, item_id FROM truth"
+
+SEEN_ITEMS_SQL = "WITH " + SPLIT_CTE + "\nSELECT user_id, item_id FROM seen"
+
+DATASET_STATS_SQL = "WITH " + SPLIT_CTE + """
+SELECT (SELECT count(*) FROM ids WHERE entity = 'user') AS num_users,
+       (SELECT count(*) FROM ids WHERE entity = 'item') AS num_items,
+       count(*) FILTER (WHERE split = 'train') AS num_train,
+       count(*) FILTER (WHERE split = 'val') AS num_val,
+       count(*) FILTER (WHERE split = 'test') AS num_test,
+       count(*) AS total_interactions,
+       CAST((SELECT count(*) FROM genre_vocab) + 3 AS INTEGER) AS item_feature_dim,
+       CAST(30 AS INTEGER) AS user_feature_dim
+FROM prepared"""
+
+SAMPLE_USERS_SQL = "WITH " + SPLIT_CTE + """
+SELECT id AS user_id,
+       CAST(row_number() OVER (ORDER BY md5('42:' || CAST(id AS VARCHAR)), id) AS INTEGER) AS sample_rank
+FROM ids WHERE entity = 'user'
+ORDER BY md5('42:' || CAST(id AS VARCHAR)), id LIMIT 20"""
+
+EXCLUDE_SEEN_SQL = "WITH " + POPULARITY_LISTS_CTE + "\nSELECT user_id, rank, item_id, score FROM lists"
+
+PRECISION_AT_K_SQL = "WITH " + PER_USER_METRICS_CTE + "\nSELECT user_id, k, hits, precision FROM metrics"
+
+RECALL_AT_K_SQL = "WITH " + PER_USER_METRICS_CTE + "\nSELECT user_id, k, relevant, recall FROM metrics"
+
+NDCG_AT_K_SQL = "WITH " + PER_USER_METRICS_CTE + """
+SELECT user_id, k, dcg, CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0.0 END AS ndcg FROM metrics"""
+
+RANKING_METRICS_SQL = "WITH " + PER_USER_METRICS_CTE + """,
+evaluated AS (SELECT DISTINCT user_id FROM truth)
+SELECT CAST(ks.k AS INTEGER) AS k,
+       round(avg(COALESCE(m.precision, 0.0)), 6) AS precision,
+       round(avg(COALESCE(m.recall, 0.0)), 6) AS recall,
+       round(avg(COALESCE(CASE WHEN m.idcg > 0 THEN m.dcg / m.idcg ELSE 0.0 END, 0.0)), 6) AS ndcg,
+       count(*) AS num_users_evaluated
+FROM evaluated e CROSS JOIN ks LEFT JOIN metrics m ON m.user_id = e.user_id AND m.k = ks.k
+GROUP BY ks.k"""
+
+EVALUATE_POPULARITY_SQL = RANKING_METRICS_SQL

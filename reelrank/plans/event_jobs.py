@@ -191,3 +191,66 @@ def overlay_profiles(spark: SparkSession, root: str) -> DataFrame:
     p = PreparedDataset(spark, root)
     online = pf.online_profiles(_valid(p.tables), p.movies)
     return pf.overlay_profiles(p.profiles, online)
+
+
+# --- DuckDB statements of the same results, over the tables as views ---------------------------
+
+DECODED_EVENTS_CTE = """
+checked AS (
+  SELECT log_offset, arrival_ts, payload,
+         CASE WHEN NOT COALESCE(json_valid(payload), false) OR json_type(payload) <> 'OBJECT' THEN 'malformed'
+              WHEN len(list_filter(json_keys(payload), lambda k: NOT list_contains(
+                     ['event_id', 'event_type', 'user_id', 'item_id', 'rating', 'timestamp', 'session_id'], k))) > 0
+                OR len(list_filter(['event_id', 'event_type', 'user_id', 'item_id', 'rating', 'timestamp'],
+                                   lambda k: NOT list_contains(json_keys(payload), k))) > 0 THEN 'bad_keys'
+              WHEN json_type(payload, '$.event_id') <> 'VARCHAR'
+                OR json_type(payload, '$.event_type') <> 'VARCHAR'
+                OR json_type(payload, '$.user_id') NOT IN ('BIGINT', 'UBIGINT')
+                OR json_type(payload, '$.item_id') NOT IN ('BIGINT', 'UBIGINT')
+                OR json_type(payload, '$.rating') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+                OR json_type(payload, '$.timestamp') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                OR COALESCE(json_type(payload, '$.session_id') NOT IN ('VARCHAR', 'NULL'), false) THEN 'bad_type'
+         END AS decode_error
+  FROM event_log),
+decoded AS (
+  SELECT log_offset, arrival_ts,
+         CASE WHEN decode_error IS NULL THEN payload ->> '$.event_id' END AS event_id,
+         CASE WHEN decode_error IS NULL THEN payload ->> '$.event_type' END AS event_type,
+         CASE WHEN decode_error IS NULL THEN CAST(payload ->> '$.user_id' AS BIGINT) END AS user_id,
+         CASE WHEN decode_error IS NULL THEN CAST(payload ->> '$.item_id' AS BIGINT) END AS item_id,
+         CASE WHEN decode_error IS NULL THEN CAST(payload ->> '$.rating' AS DOUBLE) END AS rating,
+         CASE WHEN decode_error IS NULL THEN CAST(payload ->> '$.timestamp' AS DOUBLE) END AS timestamp,
+         CASE WHEN decode_error IS NULL THEN payload ->> '$.session_id' END AS session_id,
+         decode_error
+  FROM checked),
+validated AS (
+  SELECT log_offset, arrival_ts, event_id, event_type, user_id, item_id, rating, timestamp, session_id,
+         CASE WHEN decode_error IS NOT NULL THEN decode_error
+              WHEN event_type IS NULL OR event_type NOT IN ('view', 'click', 'rate', 'skip') THEN 'unknown_type'
+              WHEN event_type = 'rate' AND rating IS NULL THEN 'missing_rating'
+              WHEN rating IS NOT NULL AND (rating < 1.0 OR rating > 5.0) THEN 'rating_range'
+         END AS reject_reason
+  FROM decoded)"""
+
+READ_EVENTS_SQL = "WITH " + DECODED_EVENTS_CTE + "\nSELECT * FROM decoded"
+
+VALIDATE_EVENTS_SQL = "WITH " + DECODED_EVENTS_CTE + "\nSELECT * FROM validated"
+
+DEDUP_EVENTS_SQL = "WITH " + DECODED_EVENTS_CTE + """
+SELECT log_offset, arrival_ts, event_id, event_type, user_id, item_id, rating, timestamp, session_id
+FROM validated WHERE reject_reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY log_offset) = 1"""
+
+LATENCY_SUMMARY_SQL = """
+WITH ok AS (SELECT latency_ms FROM request_log WHERE status = 200 AND latency_ms IS NOT NULL),
+n AS (SELECT count(*) AS n FROM ok),
+pos AS (SELECT latency_ms, row_number() OVER (ORDER BY latency_ms) - 1 AS i FROM ok)
+SELECT (SELECT count(*) FROM request_log WHERE status = 200) AS num_requests,
+       (SELECT count(*) FROM request_log WHERE status IS NULL OR status <> 200) AS num_errors,
+       round((SELECT avg(latency_ms) FROM ok), 2) AS mean_ms,
+       round((SELECT latency_ms FROM pos, n WHERE i = floor(n.n * CAST(0.5 AS DOUBLE))), 2) AS median_ms,
+       round((SELECT latency_ms FROM pos, n WHERE i = floor(n.n * CAST(0.9 AS DOUBLE))), 2) AS p90_ms,
+       round((SELECT latency_ms FROM pos, n WHERE i = floor(n.n * CAST(0.95 AS DOUBLE))), 2) AS p95_ms,
+       round((SELECT latency_ms FROM pos, n WHERE i = floor(n.n * CAST(0.99 AS DOUBLE))), 2) AS p99_ms,
+       round((SELECT min(latency_ms) FROM ok), 2) AS min_ms,
+       round((SELECT max(latency_ms) FROM ok), 2) AS max_ms"""
