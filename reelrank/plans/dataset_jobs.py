@@ -100,7 +100,7 @@ def prepare_dataset(spark: SparkSession, root: str, out_dir: str | None = None)
     catalog, both vector tables and the stats to ``out_dir`` (a fresh folder
     under the checkpoint folder by default).
     """
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     out = out_dir or work_path(spark, "dataset")
     p.save(out)
     return load_prepared(spark, out)["ratings"].select(
@@ -109,49 +109,49 @@ def prepare_dataset(spark: SparkSession, root: str, out_dir: str | None = None)
 
 def item_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Side-feature vector (21 values) of each active movie."""
-    return PreparedDataset(spark, root).item_vectors
+    return PreparedDataset.shared(spark, root).item_vectors
 
 
 def user_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Side-feature vector (30 values) of each active viewer."""
-    return PreparedDataset(spark, root).user_vectors
+    return PreparedDataset.shared(spark, root).user_vectors
 
 
 def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
     """Headline counts of the prepared dataset."""
-    return PreparedDataset(spark, root).stats()
+    return PreparedDataset.shared(spark, root).stats()
 
 
 def training_pairs(spark: SparkSession, root: str, split: str = "train") -> DataFrame:
     """Ratings of ``split`` with dense indices and both side vectors."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     return ds.training_pairs(p.ratings, p.user_vectors, p.item_vectors, split)
 
 
 def ground_truth(spark: SparkSession, root: str, split: str = "test", min_rating: float = 4.0) -> DataFrame:
     """Movies each user rated at least ``min_rating`` in ``split``."""
-    return PreparedDataset(spark, root).truth(split, min_rating)
+    return PreparedDataset.shared(spark, root).truth(split, min_rating)
 
 
 def seen_items(spark: SparkSession, root: str, splits=("train", "val")) -> DataFrame:
     """Movies each user already rated in ``splits``."""
-    return PreparedDataset(spark, root).seen(splits)
+    return PreparedDataset.shared(spark, root).seen(splits)
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Offline per-user rating summary and genre counts over training ratings."""
-    return PreparedDataset(spark, root).profiles
+    return PreparedDataset.shared(spark, root).profiles
 
 
 def genre_preferences(spark: SparkSession, root: str) -> DataFrame:
     """Share of each vocabulary genre in each user's offline genre counts."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     return ft.genre_preferences(p.profiles, p.vocab)
 
 
 def sample_users(spark: SparkSession, root: str, n: int = 20, seed: int = 42) -> DataFrame:
     """A reproducible seeded sample of n indexed users."""
-    return rk.sample_users(PreparedDataset(spark, root).user_ids, n, seed)
+    return rk.sample_users(PreparedDataset.shared(spark, root).user_ids, n, seed)
 
 
 # --- popularity baseline ---------------------------------------------------------
@@ -166,30 +166,30 @@ def popularity_lists(p: PreparedDataset, k: int = 10, pool_size: int = POPULAR_P
 
 def exclude_seen(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Popularity lists with each user's seen movies removed before the cut to k."""
-    return popularity_lists(PreparedDataset(spark, root), k)
+    return popularity_lists(PreparedDataset.shared(spark, root), k)
 
 
 def precision_at_k(spark: SparkSession, root: str) -> DataFrame:
     """Per-user precision at 5, 10 and 20 of the popularity lists on the test split."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     return mt.precision_at_k(popularity_lists(p), p.truth("test"))
 
 
 def recall_at_k(spark: SparkSession, root: str) -> DataFrame:
     """Per-user recall at 5, 10 and 20 of the popularity lists on the test split."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     return mt.recall_at_k(popularity_lists(p), p.truth("test"))
 
 
 def ndcg_at_k(spark: SparkSession, root: str) -> DataFrame:
     """Per-user DCG and NDCG at 5, 10 and 20 of the popularity lists on the test split."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     return mt.ndcg_at_k(popularity_lists(p), p.truth("test"))
 
 
 def ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Mean precision, recall and NDCG of the popularity lists over evaluated users."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     return mt.ranking_metrics(popularity_lists(p), p.truth("test"))
 
 

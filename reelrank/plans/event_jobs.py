@@ -70,15 +70,15 @@ def backfill_events(spark: SparkSession, root: str, out_dir: str | None = None)
     return msgs
 
 
-def latency_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def summarize_latency(log: DataFrame) -> DataFrame:
     """Request outcome counts and latency percentiles of successful requests.
 
-    A percentile p is the value at 0-based position floor(n*p) of the sorted
-    success latencies.  Latencies are first counted per distinct value, and
-    positions come from a running sum over those counts, so no step sorts
-    the raw request rows.
+    A request succeeds when its status is 200; any other status, null
+    included, is an error.  A percentile p is the value at 0-based position
+    floor(n*p) of the sorted success latencies.  Latencies are first counted
+    per distinct value, and positions come from a running sum over those
+    counts, so no step sorts the raw request rows.
     """
-    log = ServiceTables(spark, root).request_log
     ok = F.coalesce(F.col("status") == 200, F.lit(False))
     counts = log.agg(F.count_if(ok).alias("num_requests"), F.count_if(~ok).alias("num_errors"))
     lat = log.filter(ok & F.col("latency_ms").isNotNull()).select("latency_ms")
@@ -94,11 +94,16 @@ def latency_summary(spark: SparkSession, root: str, out_dir: str | None = None)
         inside = (F.col("_before") <= target) & (target < F.col("_before") + F.col("_c"))
         picks.append(F.max(F.when(inside, F.col("latency_ms"))).alias(name))
     pct = j.agg(*picks)
-    out = (counts.crossJoin(stats).crossJoin(pct)
-           .select(F.col("num_requests").cast("long"), F.col("num_errors").cast("long"),
-                   F.round("_mean", 2).alias("mean_ms"),
-                   *[F.round(name, 2).alias(name) for name, _ in PERCENTILES],
-                   F.round("_min", 2).alias("min_ms"), F.round("_max", 2).alias("max_ms")))
+    return (counts.crossJoin(stats).crossJoin(pct)
+            .select(F.col("num_requests").cast("long"), F.col("num_errors").cast("long"),
+                    F.round("_mean", 2).alias("mean_ms"),
+                    *[F.round(name, 2).alias(name) for name, _ in PERCENTILES],
+                    F.round("_min", 2).alias("min_ms"), F.round("_max", 2).alias("max_ms")))
+
+
+def latency_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Summarise request outcomes and latency percentiles, and write the summary as JSON."""
+    out = summarize_latency(ServiceTables(spark, root).request_log)
     out.coalesce(1).write.mode("overwrite").json(out_dir or work_path(spark, "latency-summary"))
     return out
 
@@ -188,7 +193,7 @@ def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def overlay_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Offline training profiles, replaced whole by live profiles where those exist."""
     from reelrank.plans.prepared import PreparedDataset
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     online = pf.online_profiles(_valid(p.tables), p.movies)
     return pf.overlay_profiles(p.profiles, online)
 

@@ -40,7 +40,7 @@ def _features_for(p: PreparedDataset, cands: DataFrame, profiles: DataFrame | No
 
 def candidate_features(spark: SparkSession, root: str) -> DataFrame:
     """The 44 re-ranker features of each user's 100 unseen retrieved movies."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     cands = vx.knn_exact(p.tables.viewer_embeddings, p.tables.item_embeddings, SCORING_POOL, p.seen())
     return _features_for(p, cands)
 
@@ -68,24 +68,24 @@ def examples_for(p: PreparedDataset, max_users: int = MAX_EXAMPLE_USERS, pool: i
 
 def reranker_examples(spark: SparkSession, root: str) -> DataFrame:
     """Labelled candidate examples for re-ranker training."""
-    return examples_for(PreparedDataset(spark, root)).drop("retrieval_score")
+    return examples_for(PreparedDataset.shared(spark, root)).drop("retrieval_score")
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """Re-ranker examples divided reproducibly into 'fit' and 'val' rows."""
-    return rk.holdout_split(examples_for(PreparedDataset(spark, root)))
+    return rk.holdout_split(examples_for(PreparedDataset.shared(spark, root)))
 
 
 def log_loss(spark: SparkSession, root: str) -> DataFrame:
     """Log loss of the stand-in score (1 + similarity) / 2 on the re-ranker examples."""
-    ex = examples_for(PreparedDataset(spark, root))
+    ex = examples_for(PreparedDataset.shared(spark, root))
     scored = ex.select("label", ((F.col("retrieval_score") + 1) / 2).alias("p"))
     return md.log_loss(scored).select("loss", F.col("num_examples").cast("long"))
 
 
 def contrastive_loss(spark: SparkSession, root: str) -> DataFrame:
     """In-batch contrastive loss of the published embeddings over validation pairs."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     pairs = p.rows("val").filter(F.col("user_idx").isNotNull() & F.col("item_idx").isNotNull())
     pairs = (pairs.join(p.user_vectors.select("user_id"), "user_id", "left_semi")
              .join(p.item_vectors.select("item_id"), "item_id", "left_semi"))
@@ -117,7 +117,7 @@ def fit_for(p: PreparedDataset, out_dir: str | None = None):
 
 def train_reranker(spark: SparkSession, root: str) -> DataFrame:
     """Fit the re-ranker and score every example with it."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     model, data = fit_for(p)
     return md.score_reranker(model, data).select("user_id", "item_id", "label", "subset", "score")
 
@@ -130,7 +130,7 @@ def _reranked(model, feats: DataFrame, cands: DataFrame, k: int) -> DataFrame:
 
 def rerank(spark: SparkSession, root: str, k: int = EVAL_K) -> DataFrame:
     """Each user's 100 unseen retrieved movies re-ordered by the fitted re-ranker, cut to k."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     model, _ = fit_for(p)
     cands = vx.knn_exact(p.tables.viewer_embeddings, p.tables.item_embeddings, SCORING_POOL, p.seen())
     return _reranked(model, _features_for(p, cands), cands, k)
@@ -138,7 +138,7 @@ def rerank(spark: SparkSession, root: str, k: int = EVAL_K) -> DataFrame:
 
 def evaluate_reranked(spark: SparkSession, root: str) -> DataFrame:
     """Retrieval followed by re-ranking, scored on the test split (users without candidates skipped)."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     return evaluate_reranked_on(p, fit_for(p)[0])
 
 
@@ -153,7 +153,7 @@ def evaluate_reranked_on(p: PreparedDataset, model) -> DataFrame:
 
 def recommend_with_reranker(spark: SparkSession, root: str) -> DataFrame:
     """Serve logged requests: retrieval, live profiles over offline ones, re-ranking, cut to k."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     model, _ = fit_for(p)
     t = p.tables
     reqs = materialize(rj.request_status(t.request_log.select("request_id", "user_id", "k"), p.user_ids),
@@ -189,7 +189,7 @@ def evaluate_models(spark: SparkSession, root: str, out_dir: str | None = None,
     Writes the metrics as JSON keyed by model, then by metric@k, with the
     mean time per evaluated user of each model.
     """
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     parts = [_timed(rj.evaluate_bm25_on(p, EVAL_K), "bm25"), _timed(rj.evaluate_retrieval_on(p, EVAL_K), "two_tower")]
     if reranker is not None:
         parts.append(_timed(evaluate_reranked_on(p, reranker), "two_tower_reranked"))
@@ -233,7 +233,7 @@ def demo_recommendations(p: PreparedDataset) -> DataFrame:
 
 def export_offline_demo(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish metrics, latency, stats, the 500 most-rated movies and sample recommendations."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     out = (out_dir or work_path(spark, "demo")).rstrip("/")
     evaluate_models(spark, root, f"{out}/metrics")
     ej.latency_summary(spark, root, f"{out}/latency")
@@ -267,7 +267,7 @@ def stream_recommend_requests(spark: SparkSession, root: str, out_dir: str | Non
     Each micro-batch writes its answers and rejects under its own batch id,
     overwriting on replay, so a restarted query neither skips nor repeats.
     """
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     out = (out_dir or work_path(spark, "served")).rstrip("/")
     reader = spark.readStream.schema(SCHEMAS["request_log"]).option("pathGlobFilter", "request_log.parquet")
     if max_files_per_trigger:

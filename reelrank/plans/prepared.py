@@ -50,6 +50,24 @@ class PreparedDataset:
         self.val_share = val
         self.persist = persist
 
+    _shared: dict = {}
+
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str, min_interactions: int = 5,
+               train: float = 0.8, val: float = 0.1) -> "PreparedDataset":
+        """One persisted preparation per session, folder and parameters.
+
+        Within an application the service tables are read as a fixed
+        snapshot, so every job of the application reads the same split,
+        ids and catalog, written once to the checkpoint folder.
+        """
+        key = (id(spark), spark.sparkContext.applicationId, root.rstrip("/"), min_interactions, train, val)
+        found = cls._shared.get(key)
+        if found is None:
+            found = cls(spark, root, min_interactions, train, val, persist=True)
+            cls._shared[key] = found
+        return found
+
     def _keep(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         return materialize(df, name, partition_by) if self.persist else df
 

@@ -43,7 +43,7 @@ def attach_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def popularity_fallback(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Retrieval lists for indexed users; users without any get the most-rated movies."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     t = p.tables
     users = p.user_ids.select("user_id")
     user_emb = t.viewer_embeddings.join(users, "user_id", "left_semi")
@@ -98,7 +98,7 @@ def ann_retrieval(spark: SparkSession, root: str, k: int = RETRIEVAL_POOL,
 
 def evaluate_retrieval(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Embedding retrieval scored on the test split, seen movies excluded."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     return evaluate_retrieval_on(p, k)
 
 
@@ -147,7 +147,7 @@ def serve_requests(requests: DataFrame, cands: DataFrame, catalog: DataFrame,
 
 def batch_recommend(spark: SparkSession, root: str, rejects_dir: str | None = None) -> DataFrame:
     """Answer every logged request: 100 retrieved movies in retrieval order, cut to k, decorated."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     t = p.tables
     reqs = request_status(t.request_log.select("request_id", "user_id", "k"), p.user_ids)
     reqs = materialize(reqs, "requests")
@@ -175,17 +175,17 @@ def bm25_queries(p: PreparedDataset) -> DataFrame:
 
 def user_queries(spark: SparkSession, root: str) -> DataFrame:
     """Each user's BM25 query: lower-cased genres of liked training movies, oldest first."""
-    return bm25_queries(PreparedDataset(spark, root))
+    return bm25_queries(PreparedDataset.shared(spark, root))
 
 
 def bm25_index(spark: SparkSession, root: str) -> DataFrame:
     """BM25 postings with term weights for every active catalog movie."""
-    return bm25.bm25_index(PreparedDataset(spark, root).active_catalog)
+    return bm25.bm25_index(PreparedDataset.shared(spark, root).active_catalog)
 
 
 def bm25_search(spark: SparkSession, root: str, k: int = RETRIEVAL_POOL) -> DataFrame:
     """Top k movies per user by BM25 score of the user's genre query, no exclusion."""
-    p = PreparedDataset(spark, root)
+    p = PreparedDataset.shared(spark, root)
     docs = p.active_catalog
     index = materialize(bm25.bm25_index(docs), "bm25-index")
     return bm25.bm25_search(index, bm25_queries(p), docs, k)
@@ -204,4 +204,4 @@ def evaluate_bm25_on(p: PreparedDataset, k: int = 20) -> DataFrame:
 
 def evaluate_bm25(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """BM25 genre-query baseline scored on the test split, seen movies excluded."""
-    return evaluate_bm25_on(PreparedDataset(spark, root), k)
+    return evaluate_bm25_on(PreparedDataset.shared(spark, root), k)
