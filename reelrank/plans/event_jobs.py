@@ -173,6 +173,38 @@ def _profile_job(spark: SparkSession, root: str, dedup: bool) -> DataFrame:
     return snap.select(*pf.PROFILE_COLUMNS)
 
 
+def session_profiles_stream(spark: SparkSession, root: str, ttl: int = pf.DEFAULT_TTL,
+                            watermark: str = "1 day") -> DataFrame:
+    """Expiring per-user session profiles kept by the event stream; returns the open sessions.
+
+    Each micro-batch upserts touched users' session rows into a feature
+    table; a session that the watermark closes is written once more as
+    expired, so a lookup returns only sessions still open.
+    """
+    t = ServiceTables(spark, root)
+    base = work_path(spark, "sessions")
+    table = ProfileTable(spark, f"{base}/table")
+    src = event_stream(spark, t.root, "event_log.parquet")
+    valid = ev.valid_events(ev.validate_events(ev.read_events(src)))
+    sessions = pf.session_profile_stream(valid, parse_movies(t.movies), ttl, watermark)
+    q = (sessions.writeStream.foreachBatch(table.upsert_batch).outputMode("update")
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination(STREAM_TIMEOUT_S)
+    if q.isActive:
+        q.stop()
+        raise TimeoutError(f"stream did not finish within {STREAM_TIMEOUT_S}s")
+    if q.exception():
+        raise q.exception()
+    snap = table.snapshot()
+    cols = ["user_id", "session_start", "num_events", "num_ratings", "avg_rating", "last_item_ids",
+            "genre_counts", "last_updated"]
+    if snap is None:
+        return spark.createDataFrame([], "user_id long, session_start double, num_events long, "
+                                         "num_ratings long, avg_rating double, last_item_ids array<bigint>, "
+                                         "genre_counts map<string,bigint>, last_updated double")
+    return snap.filter(~F.col("expired")).select(*cols)
+
+
 def stream_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Profiles kept current by the event stream and read back from the feature table."""
     return _profile_job(spark, root, dedup=False)
