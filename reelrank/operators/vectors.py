@@ -9,9 +9,10 @@ the per-block lists.  Block sizes bound the memory of every task, so the
 catalog never has to fit in a broadcast.
 
 The cell index clusters unit vectors with spherical k-means written as
-Spark rounds: an Arrow UDF assigns vectors to the nearest of the broadcast
-centroids, a grouped sum re-estimates them.  Centroids are at most 256 x 64
-values, the only thing the Spark driver holds.
+Spark rounds: in each round every task assigns its vectors to the nearest of
+the shipped centroids and adds them up per cell; the per-task partial sums
+(cells x dim values per task) are added on the Spark driver, which holds at
+most 256 x 64 centroid values.
 
 Ordering everywhere: score rounded to 9 decimals descending, then id
 ascending, so ties fall the same way in every engine and every block.
@@ -202,6 +203,26 @@ def assign_cells(items: DataFrame, centroids: np.ndarray) -> DataFrame:
     return items.withColumn("cell", _nearest_cell_udf(centroids)(F.col("vec")))
 
 
+def _cell_sums_fn(centroids: np.ndarray):
+    C = centroids
+
+    def partial_sums(batches):
+        sums = np.zeros_like(C)
+        counts = np.zeros(C.shape[0], dtype=np.int64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = _stack(pdf["vec"])
+            cells = np.argmax(np.round(X @ C.T, TIE_DECIMALS), axis=1)
+            np.add.at(sums, cells, X)
+            np.add.at(counts, cells, 1)
+        nz = np.nonzero(counts)[0]
+        yield pd.DataFrame({"cell": nz.astype("int32"), "n": counts[nz],
+                            "s": [sums[c].tolist() for c in nz]})
+
+    return partial_sums
+
+
 def spherical_kmeans(items: DataFrame, n_cells: int, max_iter: int = 10, tol: float = 1e-9) -> np.ndarray:
     """Centroids of unit length from Lloyd rounds on the unit sphere.
 
@@ -209,29 +230,26 @@ def spherical_kmeans(items: DataFrame, n_cells: int, max_iter: int = 10, tol: fl
     vector to its best centroid and replaces each centroid by the normalised
     sum of its members (a cell left empty keeps its centroid).  Neither step
     lowers the total inner product, so the result is never worse than the
-    starting centroids.
+    starting centroids.  Each round is one pass: every task adds up its own
+    vectors per cell, and only (cells x dim) partial sums per task reach the
+    Spark driver.
     """
     C = first_centroids(items, n_cells)
-    dim = C.shape[1]
     prev = -np.inf
     for _ in range(max_iter):
-        assigned = assign_cells(items, C)
-        sums = (assigned.select("cell", F.posexplode("vec").alias("d", "x"))
-                .groupBy("cell", "d").agg(F.sum("x").alias("s"))
-                .collect())
+        rows = items.select("vec").mapInPandas(
+            _cell_sums_fn(C), "cell int, n long, s array<double>").collect()
         S = np.zeros_like(C)
-        for r in sums:
-            S[r["cell"], r["d"]] = r["s"]
+        for r in rows:
+            S[r["cell"]] += np.asarray(r["s"], dtype=np.float64)
         objective = float(np.sum(S * C))
         norms = np.linalg.norm(S, axis=1)
-        newC = C.copy()
         nz = norms > 0
-        newC[nz] = S[nz] / norms[nz][:, None]
-        C = newC
+        C = C.copy()
+        C[nz] = S[nz] / norms[nz][:, None]
         if objective - prev <= tol * max(1.0, abs(objective)):
             break
         prev = objective
-    assert C.shape[1] == dim
     return C
 
 
@@ -249,7 +267,11 @@ def build_ivf_index(item_emb: DataFrame, max_cells: int = MAX_CELLS, max_iter: i
         if n == 0:
             return items.select("item_id", F.lit(0).alias("cell"),
                                 F.lit(None).cast("array<float>").alias("centroid"), "vec")
-        centroids = spherical_kmeans(items, n, max_iter)
+        unit = items.persist()
+        try:
+            centroids = spherical_kmeans(unit, n, max_iter)
+        finally:
+            unit.unpersist()
     spark = item_emb.sparkSession
     cent_df = spark.createDataFrame(
         [(i, [float(x) for x in row]) for i, row in enumerate(centroids)],

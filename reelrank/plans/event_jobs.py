@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import parse_movies
+from reelrank.plans.prepared import materialize
 from reelrank.session import work_path
 from reelrank.sources.tables import SCHEMAS, ServiceTables
 from reelrank.streaming import events as ev
@@ -17,8 +18,20 @@ STREAM_TIMEOUT_S = 600
 PERCENTILES = (("median_ms", 0.5), ("p90_ms", 0.9), ("p95_ms", 0.95), ("p99_ms", 0.99))
 
 
+_VALIDATED: dict = {}
+
+
 def _validated(t: ServiceTables) -> DataFrame:
-    return ev.validate_events(ev.read_events(t.event_log))
+    """The event log decoded and validated once per application, written to the checkpoint folder.
+
+    Every batch job over events reads this table instead of parsing each
+    payload again for every branch of its plan.
+    """
+    spark = t.spark
+    key = (id(spark), spark.sparkContext.applicationId, t.root)
+    if key not in _VALIDATED:
+        _VALIDATED[key] = materialize(ev.validate_events(ev.read_events(t.event_log)), "validated-events")
+    return _VALIDATED[key]
 
 
 def _valid(t: ServiceTables) -> DataFrame:

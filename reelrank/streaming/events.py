@@ -43,25 +43,31 @@ def decode_events(messages: DataFrame, payload_col: str = "payload") -> DataFram
     'malformed', 'bad_keys' or 'bad_type' (the first that applies) and the
     event columns are null.
     """
+    parsed = messages.select(*messages.columns,
+                             F.try_parse_json(F.col(payload_col)).alias("_v"),
+                             F.json_object_keys(F.col(payload_col)).alias("_keys"))
+    v = F.col("_v")
+    keys = F.col("_keys")
     text = F.trim(F.col(payload_col))
-    v = F.try_parse_json(F.col(payload_col))
-    keys = F.json_object_keys(F.col(payload_col))
-    is_object = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
-                 & text.startswith("{") & text.endswith("}") & keys.isNotNull())
-    allowed = F.array(*[F.lit(k) for k in REQUIRED_KEYS + OPTIONAL_KEYS])
-    required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
-    keys_ok = (F.size(F.array_except(keys, allowed)) == 0) & (F.size(F.array_except(required, keys)) == 0)
 
     def jtype(key: str) -> Column:
         return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
 
-    session_t = jtype("session_id")
-    types_ok = (_is_string(jtype("event_id")) & _is_string(jtype("event_type"))
-                & _is_integer(jtype("user_id")) & _is_integer(jtype("item_id"))
-                & (_is_number(jtype("rating")) | (jtype("rating") == "VOID"))
-                & _is_number(jtype("timestamp"))
-                & (session_t.isNull() | _is_string(session_t) | (session_t == "VOID")))
-    error = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed"))
+    typed = parsed.select(
+        *messages.columns, "_v", "_keys",
+        (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
+         & text.startswith("{") & text.endswith("}") & keys.isNotNull()).alias("_obj"),
+        *[jtype(k).alias(f"_t_{k}") for k in REQUIRED_KEYS + OPTIONAL_KEYS])
+    allowed = F.array(*[F.lit(k) for k in REQUIRED_KEYS + OPTIONAL_KEYS])
+    required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
+    keys_ok = (F.size(F.array_except(keys, allowed)) == 0) & (F.size(F.array_except(required, keys)) == 0)
+    t = {k: F.col(f"_t_{k}") for k in REQUIRED_KEYS + OPTIONAL_KEYS}
+    types_ok = (_is_string(t["event_id"]) & _is_string(t["event_type"])
+                & _is_integer(t["user_id"]) & _is_integer(t["item_id"])
+                & (_is_number(t["rating"]) | (t["rating"] == "VOID"))
+                & _is_number(t["timestamp"])
+                & (t["session_id"].isNull() | _is_string(t["session_id"]) | (t["session_id"] == "VOID")))
+    error = (F.when(~F.coalesce(F.col("_obj"), F.lit(False)), F.lit("malformed"))
              .when(~keys_ok, F.lit("bad_keys"))
              .when(~F.coalesce(types_ok, F.lit(False)), F.lit("bad_type")))
     fields = {
@@ -73,7 +79,7 @@ def decode_events(messages: DataFrame, payload_col: str = "payload") -> DataFram
         "timestamp": F.try_variant_get(v, "$.timestamp", "double"),
         "session_id": F.try_variant_get(v, "$.session_id", "string"),
     }
-    with_err = messages.withColumn("decode_error", error)
+    with_err = typed.select(*messages.columns, "_v", error.alias("decode_error"))
     return with_err.select(
         *messages.columns,
         *[F.when(F.col("decode_error").isNull(), fields[c]).alias(c) for c in EVENT_COLUMNS],
