@@ -291,3 +291,113 @@ def stream_recommend_requests(spark: SparkSession, root: str, out_dir: str | Non
     cols = ["request_id", "user_id", "rank", "item_id", "score", "retrieval_score", "title", "genres",
             "avg_rating", "retrieval_source"]
     return spark.read.parquet(f"{out}/answers").select(*cols)
+
+
+# --- two-tower training ----------------------------------------------------------------------------
+
+TOWER_EPOCHS = 20
+TOWER_PATIENCE = 3
+TOWER_LR = 1e-3
+TOWER_WEIGHT_DECAY = 1e-4
+_TOWERS: dict = {}
+
+
+def _tower_pairs(p: PreparedDataset, split: str) -> DataFrame:
+    from reelrank.operators import dataset as ds
+    return ds.training_pairs(p.ratings, p.user_vectors, p.item_vectors, split)
+
+
+def fit_towers(p: PreparedDataset, max_epochs: int = TOWER_EPOCHS, seed: int = 42,
+               out_dir: str | None = None) -> dict:
+    """Train both towers with early stopping; returns the kept model and its history.
+
+    Writes dense weights, the id embedding table, the config and the loss
+    history under ``out_dir``.
+    """
+    import numpy as np
+    from reelrank.operators import towers as tw
+    spark = p.spark
+    key = (id(spark), spark.sparkContext.applicationId, p.tables.root, max_epochs, seed)
+    if key in _TOWERS:
+        return _TOWERS[key]
+    out = (out_dir or work_path(spark, "two-tower")).rstrip("/")
+    train = materialize(_tower_pairs(p, "train").withColumn("pair_id", F.monotonically_increasing_id()),
+                        "tower-train")
+    val = md._positions(_tower_pairs(p, "val"))
+    val = materialize(val.withColumn("batch", F.floor(F.col("_pos") / tw.BATCH).cast("long")).drop("_pos"),
+                      "tower-val")
+    counts = p.ids.groupBy("entity").count().collect()
+    n_rows = {r["entity"]: r["count"] for r in counts}
+    user_in, item_in = tw.DIM + p.user_dim, tw.DIM + p.item_dim
+    emb = (tw.init_embeddings(p.user_ids, "user_id", n_rows.get("user", 0), seed).withColumn("kind", F.lit("user"))
+           .unionByName(tw.init_embeddings(p.item_ids, "item_id", n_rows.get("item", 0), seed + 1)
+                        .withColumn("kind", F.lit("item"))))
+    emb = materialize(emb, "tower-embeddings-state")
+    rng = np.random.default_rng(seed)
+    dense = {"t": 0}
+    for side, width in (("user", user_in), ("item", item_in)):
+        flat = tw.flatten(tw.init_layers(width, rng))
+        dense[side] = {"p": flat, "m": np.zeros_like(flat), "v": np.zeros_like(flat)}
+    n_shards = tw.num_shards(train.count())
+    lr = TOWER_LR
+    best = {"loss": float("inf")}
+    history, bad = [], 0
+    for epoch in range(max_epochs):
+        emb, dense, train_loss = tw.train_epoch(train, emb, dense, n_shards, lr, TOWER_WEIGHT_DECAY, seed, epoch,
+                                                user_in, item_in)
+        val_loss = tw.validation_loss(val, emb, dense, user_in, item_in)
+        history.append({"epoch": epoch + 1, "train_loss": train_loss, "val_loss": val_loss, "lr": lr})
+        if val_loss < best["loss"]:
+            best = {"loss": val_loss, "emb": emb, "user": dense["user"]["p"].copy(),
+                    "item": dense["item"]["p"].copy(), "epoch": epoch + 1}
+            bad = 0
+        else:
+            bad += 1
+            if bad > 2:
+                lr *= 0.5
+            if bad >= TOWER_PATIENCE:
+                break
+    if "emb" not in best:
+        best.update({"emb": emb, "user": dense["user"]["p"], "item": dense["item"]["p"], "epoch": len(history)})
+    best["emb"].write.mode("overwrite").parquet(f"{out}/id_embeddings")
+    spark.createDataFrame([(side, best[side].tolist()) for side in ("user", "item")],
+                          "tower string, weights array<double>").write.mode("overwrite").parquet(f"{out}/dense")
+    config = {"user_in": user_in, "item_in": item_in, "hidden": list(tw.HIDDEN), "dim": tw.DIM,
+              "temperature": tw.TEMPERATURE, "batch": tw.BATCH, "lr": TOWER_LR, "weight_decay": TOWER_WEIGHT_DECAY,
+              "seed": seed, "best_epoch": best["epoch"], "best_val_loss": best["loss"], "history": history}
+    spark.createDataFrame([(json.dumps(config),)], "value string").write.mode("overwrite").text(f"{out}/config")
+    model = {"dir": out, "user_in": user_in, "item_in": item_in, "history": history, **best}
+    model["emb"] = spark.read.parquet(f"{out}/id_embeddings")
+    _TOWERS[key] = model
+    return model
+
+
+def load_towers(spark: SparkSession, model_dir: str) -> dict:
+    """Reload a model written by ``fit_towers``."""
+    import numpy as np
+    cfg = json.loads(spark.read.text(f"{model_dir}/config").first()["value"])
+    dense = {r["tower"]: np.asarray(r["weights"]) for r in spark.read.parquet(f"{model_dir}/dense").collect()}
+    return {"dir": model_dir, "user_in": cfg["user_in"], "item_in": cfg["item_in"], "history": cfg["history"],
+            "user": dense["user"], "item": dense["item"], "emb": spark.read.parquet(f"{model_dir}/id_embeddings")}
+
+
+def embed_all(p: PreparedDataset, model: dict) -> DataFrame:
+    """entity, id and unit embedding of every indexed user and movie through the trained towers."""
+    from reelrank.operators import towers as tw
+    users = tw.tower_embeddings(model["emb"], p.user_vectors, "user_id", model["user"], model["user_in"], "user")
+    items = tw.tower_embeddings(model["emb"], p.item_vectors, "item_id", model["item"], model["item_in"], "item")
+    return (users.select(F.lit("user").alias("entity"), "id", "embedding")
+            .unionByName(items.select(F.lit("item").alias("entity"), "id", "embedding")))
+
+
+def train_two_tower(spark: SparkSession, root: str) -> DataFrame:
+    """Train the towers on training ratings and publish embeddings of every indexed user and movie."""
+    p = PreparedDataset.shared(spark, root)
+    model = fit_towers(p)
+    return embed_all(p, load_towers(spark, model["dir"]))
+
+
+def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Score every indexed user and movie through the trained towers (trained once per application)."""
+    p = PreparedDataset.shared(spark, root)
+    return embed_all(p, fit_towers(p))

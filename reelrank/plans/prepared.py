@@ -18,21 +18,10 @@ from pyspark.sql import functions as F
 from reelrank.operators import dataset as ds
 from reelrank.operators import features as ft
 from reelrank.operators.catalog import item_catalog, parse_movies
-from reelrank.session import work_path
+from reelrank.session import materialize
 from reelrank.sources.tables import ServiceTables
 
 
-def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back."""
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return spark.read.parquet(path)
-
-
 class PreparedDataset:
     """Lazily built stages of dataset preparation over one folder of service tables.
 

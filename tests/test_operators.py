@@ -323,3 +323,31 @@ def test_holdout_split_counts(spark):
     ex = spark.createDataFrame([(u, i) for u in range(7) for i in range(3)], "user_id long, item_id long")
     out = rk.holdout_split(ex).collect()
     assert sum(1 for r in out if r["subset"] == "fit") == math.floor(0.85 * 21)
+
+
+def test_tower_gradients_match_finite_differences():
+    from reelrank.operators import towers as tw
+    rng = np.random.default_rng(0)
+    lu, li = tw.init_layers(10, rng), tw.init_layers(7, rng)
+    Xu, Xv = rng.normal(size=(6, 10)), rng.normal(size=(6, 7))
+
+    def loss_of(flat_u, Xu_):
+        zu, _ = tw.forward(Xu_, tw.unflatten(flat_u, 10))
+        zv, _ = tw.forward(Xv, li)
+        return tw.contrastive(zu, zv)[0]
+
+    zu, cu = tw.forward(Xu, lu)
+    zv, _ = tw.forward(Xv, li)
+    _, dzu, _ = tw.contrastive(zu, zv)
+    grads, dX = tw.backward(dzu, cu, lu)
+    flat, g = tw.flatten(lu), tw.flatten(grads)
+    eps = 1e-6
+    for j in rng.choice(len(flat), 25, replace=False):
+        e = np.zeros_like(flat)
+        e[j] = eps
+        num = (loss_of(flat + e, Xu) - loss_of(flat - e, Xu)) / (2 * eps)
+        assert num == pytest.approx(g[j], rel=1e-4, abs=1e-7)
+    E = np.zeros_like(Xu)
+    E[2, 3] = eps
+    num = (loss_of(flat, Xu + E) - loss_of(flat, Xu - E)) / (2 * eps)
+    assert num == pytest.approx(dX[2, 3], rel=1e-4, abs=1e-7)
