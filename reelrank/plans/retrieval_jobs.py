@@ -11,7 +11,9 @@ from reelrank.operators import metrics as mt
 from reelrank.operators import ranking as rk
 from reelrank.operators import vectors as vx
 from reelrank.operators.catalog import item_catalog, parse_movies, popular_items
-from reelrank.plans.prepared import PreparedDataset, materialize
+from reelrank.plans.dataset_jobs import SPLIT_CTE
+from reelrank.plans.prepared import PreparedDataset
+from reelrank.session import materialize
 from reelrank.session import work_path
 from reelrank.sources.tables import ServiceTables
 
@@ -205,3 +207,176 @@ def evaluate_bm25_on(p: PreparedDataset, k: int = 20) -> DataFrame:
 def evaluate_bm25(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """BM25 genre-query baseline scored on the test split, seen movies excluded."""
     return evaluate_bm25_on(PreparedDataset.shared(spark, root), k)
+
+
+# --- DuckDB statements of the same results, over the tables as views ---------------------------
+
+VECTOR_CTE = SPLIT_CTE + """,
+uvec AS (
+  SELECT user_id, [x / sqrt(list_sum([y * y FOR y IN CAST(embedding AS DOUBLE[])]))
+                   FOR x IN CAST(embedding AS DOUBLE[])] AS vec
+  FROM viewer_embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) > 0
+    AND len(list_filter(embedding, lambda x: x IS NULL)) = 0
+    AND list_sum([y * y FOR y IN CAST(embedding AS DOUBLE[])]) > 0),
+ivec AS (
+  SELECT item_id, [x / sqrt(list_sum([y * y FOR y IN CAST(embedding AS DOUBLE[])]))
+                   FOR x IN CAST(embedding AS DOUBLE[])] AS vec
+  FROM item_embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) > 0
+    AND len(list_filter(embedding, lambda x: x IS NULL)) = 0
+    AND list_sum([y * y FOR y IN CAST(embedding AS DOUBLE[])]) > 0),
+pairs AS (
+  SELECT u.user_id, i.item_id, list_sum(list_transform(list_zip(u.vec, i.vec), lambda p: p[1] * p[2])) AS retrieval_score
+  FROM uvec u CROSS JOIN ivec i),
+knn AS (
+  SELECT user_id, item_id, retrieval_score,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(retrieval_score, 9) DESC, item_id) - 1
+              AS INTEGER) AS retrieval_rank
+  FROM pairs QUALIFY retrieval_rank < 100)"""
+
+KNN_EXACT_SQL = "WITH " + VECTOR_CTE + "\nSELECT user_id, item_id, retrieval_score, retrieval_rank FROM knn"
+
+TOP_K_PER_USER_CTE = VECTOR_CTE + """,
+reordered AS (
+  SELECT k.user_id, k.item_id, COALESCE(c.avg_rating, 0.0) AS score, k.retrieval_score, k.retrieval_rank
+  FROM knn k LEFT JOIN catalog c USING (item_id)),
+topk AS (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, retrieval_rank) AS INTEGER) AS rank,
+         item_id, score, retrieval_score
+  FROM reordered QUALIFY rank <= 10)"""
+
+TOP_K_PER_USER_SQL = "WITH " + TOP_K_PER_USER_CTE + "\nSELECT user_id, rank, item_id, score, retrieval_score FROM topk"
+
+ATTACH_METADATA_SQL = "WITH " + TOP_K_PER_USER_CTE + """
+SELECT t.user_id, t.rank, t.item_id, round(t.score, 6) AS score, round(t.retrieval_score, 6) AS retrieval_score,
+       COALESCE(c.title, '') AS title, COALESCE(c.genres, []::VARCHAR[]) AS genres,
+       COALESCE(c.avg_rating, 0.0) AS avg_rating
+FROM topk t LEFT JOIN catalog c USING (item_id)"""
+
+POPULARITY_FALLBACK_SQL = "WITH " + VECTOR_CTE + """,
+indexed AS (SELECT id AS user_id FROM ids WHERE entity = 'user'),
+recs AS (
+  SELECT k.user_id, CAST(k.retrieval_rank + 1 AS INTEGER) AS rank, k.item_id, k.retrieval_score AS score,
+         'retrieval' AS source
+  FROM knn k WHERE k.retrieval_rank < 10 AND k.user_id IN (SELECT user_id FROM indexed)),
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY num_ratings DESC, item_id) AS INTEGER) AS rank, item_id,
+         CASE WHEN (SELECT max(num_ratings) FROM catalog) > 0
+              THEN num_ratings / (SELECT max(num_ratings) FROM catalog) ELSE 0.0 END AS score
+  FROM catalog ORDER BY num_ratings DESC, item_id LIMIT 10)
+SELECT user_id, rank, item_id, score, source FROM recs
+UNION ALL
+SELECT i.user_id, t.rank, t.item_id, t.score, 'popularity' AS source
+FROM indexed i CROSS JOIN top t WHERE i.user_id NOT IN (SELECT user_id FROM recs)"""
+
+RANKING_TAIL = """,
+ks AS (SELECT unnest([5, 10, 20]) AS k),
+marked AS (
+  SELECT l.user_id, l.rank, t.item_id IS NOT NULL AS hit
+  FROM lists l LEFT JOIN ev_truth t ON l.user_id = t.user_id AND l.item_id = t.item_id),
+per AS (
+  SELECT m.user_id, ks.k,
+         count(*) FILTER (WHERE hit AND rank <= ks.k) AS hits,
+         COALESCE(sum(1.0 / log2(rank + 1)) FILTER (WHERE hit AND rank <= ks.k), 0.0) AS dcg
+  FROM marked m CROSS JOIN ks GROUP BY m.user_id, ks.k),
+rel AS (SELECT user_id, count(*) AS relevant FROM ev_truth GROUP BY user_id),
+metrics AS (
+  SELECT per.user_id, per.k, per.hits / per.k AS precision,
+         CASE WHEN rel.relevant > 0 THEN per.hits / rel.relevant ELSE 0.0 END AS recall,
+         CASE WHEN idcg > 0 THEN per.dcg / idcg ELSE 0.0 END AS ndcg
+  FROM per JOIN rel USING (user_id),
+       LATERAL (SELECT COALESCE(list_sum([1.0 / log2(i + 1) FOR i IN range(1, least(rel.relevant, per.k) + 1)]), 0.0)
+                AS idcg)),
+evaluated AS (SELECT DISTINCT user_id FROM ev_truth)
+SELECT CAST(ks.k AS INTEGER) AS k,
+       round(avg(COALESCE(m.precision, 0.0)), 6) AS precision,
+       round(avg(COALESCE(m.recall, 0.0)), 6) AS recall,
+       round(avg(COALESCE(m.ndcg, 0.0)), 6) AS ndcg,
+       count(*) AS num_users_evaluated
+FROM evaluated e CROSS JOIN ks LEFT JOIN metrics m ON m.user_id = e.user_id AND m.k = ks.k
+GROUP BY ks.k"""
+
+EVALUATE_RETRIEVAL_SQL = "WITH " + VECTOR_CTE + """,
+ev_truth AS (SELECT * FROM truth WHERE user_id IN (SELECT id FROM ids WHERE entity = 'user')),
+unseen AS (
+  SELECT p.* FROM pairs p
+  WHERE p.user_id IN (SELECT user_id FROM ev_truth)
+    AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = p.user_id AND s.item_id = p.item_id)),
+lists AS (
+  SELECT user_id, item_id,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(retrieval_score, 9) DESC, item_id) AS INTEGER)
+           AS rank
+  FROM unseen QUALIFY rank <= 20)""" + RANKING_TAIL
+
+BM25_CTE = SPLIT_CTE + """,
+active_catalog AS (SELECT * FROM catalog WHERE item_id IN (SELECT id FROM ids WHERE entity = 'item')),
+docs AS (
+  SELECT item_id, list_concat(list_filter(regexp_split_to_array(lower(title), '\\s+'), lambda w: w <> ''),
+                              [lower(g) FOR g IN genres]) AS tokens
+  FROM active_catalog),
+tok AS (SELECT item_id, len(tokens) AS dl, unnest(tokens) AS term FROM docs),
+tfc AS (SELECT term, item_id, dl, count(*) AS tf FROM tok GROUP BY term, item_id, dl),
+corpus AS (SELECT count(*) AS n_docs, avg(len(tokens)) AS avgdl FROM docs),
+dfc AS (SELECT term, count(*) AS df FROM tfc GROUP BY term),
+raw AS (SELECT term, ln(n_docs - df + 0.5) - ln(df + 0.5) AS raw_idf FROM dfc, corpus),
+idf AS (SELECT term, CASE WHEN raw_idf < 0 THEN 0.25 * (SELECT avg(raw_idf) FROM raw) ELSE raw_idf END AS idf
+        FROM raw),
+bm AS (
+  SELECT t.term, t.item_id, CAST(t.tf AS INTEGER) AS tf, CAST(t.dl AS INTEGER) AS dl, i.idf,
+         i.idf * t.tf * 2.5 / (t.tf + 1.5 * (1 - 0.75 + 0.75 * t.dl / c.avgdl)) AS weight
+  FROM tfc t JOIN idf i USING (term), corpus c),
+liked AS (
+  SELECT p.user_id, p.seq, c.genres FROM prepared p JOIN active_catalog c USING (item_id)
+  WHERE p.split = 'train' AND p.rating >= 4.0 AND len(c.genres) > 0),
+walk AS (
+  SELECT user_id, genres,
+         COALESCE(sum(len(genres)) OVER (PARTITION BY user_id ORDER BY seq
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM liked),
+counted AS (
+  SELECT user_id, term, count(*) AS qtf
+  FROM (SELECT user_id, lower(unnest(genres)) AS term FROM walk WHERE before < 50)
+  GROUP BY user_id, term),
+queries AS (
+  SELECT user_id, term, qtf FROM counted
+  UNION ALL
+  SELECT DISTINCT user_id, 'movie' AS term, 1 AS qtf FROM prepared
+  WHERE split = 'train' AND user_id NOT IN (SELECT user_id FROM counted)),
+matched AS (
+  SELECT q.user_id, b.item_id, sum(q.qtf * b.weight) AS score FROM queries q JOIN bm b USING (term)
+  GROUP BY q.user_id, b.item_id),
+bm_scores AS (
+  SELECT u.user_id, d.item_id, COALESCE(m.score, 0.0) AS score
+  FROM (SELECT DISTINCT user_id FROM queries) u CROSS JOIN docs d
+  LEFT JOIN matched m ON m.user_id = u.user_id AND m.item_id = d.item_id)"""
+
+BM25_INDEX_SQL = "WITH " + BM25_CTE + "\nSELECT term, item_id, tf, dl, idf, weight FROM bm"
+
+USER_QUERIES_SQL = "WITH " + BM25_CTE + "\nSELECT user_id, term, qtf FROM queries"
+
+BM25_SEARCH_SQL = "WITH " + BM25_CTE + """
+SELECT user_id, item_id, score,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) - 1 AS INTEGER) AS rank
+FROM bm_scores QUALIFY rank < 100"""
+
+EVALUATE_BM25_SQL = "WITH " + BM25_CTE + """,
+ev_truth AS (SELECT * FROM truth),
+lists AS (
+  SELECT user_id, item_id,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS INTEGER) AS rank
+  FROM bm_scores s
+  WHERE user_id IN (SELECT user_id FROM ev_truth)
+    AND NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
+  QUALIFY rank <= 20)""" + RANKING_TAIL
+
+BATCH_RECOMMEND_SQL = "WITH " + VECTOR_CTE + """,
+served AS (
+  SELECT r.request_id, r.user_id, r.k FROM request_log r
+  WHERE r.k BETWEEN 1 AND 100 AND r.user_id IN (SELECT id FROM ids WHERE entity = 'user'))
+SELECT s.request_id, s.user_id, CAST(k.retrieval_rank + 1 AS INTEGER) AS rank, k.item_id,
+       round(k.retrieval_score, 6) AS score, round(k.retrieval_score, 6) AS retrieval_score,
+       COALESCE(c.title, '') AS title, COALESCE(c.genres, []::VARCHAR[]) AS genres,
+       COALESCE(c.avg_rating, 0.0) AS avg_rating, 'retrieval' AS retrieval_source
+FROM served s JOIN knn k ON k.user_id = s.user_id AND k.retrieval_rank < s.k
+LEFT JOIN catalog c ON c.item_id = k.item_id"""
