@@ -140,7 +140,7 @@ def run_profile_stream(spark: SparkSession, events_folder: str, movies: DataFram
                        timeout_s: int = STREAM_TIMEOUT_S) -> ProfileTable:
     """Run the profile stream over everything available now, then stop.
 
-    Offsets, de-duplication ids and per-user state live under
+    Offsets and per-user state (with the event ids seen, when de-duplicating) live under
     ``checkpoint_dir``; running again resumes after the last committed batch.
     Rejected messages are appended to ``quarantine_dir`` by a second query.
     """
@@ -157,9 +157,7 @@ def run_profile_stream(spark: SparkSession, events_folder: str, movies: DataFram
                        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
                        .trigger(availableNow=True).start())
     valid = ev.valid_events(validated)
-    if dedup:
-        valid = valid.dropDuplicates(["event_id"])
-    profiles = pf.profile_stream(valid, movies)
+    profiles = pf.profile_stream(valid, movies, dedup=dedup)
     queries.append(profiles.writeStream.foreachBatch(table.upsert_batch)
                    .outputMode("update")
                    .option("checkpointLocation", f"{checkpoint_dir}/profiles")
