@@ -98,8 +98,20 @@ def summarize_latency(log: DataFrame) -> DataFrame:
     stats = lat.agg(F.count(F.lit(1)).alias("_n"), F.avg("latency_ms").alias("_mean"),
                     F.min("latency_ms").alias("_min"), F.max("latency_ms").alias("_max"))
     per_value = lat.groupBy("latency_ms").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = per_value.select("latency_ms", "_c", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_before"))
+    # Positions of distinct values without one global window: values fall in
+    # log-scale buckets (monotone, at most a few thousand), bucket offsets come
+    # from a small broadcast prefix sum, and values are numbered inside their
+    # own bucket.
+    bucket = F.floor(F.log2(F.greatest(F.col("latency_ms"), F.lit(0.0)) + 1.0) * 64).cast("long")
+    per_value = per_value.withColumn("_bk", F.when(F.col("latency_ms") < 0, F.lit(-1)).otherwise(bucket))
+    per_bucket = per_value.groupBy("_bk").agg(F.sum("_c").alias("_bc"))
+    offsets = per_bucket.select(
+        "_bk", F.coalesce(F.sum("_bc").over(Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)),
+                          F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_bk").orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = (per_value.join(F.broadcast(offsets), "_bk")
+              .select("latency_ms", "_c", (F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
+                      .alias("_before")))
     j = ranged.crossJoin(F.broadcast(stats))
     picks = []
     for name, p in PERCENTILES:
