@@ -223,7 +223,7 @@ def _cell_sums_fn(centroids: np.ndarray):
     return partial_sums
 
 
-def spherical_kmeans(items: DataFrame, n_cells: int, max_iter: int = 10, tol: float = 1e-9) -> np.ndarray:
+def spherical_kmeans(items: DataFrame, n_cells: int, max_iter: int = 10, tol: float = 1e-4) -> np.ndarray:
     """Centroids of unit length from Lloyd rounds on the unit sphere.
 
     Starts from the first ``n_cells`` movies by id; each round assigns every
