@@ -52,12 +52,12 @@ class ProfileTable:
                   .agg(F.max_by(F.struct(*[c for c in cols if c != self.key], "batch_id"), "batch_id").alias("_r"))
                   .select(self.key, "_r.*"))
         try:
-            deletes = self.spark.read.parquet(self.deletes_path)
+            deletes = self.spark.read.option("recursiveFileLookup", "true").parquet(self.deletes_path)
             last_delete = deletes.groupBy(self.key).agg(F.max("through_batch").alias("_d"))
             latest = (latest.join(last_delete, self.key, "left")
                       .filter(F.col("_d").isNull() | (F.col("batch_id") > F.col("_d"))).drop("_d"))
         except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
         if users is not None:
             latest = latest.join(users.select(self.key).distinct(), self.key, "left_semi")

@@ -351,3 +351,17 @@ def test_tower_gradients_match_finite_differences():
     E[2, 3] = eps
     num = (loss_of(flat, Xu + E) - loss_of(flat, Xu - E)) / (2 * eps)
     assert num == pytest.approx(dX[2, 3], rel=1e-4, abs=1e-7)
+
+
+def test_raw_dump_readers(spark, tmp_path):
+    from reelrank.sources.tables import read_interactions, read_items, read_users
+    # Made-up rows in the headerless '::' dump format.
+    (tmp_path / "ratings.dat").write_text("7::42::4::978300000\n7::43::5::978300060\n")
+    (tmp_path / "users.dat").write_text("7::F::25::12::02139-4301\n")
+    (tmp_path / "movies.dat").write_bytes("42::Café Nuit (1995)::Comedy|Drama\n".encode("latin-1"))
+    r = read_interactions(spark, str(tmp_path / "ratings.dat")).collect()
+    assert [tuple(x) for x in r] == [(7, 42, 4.0, 978300000), (7, 43, 5.0, 978300060)]
+    u = read_users(spark, str(tmp_path / "users.dat")).collect()[0]
+    assert (u["gender"], u["age"], u["zip_code"]) == ("F", 25, "02139-4301")
+    m = cat.parse_movies(read_items(spark, str(tmp_path / "movies.dat"))).collect()[0]
+    assert (m["title"], m["genres"], m["year"]) == ("Café Nuit (1995)", ["Comedy", "Drama"], 1995)

@@ -51,3 +51,20 @@ def test_dedup_stream_counts_each_event_once(spark, data_root):
     valid = ev.valid_events(ev.validate_events(ev.read_events(t.event_log)))
     batch = pf.online_profiles(ev.dedup_events(valid), movies).select(*pf.PROFILE_COLUMNS)
     assert spark_rows(streamed) == spark_rows(batch)
+
+
+def test_profile_table_upsert_snapshot_delete(spark):
+    from reelrank.streaming.feature_table import ProfileTable
+    work = tempfile.mkdtemp(prefix="table-test-")
+    table = ProfileTable(spark, os.path.join(work, "t"))
+    assert table.snapshot() is None
+    schema = "user_id long, num_events long"
+    table.upsert_batch(spark.createDataFrame([(1, 1), (2, 5)], schema), 0)
+    table.upsert_batch(spark.createDataFrame([(1, 3)], schema), 1)
+    table.upsert_batch(spark.createDataFrame([(1, 3)], schema), 1)  # a replayed batch rewrites, not adds
+    got = sorted(tuple(r) for r in table.snapshot().collect())
+    assert got == [(1, 3), (2, 5)]
+    table.delete(spark.createDataFrame([(2,)], "user_id long"))
+    assert sorted(tuple(r) for r in table.snapshot().collect()) == [(1, 3)]
+    only = table.snapshot(spark.createDataFrame([(1,), (7,)], "user_id long")).collect()
+    assert [tuple(r) for r in only] == [(1, 3)]
