@@ -362,3 +362,65 @@ FROM evaluated e CROSS JOIN ks LEFT JOIN metrics m ON m.user_id = e.user_id AND
 GROUP BY ks.k"""
 
 EVALUATE_POPULARITY_SQL = RANKING_METRICS_SQL
+
+VOCAB_CTE = """
+vocab AS (SELECT list(genre ORDER BY slot) AS v FROM genre_vocab)"""
+
+MULTI_HOT_GENRES_SQL = "WITH " + PARSED_MOVIES_CTE + "," + VOCAB_CTE + """
+SELECT item_id, genres, list_transform(v, lambda g: CASE WHEN list_contains(genres, g) THEN 1 ELSE 0 END)
+       AS genre_vector
+FROM parsed, vocab"""
+
+VECTORS_CTE = SPLIT_CTE + "," + VOCAB_CTE + """,
+active_items AS (SELECT * FROM catalog WHERE item_id IN (SELECT id FROM ids WHERE entity = 'item')),
+max_count AS (SELECT max(num_ratings) AS m FROM active_items),
+item_vectors AS (
+  SELECT item_id,
+         list_concat(list_transform(v, lambda g: CASE WHEN list_contains(genres, g) THEN 1.0 ELSE 0.0 END),
+                     [(CASE WHEN year > 0 THEN year ELSE 1919 END - 1919) / 81.0,
+                      CASE WHEN m > 0 THEN ln(1 + num_ratings) / ln(1 + m) ELSE 0.0 END,
+                      avg_rating / 5.0]) AS features
+  FROM active_items, vocab, max_count),
+encoded AS (""" + ENCODE_USERS_SQL + """),
+user_vectors AS (
+  SELECT user_id,
+         list_concat([CAST(gender AS DOUBLE)],
+                     [CASE WHEN age_bucket = i THEN 1.0 ELSE 0.0 END FOR i IN range(7)],
+                     [CASE WHEN least(greatest(occupation, 0), 20) = i THEN 1.0 ELSE 0.0 END FOR i IN range(21)],
+                     [zip_prefix / 9.0]) AS features
+  FROM encoded WHERE user_id IN (SELECT id FROM ids WHERE entity = 'user'))"""
+
+ITEM_VECTORS_SQL = "WITH " + VECTORS_CTE + "\nSELECT item_id, features FROM item_vectors"
+
+USER_VECTORS_SQL = "WITH " + VECTORS_CTE + "\nSELECT user_id, features FROM user_vectors"
+
+TRAINING_PAIRS_SQL = "WITH " + VECTORS_CTE + """
+SELECT p.user_id, p.item_id, p.user_idx, p.item_idx, u.features AS user_features, i.features AS item_features
+FROM prepared p JOIN user_vectors u USING (user_id) JOIN item_vectors i USING (item_id)
+WHERE p.split = 'train' AND p.user_idx IS NOT NULL AND p.item_idx IS NOT NULL"""
+
+PROFILES_CTE = SPLIT_CTE + """,
+active_items AS (SELECT * FROM catalog WHERE item_id IN (SELECT id FROM ids WHERE entity = 'item')),
+train_rows AS (SELECT * FROM prepared WHERE split = 'train'),
+summary AS (
+  SELECT user_id, count(*) AS num_ratings, COALESCE(avg(rating), 0.0) AS avg_rating
+  FROM train_rows GROUP BY user_id),
+user_genres AS (
+  SELECT user_id, genre, count(*) AS cnt
+  FROM (SELECT t.user_id, unnest(c.genres) AS genre FROM train_rows t JOIN active_items c USING (item_id))
+  GROUP BY user_id, genre),
+entries AS (SELECT user_id, list({'genre': genre, 'cnt': cnt}) AS e FROM user_genres GROUP BY user_id),
+profiles AS (
+  SELECT s.user_id, s.num_ratings, s.avg_rating, COALESCE(e.e, []) AS e
+  FROM summary s LEFT JOIN entries e USING (user_id))"""
+
+USER_PROFILES_SQL = "WITH " + PROFILES_CTE + """
+SELECT user_id, num_ratings, avg_rating,
+       map_from_entries([{'key': x.genre, 'value': x.cnt} FOR x IN e]) AS genre_counts
+FROM profiles"""
+
+GENRE_PREFERENCES_SQL = "WITH " + PROFILES_CTE + "," + VOCAB_CTE + """
+SELECT user_id,
+       [COALESCE(list_sum([CASE WHEN x.genre = g THEN x.cnt ELSE 0 END FOR x IN e]), 0)
+        / greatest(COALESCE(list_sum([x.cnt FOR x IN e]), 0), 1) FOR g IN v] AS prefs
+FROM profiles, vocab"""

@@ -314,3 +314,67 @@ SELECT (SELECT count(*) FROM request_log WHERE status = 200) AS num_requests,
        round((SELECT latency_ms FROM pos, n WHERE i = floor(n.n * CAST(0.99 AS DOUBLE))), 2) AS p99_ms,
        round((SELECT min(latency_ms) FROM ok), 2) AS min_ms,
        round((SELECT max(latency_ms) FROM ok), 2) AS max_ms"""
+
+ONLINE_PROFILES_CTE = DECODED_EVENTS_CTE + """,
+valid AS (SELECT * FROM validated WHERE reject_reason IS NULL),
+movie_genres AS (
+  SELECT item_id, CASE WHEN genres = '' THEN []::VARCHAR[] ELSE string_split(genres, '|') END AS genres
+  FROM movies),
+last20 AS (
+  SELECT user_id, list(item_id ORDER BY log_offset) AS last_item_ids
+  FROM (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY log_offset DESC) <= 20)
+  GROUP BY user_id),
+event_genres AS (
+  SELECT user_id, genre, count(*) AS cnt
+  FROM (SELECT v.user_id, unnest(m.genres) AS genre FROM valid v JOIN movie_genres m USING (item_id))
+  GROUP BY user_id, genre),
+genre_maps AS (
+  SELECT user_id, map_from_entries(list({'key': genre, 'value': cnt})) AS genre_counts
+  FROM event_genres GROUP BY user_id),
+online AS (
+  SELECT v.user_id, count(*) AS num_events, count(*) FILTER (WHERE event_type = 'rate') AS num_ratings,
+         COALESCE(avg(rating) FILTER (WHERE event_type = 'rate'), 0.0) AS avg_rating,
+         epoch_us(arg_max(arrival_ts, log_offset)) / 1e6 AS last_updated
+  FROM valid v GROUP BY v.user_id),
+online_profiles AS (
+  SELECT o.user_id, o.num_events, o.num_ratings, o.avg_rating, l.last_item_ids,
+         COALESCE(g.genre_counts, MAP {}) AS genre_counts, o.last_updated
+  FROM online o JOIN last20 l USING (user_id) LEFT JOIN genre_maps g USING (user_id))"""
+
+ONLINE_PROFILES_SQL = "WITH " + ONLINE_PROFILES_CTE + "\nSELECT * FROM online_profiles"
+
+STREAM_USER_PROFILES_SQL = ONLINE_PROFILES_SQL
+
+RECENT_ITEMS_SQL = "WITH " + ONLINE_PROFILES_CTE + "\nSELECT user_id, last_item_ids FROM last20"
+
+PROFILE_SNAPSHOT_SQL = "WITH " + ONLINE_PROFILES_CTE + """
+SELECT * FROM online_profiles WHERE user_id IN (SELECT user_id FROM request_log)"""
+
+EXPIRING_PROFILES_SQL = "WITH " + ONLINE_PROFILES_CTE + """,
+bound AS (SELECT max(timestamp) AS as_of FROM valid),
+upto AS (SELECT v.* FROM valid v, bound WHERE v.timestamp <= bound.as_of),
+flagged AS (
+  SELECT *, lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp, log_offset) AS prev FROM upto),
+starts AS (
+  SELECT user_id, max(timestamp) FILTER (WHERE prev IS NULL OR timestamp - prev > 3600) AS session_start,
+         max(timestamp) AS last_ts
+  FROM flagged GROUP BY user_id),
+current AS (SELECT s.* FROM starts s, bound WHERE s.last_ts >= bound.as_of - 3600),
+sess AS (SELECT u.*, c.session_start FROM upto u JOIN current c USING (user_id) WHERE u.timestamp >= c.session_start),
+sess_last AS (
+  SELECT user_id, list(item_id ORDER BY timestamp, log_offset) AS last_item_ids
+  FROM (SELECT * FROM sess QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY timestamp DESC, log_offset DESC) <= 20)
+  GROUP BY user_id),
+sess_genres AS (
+  SELECT user_id, map_from_entries(list({'key': genre, 'value': cnt})) AS genre_counts
+  FROM (SELECT user_id, genre, count(*) AS cnt
+        FROM (SELECT s.user_id, unnest(m.genres) AS genre FROM sess s JOIN movie_genres m USING (item_id))
+        GROUP BY user_id, genre)
+  GROUP BY user_id)
+SELECT s.user_id, any_value(s.session_start) AS session_start, count(*) AS num_events,
+       count(*) FILTER (WHERE event_type = 'rate') AS num_ratings,
+       COALESCE(avg(rating) FILTER (WHERE event_type = 'rate'), 0.0) AS avg_rating,
+       any_value(l.last_item_ids) AS last_item_ids, COALESCE(any_value(g.genre_counts), MAP {}) AS genre_counts,
+       max(s.timestamp) AS last_updated
+FROM sess s JOIN sess_last l USING (user_id) LEFT JOIN sess_genres g USING (user_id)
+GROUP BY s.user_id"""
