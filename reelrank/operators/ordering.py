@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.session import materialize
+
 # Largest number of coarse buckets for global (un-keyed) numbering.  The
 # per-bucket count table is broadcast, so this bounds its size.
 MAX_GLOBAL_BUCKETS = 1 << 16
@@ -84,8 +86,10 @@ def dense_index(df: DataFrame, id_col: str, idx_col: str = "idx", keys: Sequence
     keys = list(keys)
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(max(1, n), *[F.col(k) for k in keys], F.col(id_col))
-              .withColumn("_range", F.spark_partition_id()))
+    # The range a row lands in depends on sampled bounds, so it is written
+    # once and read back: the count and the numbering then see the same ranges.
+    ranged = materialize(df.repartitionByRange(max(1, n), *[F.col(k) for k in keys], F.col(id_col))
+                         .withColumn("_range", F.spark_partition_id()), "id-ranges")
     if not keys:
         ranged = ranged.withColumn("_all", F.lit(0))
     group = keys or ["_all"]

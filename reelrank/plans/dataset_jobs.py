@@ -399,7 +399,7 @@ SELECT p.user_id, p.item_id, p.user_idx, p.item_idx, u.features AS user_features
 FROM prepared p JOIN user_vectors u USING (user_id) JOIN item_vectors i USING (item_id)
 WHERE p.split = 'train' AND p.user_idx IS NOT NULL AND p.item_idx IS NOT NULL"""
 
-PROFILES_CTE = SPLIT_CTE + """,
+PROFILE_PARTS = """,
 active_items AS (SELECT * FROM catalog WHERE item_id IN (SELECT id FROM ids WHERE entity = 'item')),
 train_rows AS (SELECT * FROM prepared WHERE split = 'train'),
 summary AS (
@@ -414,6 +414,8 @@ profiles AS (
   SELECT s.user_id, s.num_ratings, s.avg_rating, COALESCE(e.e, []) AS e
   FROM summary s LEFT JOIN entries e USING (user_id))"""
 
+PROFILES_CTE = SPLIT_CTE + PROFILE_PARTS
+
 USER_PROFILES_SQL = "WITH " + PROFILES_CTE + """
 SELECT user_id, num_ratings, avg_rating,
        map_from_entries([{'key': x.genre, 'value': x.cnt} FOR x IN e]) AS genre_counts

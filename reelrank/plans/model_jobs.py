@@ -19,6 +19,8 @@ from reelrank.operators.catalog import popular_items
 from reelrank.operators.ordering import top_k_per_group
 from reelrank.plans import event_jobs as ej
 from reelrank.plans import retrieval_jobs as rj
+from reelrank.plans.dataset_jobs import PROFILE_PARTS, SPLIT_CTE, VOCAB_CTE
+from reelrank.plans.retrieval_jobs import VECTOR_PARTS
 from reelrank.plans.prepared import PreparedDataset, materialize
 from reelrank.session import work_path
 from reelrank.sources.tables import SCHEMAS
@@ -401,3 +403,102 @@ def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Score every indexed user and movie through the trained towers (trained once per application)."""
     p = PreparedDataset.shared(spark, root)
     return embed_all(p, fit_towers(p))
+
+
+# --- DuckDB statements of the same results, over the tables as views ---------------------------
+
+
+def _features_sql(cands: str) -> str:
+    """The 44 pair features of the rows of CTE ``cands`` (user_id, item_id, retrieval_score, retrieval_rank)."""
+    return f"""
+feats AS (
+  SELECT c.user_id, c.item_id,
+         CASE WHEN a.item_id IS NULL THEN [0.0 FOR i IN range(44)] ELSE list_concat(
+           [c.retrieval_score,
+            CASE WHEN len(COALESCE(p.e, [])) > 0
+                 THEN len(list_filter(p.e, lambda x: list_contains(a.genres, x.genre))) / len(p.e) ELSE 0.0 END,
+            ln(1 + a.num_ratings) / ln(1 + 3428),
+            a.avg_rating / 5.0,
+            (CASE WHEN a.year > 0 THEN a.year ELSE 1960 END - 1919) / 81.0],
+           list_transform(v, lambda g: CASE WHEN list_contains(a.genres, g) THEN 1.0 ELSE 0.0 END),
+           [COALESCE(p.avg_rating, 0.0) / 5.0, ln(1 + COALESCE(p.num_ratings, 0)) / ln(1 + 2314)],
+           [COALESCE(list_sum([CASE WHEN x.genre = g THEN x.cnt ELSE 0 END FOR x IN COALESCE(p.e, [])]), 0)
+            / greatest(COALESCE(list_sum([x.cnt FOR x IN COALESCE(p.e, [])]), 0), 1) FOR g IN v],
+           [c.retrieval_rank / 100.0]) END AS features
+  FROM {cands} c CROSS JOIN vocab
+  LEFT JOIN active_items a ON a.item_id = c.item_id
+  LEFT JOIN profiles p ON p.user_id = c.user_id)"""
+
+
+MODEL_CTE = SPLIT_CTE + PROFILE_PARTS + VECTOR_PARTS + "," + VOCAB_CTE
+
+CANDIDATE_FEATURES_SQL = "WITH " + MODEL_CTE + """,
+cands AS (
+  SELECT user_id, item_id, retrieval_score,
+         row_number() OVER (PARTITION BY user_id ORDER BY round(retrieval_score, 9) DESC, item_id) - 1
+           AS retrieval_rank
+  FROM pairs p
+  WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = p.user_id AND s.item_id = p.item_id)
+  QUALIFY retrieval_rank < 100),""" + _features_sql("cands") + """
+SELECT user_id, item_id, features FROM feats"""
+
+EXAMPLES_CTE = MODEL_CTE + """,
+val_truth AS (SELECT DISTINCT user_id, item_id FROM prepared WHERE split = 'val' AND rating >= 4.0),
+sampled AS (
+  SELECT id AS user_id FROM ids
+  WHERE entity = 'user' AND id IN (SELECT user_id FROM val_truth)
+  ORDER BY md5('42:' || CAST(id AS VARCHAR)), id LIMIT 2000),
+train_seen AS (SELECT DISTINCT user_id, item_id FROM prepared WHERE split = 'train'),
+cands AS (
+  SELECT user_id, item_id, retrieval_score,
+         row_number() OVER (PARTITION BY user_id ORDER BY round(retrieval_score, 9) DESC, item_id) - 1
+           AS retrieval_rank
+  FROM pairs p
+  WHERE p.user_id IN (SELECT user_id FROM sampled)
+    AND NOT EXISTS (SELECT 1 FROM train_seen s WHERE s.user_id = p.user_id AND s.item_id = p.item_id)
+  QUALIFY retrieval_rank < 50),""" + _features_sql("cands") + """,
+examples AS (
+  SELECT c.user_id, c.item_id, CAST(c.retrieval_rank AS INTEGER) AS retrieval_rank,
+         CASE WHEN t.item_id IS NULL THEN 0 ELSE 1 END AS label, f.features, c.retrieval_score
+  FROM cands c JOIN feats f USING (user_id, item_id)
+  LEFT JOIN val_truth t ON t.user_id = c.user_id AND t.item_id = c.item_id)"""
+
+RERANKER_EXAMPLES_SQL = "WITH " + EXAMPLES_CTE + """
+SELECT user_id, item_id, retrieval_rank, label, features FROM examples"""
+
+HOLDOUT_SPLIT_SQL = "WITH " + EXAMPLES_CTE + """
+SELECT user_id, item_id,
+       CASE WHEN row_number() OVER (ORDER BY md5('42:' || CAST(user_id AS VARCHAR) || ':' || CAST(item_id AS VARCHAR)),
+                                       user_id, item_id) - 1 < floor((SELECT count(*) FROM examples) * 85 / 100)
+            THEN 'fit' ELSE 'val' END AS subset
+FROM examples"""
+
+LOG_LOSS_SQL = "WITH " + EXAMPLES_CTE + """
+SELECT avg(-(label * greatest(CASE WHEN p > 0 THEN ln(p) ELSE -100 END, -100)
+             + (1 - label) * greatest(CASE WHEN p < 1 THEN ln(1 - p) ELSE -100 END, -100))) AS loss,
+       count(*) AS num_examples
+FROM (SELECT label, (1 + retrieval_score) / 2 AS p FROM examples)"""
+
+CONTRASTIVE_LOSS_SQL = "WITH " + MODEL_CTE + """,
+val_pairs AS (
+  SELECT p.user_id, p.item_id FROM prepared p
+  WHERE p.split = 'val' AND p.user_idx IS NOT NULL AND p.item_idx IS NOT NULL
+    AND p.user_id IN (SELECT id FROM ids WHERE entity = 'user')),
+usable AS (
+  SELECT v.user_id, v.item_id, u.vec AS u, i.vec AS w FROM val_pairs v
+  JOIN uvec u USING (user_id) JOIN ivec i USING (item_id)),
+batched AS (SELECT *, (row_number() OVER (ORDER BY user_id, item_id) - 1) // 512 AS batch FROM usable),
+in_batch AS (SELECT *, row_number() OVER (PARTITION BY batch ORDER BY user_id, item_id) AS pos FROM batched),
+logits AS (
+  SELECT a.batch, a.pos, b.pos AS other,
+         list_sum(list_transform(list_zip(a.u, b.w), lambda q: q[1] * q[2])) / 0.07 AS logit
+  FROM in_batch a JOIN in_batch b ON a.batch = b.batch),
+row_max AS (
+  SELECT batch, pos, max(logit) AS mx, max(CASE WHEN other = pos THEN logit END) AS own
+  FROM logits GROUP BY batch, pos),
+row_loss AS (
+  SELECT r.batch, r.pos, r.mx + ln(sum(exp(l.logit - r.mx))) - r.own AS loss
+  FROM row_max r JOIN logits l ON l.batch = r.batch AND l.pos = r.pos
+  GROUP BY r.batch, r.pos, r.mx, r.own),
+per_batch AS (SELECT batch, avg(loss) AS loss, count(*) AS n FROM row_loss GROUP BY batch)
+SELECT avg(loss) AS loss, count(*) AS num_batches, COALESCE(sum(n), 0) AS num_pairs FROM per_batch"""

@@ -211,7 +211,7 @@ def evaluate_bm25(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 # --- DuckDB statements of the same results, over the tables as views ---------------------------
 
-VECTOR_CTE = SPLIT_CTE + """,
+VECTOR_PARTS = """,
 uvec AS (
   SELECT user_id, [x / sqrt(list_sum([y * y FOR y IN CAST(embedding AS DOUBLE[])]))
                    FOR x IN CAST(embedding AS DOUBLE[])] AS vec
@@ -235,6 +235,8 @@ knn AS (
               AS INTEGER) AS retrieval_rank
   FROM pairs QUALIFY retrieval_rank < 100)"""
 
+VECTOR_CTE = SPLIT_CTE + VECTOR_PARTS
+
 KNN_EXACT_SQL = "WITH " + VECTOR_CTE + "\nSELECT user_id, item_id, retrieval_score, retrieval_rank FROM knn"
 
 TOP_K_PER_USER_CTE = VECTOR_CTE + """,
