@@ -48,11 +48,12 @@ def usable_vectors(emb: DataFrame, key: str) -> DataFrame:
     return emb.filter(is_usable_vector("embedding")).select(key, unit_vector("embedding").alias("vec"))
 
 
-def _count(df: DataFrame) -> int:
+def count_rows(df: DataFrame) -> int:
+    """The number of rows, as one aggregate brought to the Spark driver."""
     return int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])
 
 
-def _num_blocks(n: int, block: int) -> int:
+def num_blocks(n: int, block: int) -> int:
     return max(1, math.ceil(n / block))
 
 
@@ -62,7 +63,7 @@ def _stack(vectors: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
 
 
-def _top_rows(scores: np.ndarray, item_ids: np.ndarray, limits: np.ndarray):
+def top_rows(scores: np.ndarray, item_ids: np.ndarray, limits: np.ndarray):
     """Per row, the first ``limit`` columns by rounded score desc, item id asc.
 
     ``item_ids`` must be sorted ascending so a stable sort on the rounded
@@ -97,7 +98,7 @@ def _block_search(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         part = users.iloc[start:start + SCORE_SLICE]
         U = _stack(part["vec"])
         S = U @ V.T
-        r, c = _top_rows(S, item_ids, part["_limit"].to_numpy())
+        r, c = top_rows(S, item_ids, part["_limit"].to_numpy())
         out.append(pd.DataFrame({
             "user_id": part["user_id"].to_numpy(dtype=np.int64)[r],
             "item_id": item_ids[c],
@@ -121,8 +122,8 @@ def knn_exact(user_emb: DataFrame, item_emb: DataFrame, k: int = 100,
     """
     users = usable_vectors(user_emb, "user_id")
     items = usable_vectors(item_emb, "item_id")
-    nu = _num_blocks(_count(users), USER_BLOCK)
-    ni = _num_blocks(_count(items), ITEM_BLOCK)
+    nu = num_blocks(count_rows(users), USER_BLOCK)
+    ni = num_blocks(count_rows(items), ITEM_BLOCK)
     ub = F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int")
     ib = F.pmod(F.xxhash64("item_id"), F.lit(ni)).cast("int")
 
@@ -162,6 +163,8 @@ def num_cells(n_usable: int, max_cells: int = MAX_CELLS) -> int:
 
 def first_centroids(items: DataFrame, n_cells: int) -> np.ndarray:
     """Unit vectors of the first ``n_cells`` usable movies by item_id (a bounded top-n)."""
+    if n_cells <= 0:
+        return np.zeros((0, 0))
     rows = items.orderBy("item_id").limit(n_cells).select("vec").collect()
     return np.array([r["vec"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
 
@@ -263,7 +266,7 @@ def build_ivf_index(item_emb: DataFrame, max_cells: int = MAX_CELLS, max_iter: i
     """
     items = usable_vectors(item_emb, "item_id")
     if centroids is None:
-        n = num_cells(_count(items), max_cells)
+        n = num_cells(count_rows(items), max_cells)
         if n == 0:
             return items.select("item_id", F.lit(0).alias("cell"),
                                 F.lit(None).cast("array<float>").alias("centroid"), "vec")
@@ -319,7 +322,7 @@ def ivf_search(user_emb: DataFrame, lists: DataFrame, centroids: np.ndarray, k:
     else:
         probe = _probe_cells_udf(centroids, n_probe)
         probed = users.select("user_id", "vec", F.explode(probe(F.col("vec"))).alias("cell"))
-    nu = _num_blocks(_count(users), USER_BLOCK)
+    nu = num_blocks(count_rows(users), USER_BLOCK)
     ub = F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int")
     probed = probed.withColumn("ub", ub)
     if exclude is not None:

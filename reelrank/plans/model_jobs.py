@@ -325,7 +325,7 @@ def fit_towers(p: PreparedDataset, max_epochs: int = TOWER_EPOCHS, seed: int = 4
     out = (out_dir or work_path(spark, "two-tower")).rstrip("/")
     train = materialize(_tower_pairs(p, "train").withColumn("pair_id", F.monotonically_increasing_id()),
                         "tower-train")
-    val = md._positions(_tower_pairs(p, "val"))
+    val = md.pair_positions(_tower_pairs(p, "val"))
     val = materialize(val.withColumn("batch", F.floor(F.col("_pos") / tw.BATCH).cast("long")).drop("_pos"),
                       "tower-val")
     counts = p.ids.groupBy("entity").count().collect()

@@ -67,13 +67,18 @@ def lookup_embeddings(spark: SparkSession, root: str, rejects_dir: str | None =
 
 def ivf_search(spark: SparkSession, root: str, k: int = RETRIEVAL_POOL,
                n_probe: int = vx.DEFAULT_PROBES) -> DataFrame:
-    """Cell-index search with the first movies by id as fixed centroids."""
+    """Cell-index search with the first movies by id as fixed centroids.
+
+    With fewer than four usable movies per requested cell there are no
+    centroids: every movie sits in one cell and the search is exact.
+    """
     t = ServiceTables(spark, root)
     items = vx.usable_vectors(t.item_embeddings, "item_id")
-    n_cells = vx.num_cells(vx._count(items))
-    centroids = vx.first_centroids(items, n_cells) if n_cells else vx.np.zeros((0, 0))
-    index = vx.build_ivf_index(t.item_embeddings, centroids=centroids) if n_cells else \
-        vx.build_ivf_index(t.item_embeddings)
+    centroids = vx.first_centroids(items, vx.num_cells(vx.count_rows(items)))
+    if centroids.shape[0]:
+        index = vx.build_ivf_index(t.item_embeddings, centroids=centroids)
+    else:
+        index = vx.build_ivf_index(t.item_embeddings)
     return vx.ivf_search(t.viewer_embeddings, index.select("cell", "item_id", "vec"), centroids, k, n_probe)
 
 
