@@ -62,7 +62,7 @@ def item_catalog(parsed: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def max_value(df: DataFrame, col: str, default=0):
-    """A single aggregate brought to the driver: one value, bounded by construction."""
+    """A single aggregate brought to the Spark driver: one value, bounded by construction."""
     v = df.agg(F.max(col).alias("m")).first()["m"]
     return default if v is None else v
 

@@ -20,7 +20,7 @@ DIGEST_BUCKET_DIGITS = 3
 def exclude_seen_from_pool(users: DataFrame, pool: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
     """For each user, the first k pool items (by pool rank) the user has not seen.
 
-    ``pool`` holds (rank 1-based, item_id, score) and is small by contract
+    ``pool`` holds (rank 1-based, item_id, score) and is small by construction
     (a literal top-n); it is broadcast.  Instead of pairing every user with
     the whole pool, each user is paired with only the first
     ``k + (number of pool items the user has seen)`` pool ranks, which is

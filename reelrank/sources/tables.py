@@ -76,7 +76,7 @@ SCHEMAS = {
     "viewer_embeddings": VIEWER_EMBEDDINGS_SCHEMA,
 }
 
-# The largest vocabulary that may be gathered on the driver and inlined into
+# The largest vocabulary that may be gathered on the Spark driver and inlined into
 # expressions as literals.  Vocabularies are configuration, not data.
 MAX_VOCAB_SIZE = 10_000
 
@@ -134,7 +134,7 @@ def read_vocab(vocab: DataFrame) -> list[str]:
     """Gather a (slot, genre) vocabulary table as a list in slot order.
 
     The table is configuration of bounded size; its size is checked before it
-    is brought to the driver.
+    is brought to the Spark driver.
     """
     rows = vocab.select("slot", "genre").orderBy("slot").limit(MAX_VOCAB_SIZE + 1).collect()
     if len(rows) > MAX_VOCAB_SIZE:
