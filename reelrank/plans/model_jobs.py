@@ -393,10 +393,17 @@ def embed_all(p: PreparedDataset, model: dict) -> DataFrame:
 
 
 def train_two_tower(spark: SparkSession, root: str) -> DataFrame:
-    """Train the towers on training ratings and publish embeddings of every indexed user and movie."""
+    """Train the towers on training ratings and publish embeddings of every indexed user and movie.
+
+    The movie embeddings are also written, keyed by raw item id, beside the
+    model as the table that retrieval reads.
+    """
     p = PreparedDataset.shared(spark, root)
     model = fit_towers(p)
-    return embed_all(p, load_towers(spark, model["dir"]))
+    out = embed_all(p, load_towers(spark, model["dir"]))
+    (out.filter(F.col("entity") == "item").select(F.col("id").alias("item_id"), "embedding")
+     .write.mode("overwrite").parquet(f"{model['dir']}/item_embeddings"))
+    return out
 
 
 def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
