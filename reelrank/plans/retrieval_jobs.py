@@ -204,7 +204,8 @@ def evaluate_bm25_on(p: PreparedDataset, k: int = 20) -> DataFrame:
     docs = p.active_catalog
     index = materialize(bm25.bm25_index(docs), "bm25-index")
     queries = bm25_queries(p).join(evaluated, "user_id", "left_semi")
-    lists = bm25.bm25_search(index, queries, docs, k, p.seen(("train", "val")))
+    lists = bm25.bm25_search(index, queries, docs, k, p.seen(("train", "val")),
+                             max_users=vx.count_rows(evaluated))
     lists = lists.select("user_id", (F.col("rank") + 1).cast("int").alias("rank"), "item_id")
     return mt.ranking_metrics(lists, truth)
 
