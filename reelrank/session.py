@@ -35,13 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach and is
-    used as given.  Only when it is unset (a local run or a test) is a fresh
-    folder created and registered, so later lineage cuts have a home.
+    used as given; a cluster session without it is an error, since a folder
+    on one machine would not survive the loss of that machine.  Only a local
+    session (a test or a laptop run) gets a fresh folder when it is unset.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="reelrank-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
