@@ -164,6 +164,22 @@ def popularity_lists(p: PreparedDataset, k: int = 10, pool_size: int = POPULAR_P
     return rk.exclude_seen_from_pool(seen.select("user_id"), pool, seen, k)
 
 
+def evaluate_popularity_train_stats(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The popularity baseline with its pool counted on training ratings only.
+
+    The standard catalog counts every rating, test ratings included, so the
+    pool leans towards the very movies the test split holds.  Counting train
+    rows only removes that leak; comparing the two results measures it.
+    """
+    p = PreparedDataset.shared(spark, root)
+    train_catalog = cat.item_catalog(p.movies, p.rows("train").select(*ds.RATING_COLUMNS))
+    pool = cat.popular_items(train_catalog, POPULAR_POOL).select(
+        "rank", "item_id", F.col("num_ratings").cast("double").alias("score"))
+    seen = p.seen(("train", "val"))
+    lists = rk.exclude_seen_from_pool(seen.select("user_id"), pool, seen, k)
+    return mt.ranking_metrics(lists, p.truth("test"))
+
+
 def exclude_seen(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Popularity lists with each user's seen movies removed before the cut to k."""
     return popularity_lists(PreparedDataset.shared(spark, root), k)
@@ -246,11 +262,24 @@ prepared AS (
 seen AS (SELECT DISTINCT user_id, item_id FROM prepared WHERE split IN ('train', 'val')),
 truth AS (SELECT DISTINCT user_id, item_id FROM prepared WHERE split = 'test' AND rating >= 4.0)"""
 
-POPULARITY_LISTS_CTE = SPLIT_CTE + """,
+ALL_RATINGS_COUNTS = """
+pool_counts AS (SELECT item_id, num_ratings FROM catalog)"""
+
+TRAIN_RATINGS_COUNTS = """
+pool_counts AS (
+  SELECT p.item_id, COALESCE(s.num_ratings, 0) AS num_ratings
+  FROM parsed p
+  LEFT JOIN (SELECT item_id, count(*) AS num_ratings FROM prepared
+             WHERE split = 'train' AND rating IS NOT NULL GROUP BY item_id) s USING (item_id))"""
+
+
+def _popularity_lists_cte(counts: str) -> str:
+    """Split tables, then the top-10 unseen lists from the 200 movies most counted in ``counts``."""
+    return SPLIT_CTE + "," + counts + """,
 pool AS (
   SELECT item_id, CAST(num_ratings AS DOUBLE) AS score,
          row_number() OVER (ORDER BY num_ratings DESC, item_id) AS pool_rank
-  FROM catalog ORDER BY num_ratings DESC, item_id LIMIT 200),
+  FROM pool_counts ORDER BY num_ratings DESC, item_id LIMIT 200),
 lists AS (
   SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY pool_rank) AS INTEGER) AS rank,
          item_id, score
@@ -259,7 +288,9 @@ lists AS (
         WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = u.user_id AND s.item_id = p.item_id))
   QUALIFY rank <= 10)"""
 
-PER_USER_METRICS_CTE = POPULARITY_LISTS_CTE + """,
+
+def _per_user_metrics_cte(counts: str) -> str:
+    return _popularity_lists_cte(counts) + """,
 ks AS (SELECT unnest([5, 10, 20]) AS k),
 marked AS (
   SELECT l.user_id, l.rank, t.item_id IS NOT NULL AS hit
@@ -279,6 +310,10 @@ metrics AS (
                   0.0) AS idcg
   FROM per LEFT JOIN rel USING (user_id))"""
 
+
+POPULARITY_LISTS_CTE = _popularity_lists_cte(ALL_RATINGS_COUNTS)
+PER_USER_METRICS_CTE = _per_user_metrics_cte(ALL_RATINGS_COUNTS)
+
 EXTRACT_YEAR_SQL = "WITH " + PARSED_MOVIES_CTE + "\nSELECT item_id, title, year FROM parsed"
 
 PARSE_MOVIES_SQL = "WITH " + PARSED_MOVIES_CTE + "\nSELECT item_id, title, genres, year FROM parsed"
@@ -351,7 +386,8 @@ RECALL_AT_K_SQL = "WITH " + PER_USER_METRICS_CTE + "\nSELECT user_id, k, relevan
 NDCG_AT_K_SQL = "WITH " + PER_USER_METRICS_CTE + """
 SELECT user_id, k, dcg, CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0.0 END AS ndcg FROM metrics"""
 
-RANKING_METRICS_SQL = "WITH " + PER_USER_METRICS_CTE + """,
+def _ranking_metrics_sql(counts: str) -> str:
+    return "WITH " + _per_user_metrics_cte(counts) + """,
 evaluated AS (SELECT DISTINCT user_id FROM truth)
 SELECT CAST(ks.k AS INTEGER) AS k,
        round(avg(COALESCE(m.precision, 0.0)), 6) AS precision,
@@ -361,8 +397,13 @@ SELECT CAST(ks.k AS INTEGER) AS k,
 FROM evaluated e CROSS JOIN ks LEFT JOIN metrics m ON m.user_id = e.user_id AND m.k = ks.k
 GROUP BY ks.k"""
 
+
+RANKING_METRICS_SQL = _ranking_metrics_sql(ALL_RATINGS_COUNTS)
+
 EVALUATE_POPULARITY_SQL = RANKING_METRICS_SQL
 
+EVALUATE_POPULARITY_TRAIN_STATS_SQL = _ranking_metrics_sql(TRAIN_RATINGS_COUNTS)
+
 VOCAB_CTE = """
 vocab AS (SELECT list(genre ORDER BY slot) AS v FROM genre_vocab)"""
 
@@ -426,3 +467,4 @@ SELECT user_id,
        [COALESCE(list_sum([CASE WHEN x.genre = g THEN x.cnt ELSE 0 END FOR x IN e]), 0)
         / greatest(COALESCE(list_sum([x.cnt FOR x IN e]), 0), 1) FOR g IN v] AS prefs
 FROM profiles, vocab"""
+
