@@ -101,8 +101,22 @@ def contrastive_loss(spark: SparkSession, root: str) -> DataFrame:
 
 # --- re-ranker ---------------------------------------------------------------------------------
 
+_RERANKERS: dict = {}
+
+
 def fit_for(p: PreparedDataset, out_dir: str | None = None):
-    """Fit the re-ranker on the 'fit' examples; returns (model, examples with subset)."""
+    """Fit the re-ranker on the 'fit' examples; returns (model, examples with subset).
+
+    The fitted model is kept for the rest of the application, so the jobs
+    that score with it reuse one fit.
+    """
+    key = (id(p.spark), p.spark.sparkContext.applicationId, p.tables.root, out_dir)
+    if key not in _RERANKERS:
+        _RERANKERS[key] = _fit_reranker(p, out_dir)
+    return _RERANKERS[key]
+
+
+def _fit_reranker(p: PreparedDataset, out_dir: str | None = None):
     ex = examples_for(p)
     split = rk.holdout_split(ex)
     data = materialize(ex.join(split, ["user_id", "item_id"]), "reranker-data")
