@@ -47,9 +47,23 @@ def candidate_features(spark: SparkSession, root: str) -> DataFrame:
     return _features_for(p, cands)
 
 
+_EXAMPLES: dict = {}
+
+
 def examples_for(p: PreparedDataset, max_users: int = MAX_EXAMPLE_USERS, pool: int = EXAMPLE_POOL,
                  seed: int = 42) -> DataFrame:
-    """Labelled candidates of sampled users (see ``reranker_examples``), with retrieval scores."""
+    """Labelled candidates of sampled users (see ``reranker_examples``), with retrieval scores.
+
+    Written once per application to the checkpoint folder and shared by the
+    jobs that read the examples.
+    """
+    key = (id(p.spark), p.spark.sparkContext.applicationId, p.tables.root, max_users, pool, seed)
+    if key not in _EXAMPLES:
+        _EXAMPLES[key] = _build_examples(p, max_users, pool, seed)
+    return _EXAMPLES[key]
+
+
+def _build_examples(p: PreparedDataset, max_users: int, pool: int, seed: int) -> DataFrame:
     val_truth = p.truth("val")
     eligible = p.user_ids.select("user_id").join(val_truth.select("user_id").distinct(), "user_id", "left_semi")
     users = rk.sample_users(eligible, max_users, seed)
