@@ -31,11 +31,13 @@ from pyspark.sql import types as T
 from reelrank.functions.columns import is_usable_vector, unit_vector
 from reelrank.operators.ordering import top_k_per_group
 
-# Rows per block on each side of the blocked product.  A task holds at most
-# USER_BLOCK x ITEM_BLOCK scores, scored in slices of SCORE_SLICE users.
-USER_BLOCK = 2048
-ITEM_BLOCK = 8192
-SCORE_SLICE = 256
+# Rows per block on each side of the blocked product.  Every movie is sent to
+# each user block and every user to each movie block, so large blocks keep
+# that replication small; a task holds one movie block (ITEM_BLOCK x 64
+# doubles, about 100 MB) and scores SCORE_SLICE users against it at a time.
+USER_BLOCK = 100_000
+ITEM_BLOCK = 200_000
+SCORE_SLICE = 64
 TIE_DECIMALS = 9
 MAX_CELLS = 256
 DEFAULT_PROBES = 32
@@ -66,19 +68,29 @@ def _stack(vectors: pd.Series) -> np.ndarray:
 def top_rows(scores: np.ndarray, item_ids: np.ndarray, limits: np.ndarray):
     """Per row, the first ``limit`` columns by rounded score desc, item id asc.
 
-    ``item_ids`` must be sorted ascending so a stable sort on the rounded
-    score breaks ties by id.
+    ``item_ids`` must be sorted ascending, so column order is id order.  Each
+    row costs linear time: a partition finds the limit-th best rounded score,
+    every column above it is kept and columns equal to it are taken in id
+    order until the limit is met; only the kept columns are sorted.
     """
     rounded = np.round(scores, TIE_DECIMALS)
-    order = np.argsort(-rounded, axis=1, kind="stable")
+    n_cols = scores.shape[1]
     rows, cols = [], []
     for r in range(scores.shape[0]):
-        m = int(min(limits[r], scores.shape[1]))
+        m = int(min(limits[r], n_cols))
         if m <= 0:
             continue
-        c = order[r, :m]
-        rows.append(np.full(m, r))
-        cols.append(c)
+        s = rounded[r]
+        if m < n_cols:
+            threshold = np.partition(s, n_cols - m)[n_cols - m]
+            above = np.nonzero(s > threshold)[0]
+            equal = np.nonzero(s == threshold)[0][: m - len(above)]
+            take = np.concatenate([above, equal])
+        else:
+            take = np.arange(n_cols)
+        take = take[np.lexsort((take, -s[take]))]
+        rows.append(np.full(len(take), r))
+        cols.append(take)
     if not rows:
         return np.zeros(0, dtype=int), np.zeros(0, dtype=int)
     return np.concatenate(rows), np.concatenate(cols)

@@ -365,3 +365,24 @@ def test_raw_dump_readers(spark, tmp_path):
     assert (u["gender"], u["age"], u["zip_code"]) == ("F", 25, "02139-4301")
     m = cat.parse_movies(read_items(spark, str(tmp_path / "movies.dat"))).collect()[0]
     assert (m["title"], m["genres"], m["year"]) == ("Café Nuit (1995)", ["Comedy", "Drama"], 1995)
+
+
+def test_knn_exact_across_many_blocks(spark, monkeypatch):
+    # Small blocks force several user and movie blocks per run.
+    monkeypatch.setattr(vx, "USER_BLOCK", 7)
+    monkeypatch.setattr(vx, "ITEM_BLOCK", 11)
+    rng = np.random.default_rng(5)
+    users = _random_vectors(rng, 25, 8)
+    items = _random_vectors(rng, 50, 8, start=100)
+    items += [(200 + i, items[i][1]) for i in range(5)]  # exact copies tie on score
+    u_df = spark.createDataFrame(users, "user_id long, embedding array<float>")
+    i_df = spark.createDataFrame(items, "item_id long, embedding array<float>")
+    full = _brute_knn(users, items, 55)
+    seen_rows = [(u, lst[j]) for u, lst in full.items() for j in (1, 3)]
+    seen = spark.createDataFrame(seen_rows, "user_id long, item_id long")
+    got = {}
+    for r in vx.knn_exact(u_df, i_df, 6, seen).collect():
+        got.setdefault(r["user_id"], []).append((r["retrieval_rank"], r["item_id"]))
+    for u, lst in full.items():
+        expected = [i for i in lst if (u, i) not in set(seen_rows)][:6]
+        assert [i for _, i in sorted(got[u])] == expected
