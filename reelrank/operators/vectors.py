@@ -65,6 +65,16 @@ def _stack(vectors: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
 
 
+def user_blocks(spark, n_users: int) -> int:
+    """User blocks: enough to bound block size, and at least one per core while users last.
+
+    Extra user blocks only resend the movies, which is cheap while the
+    catalog is small next to the users.
+    """
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    return max(num_blocks(n_users, USER_BLOCK), min(cores, num_blocks(n_users, SCORE_SLICE)))
+
+
 def top_rows(scores: np.ndarray, item_ids: np.ndarray, limits: np.ndarray):
     """Per row, the first ``limit`` columns by rounded score desc, item id asc.
 
@@ -134,7 +144,7 @@ def knn_exact(user_emb: DataFrame, item_emb: DataFrame, k: int = 100,
     """
     users = usable_vectors(user_emb, "user_id")
     items = usable_vectors(item_emb, "item_id")
-    nu = num_blocks(count_rows(users), USER_BLOCK)
+    nu = user_blocks(users.sparkSession, count_rows(users))
     ni = num_blocks(count_rows(items), ITEM_BLOCK)
     ub = F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int")
     ib = F.pmod(F.xxhash64("item_id"), F.lit(ni)).cast("int")
@@ -334,7 +344,7 @@ def ivf_search(user_emb: DataFrame, lists: DataFrame, centroids: np.ndarray, k:
     else:
         probe = _probe_cells_udf(centroids, n_probe)
         probed = users.select("user_id", "vec", F.explode(probe(F.col("vec"))).alias("cell"))
-    nu = num_blocks(count_rows(users), USER_BLOCK)
+    nu = user_blocks(users.sparkSession, count_rows(users))
     ub = F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int")
     probed = probed.withColumn("ub", ub)
     if exclude is not None:
