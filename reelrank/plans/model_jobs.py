@@ -239,6 +239,12 @@ def evaluate_models(spark: SparkSession, root: str, out_dir: str | None = None,
     return table
 
 
+def evaluate_models_reranked(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The model comparison with the fitted re-ranker included as 'two_tower_reranked'."""
+    p = PreparedDataset.shared(spark, root)
+    return evaluate_models(spark, root, out_dir, reranker=fit_for(p)[0])
+
+
 def read_evaluation(spark: SparkSession, path: str) -> DataFrame:
     """Read an evaluation written by ``evaluate_models`` back as (model, metric, value) rows."""
     raw = spark.read.text(path)
