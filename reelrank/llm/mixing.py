@@ -82,12 +82,13 @@ def mix_cuts(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), most_repeats:
     same_source = F.col("source").eqNullSafe(F.col("of"))
     before = lambda size, order: F.coalesce(F.sum(size).over(
         Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    crossed = (
+    # Tables with a row per source are written in one file, whose size then decides on a broadcast.
+    crossed = materialize((
         ranges.withColumn("range_before", before("range_size", "range"))
         .join(sources, same_source)
         .where("range_before <= left and left < range_before + range_size")
         .select("of", F.col("range").alias("cut_range"), (F.col("left") - F.col("range_before")).alias("range_left"))
-    )
+    ).repartition(1), "mix-ranges")
     found = (
         sizes.join(crossed, same_source & (_key_range(F.col("key")) == F.col("cut_range")))
         .groupBy("source", "cut_range", "range_left", "key").agg(F.sum("size").alias("cut_size"))
@@ -96,10 +97,10 @@ def mix_cuts(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), most_repeats:
         .select(F.col("source").alias("cut_source"), "cut_range", F.col("key").alias("cut_key"),
                 "cut_size", (F.col("range_left") - F.col("key_before")).alias("cut_left"))
     )
-    return (
+    return materialize((
         sources.join(found, F.col("of").eqNullSafe(F.col("cut_source")), "left")
         .select("of", "source_size", "target", "passes", "cut_range", "cut_key", "cut_size", "cut_left")
-    )
+    ).repartition(1), "mix-cuts")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
