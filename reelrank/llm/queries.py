@@ -35,7 +35,7 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that stand earlier in the corpus."""
-    return suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents"), with_bytes=False).drop("kept")
+    return suffix_dedup.remove_repeated_strings(_table(spark, folder, "documents")).drop("kept")
 
 
 def vector_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,11 @@ Suffix arrays are built shard by shard.  What belongs together is found first:
 of the short grams within a string, the one with the smallest hash is its
 anchor, so equal strings have equal anchors.  Neighbouring strings mostly share
 theirs and travel as one passage, and only anchors that occur twice go on.
-Passages that are the same word for word count as one from then on, standing at
-its earliest place.  A shard holds all passages of its anchors; in its suffix
-array equal strings lie side by side, and the common prefixes of neighbours,
-compared in text order, tell where one string ends and another begins.
+Passages that are the same byte for byte count as one from then on, standing at
+its earliest place.  A shard holds all different passages of its anchors; in its
+suffix array equal strings lie side by side, and the common prefixes of
+neighbours, compared in text order, tell where one string ends and another
+begins.
 
 Defined results: a null text is an empty one; rows alike in id and text are one
 document; rows that share only their id are told apart by a hash of the text;
@@ -28,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.known import with_known_hash
 from reelrank.llm.suffix_array import suffix_array
 from reelrank.llm.texts import BASE, BYTE_VALUES, mixed, pieces
 from reelrank.session import materialize
 
 LENGTH = 100
-GRAM = 24
+GRAM = 48
 SECTION = 1 << 20
 #: A shard's suffix array is built when this many bytes of passages have come together.
 SHARD_BYTES = 1 << 20
@@ -72,17 +74,15 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(anchor, doc_id, row_id, start, count) of all runs whose anchor occurs more than once."""
-    schema = "anchor long, doc_id long, row_id long, start long, count int"
-    names = ["anchor", *PLACE, "count"]
+    """(anchor, doc_id, start, count) of all runs whose anchor occurs more than once."""
+    schema, names = "anchor long, doc_id long, start int, count int", ["anchor", "doc_id", "start", "count"]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in pieces(batch.column(2)):
+            for first, _, data, offsets in pieces(batch.column(1)):
                 row, start, count, anchor = anchored_runs(data, offsets)
-                own = pa.array(row + first)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor), batch.column(0).take(own), batch.column(1).take(own), pa.array(start), pa.array(count.astype(np.int32))], names)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), batch.column(0).take(pa.array(row + first)),
+                                                  pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))], names)
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the last row waits for the one that follows
@@ -99,19 +99,25 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         if held and held[1]:
             yield held[0]
 
-    return docs.mapInArrow(found, schema).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, schema)
+    return (docs.select("doc_id", "text").mapInArrow(found, schema)
+            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(repeated, schema))
 
 
 def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """(anchor, doc_id, row_id, start, count, passage) with the bytes that the strings of each run cover."""
-    each = runs.groupBy("doc_id", "row_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
-    texts = docs.join(each.select(F.col("doc_id").alias("of"), F.col("row_id").alias("of_row"), "runs"),
-                      F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("row_id") == F.col("of_row")))
-    run = F.col("run")
+    """(anchor, doc_id, row_id, start, count, passage) with the bytes that the strings of each run cover.
+
+    Where rows share an id, each is cut at the runs of all; strings are judged
+    by their bytes later on, so that only adds passages to look at.
+    """
+    each = runs.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
+    near = with_known_hash(docs.withColumn("hash", F.xxhash64("doc_id")), each.select(F.xxhash64("of").alias("hash")))
+    run, last = F.col("run"), F.octet_length("bytes") - LENGTH + 1
     return (
-        texts.select("doc_id", "row_id", F.col("text").cast("binary").alias("bytes"), F.explode("runs").alias("run"))
-        .select(run["anchor"].alias("anchor"), "doc_id", "row_id", run["start"].alias("start"), run["count"].alias("count"),
-                F.substr("bytes", (run["start"] + 1).cast("int"), run["count"] + LENGTH - 1).alias("passage"))
+        near.join(each, F.col("doc_id").eqNullSafe(F.col("of")))
+        .select("doc_id", "row_id", F.col("text").cast("binary").alias("bytes"), F.explode("runs").alias("run"))
+        .select(run["anchor"].alias("anchor"), "doc_id", "row_id", run["start"].alias("start"), F.least(run["count"], last - run["start"]).alias("count"), "bytes")
+        .where("count > 0")
+        .select("anchor", *PLACE, "count", F.substr("bytes", F.col("start") + 1, F.col("count") + LENGTH - 1).alias("passage"))
     )
 
 
@@ -156,7 +162,7 @@ def shard_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 4, names)
         passage = table["passage"].combine_chunks()
         (_, _, text, offsets), = pieces(passage, limit=1 << 62)
-        doc, row, start = (table[c].combine_chunks().fill_null(np.iinfo(np.int64).min).to_numpy() for c in PLACE)
+        doc, row, start = (table[c].combine_chunks().cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy() for c in PLACE)
         count = table["count"].to_numpy().astype(np.int64)
         by_doc = np.lexsort((row, doc))
         new = np.append(False, (doc[by_doc][1:] != doc[by_doc][:-1]) | (row[by_doc][1:] != row[by_doc][:-1]))
@@ -199,22 +205,25 @@ def _offsets(column: pa.ChunkedArray) -> np.ndarray:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc_id, row_id, start, end): ranges of bytes to remove from ``docs`` (doc_id, row_id, text); they may overlap."""
-    found = materialize(passages(docs, materialize(repeated_runs(docs), "repeated-runs")), "passages")
-    alike = F.xxhash64("passage"), F.xxhash64(F.lit("again"), "passage")
-    found = found.withColumns({"hash": alike[0], "hash_again": alike[1]})
-    first = found.groupBy("anchor", "hash", "hash_again").agg(F.min(F.struct(*PLACE, "count", "passage")).alias("first"), F.count("*").alias("copies"))
-    first = materialize(first.select("anchor", "hash", "hash_again", "copies", "first.*"), "distinct-passages")
+    found = passages(docs, materialize(repeated_runs(docs), "repeated-runs"))
+    found = materialize(found.withColumns({"hash": F.xxhash64("anchor", *PLACE), "content": F.xxhash64("passage"),
+                                           "content_again": F.xxhash64(F.lit("again"), "passage")}), "passages")
+    alike = "anchor", "content", "content_again"
+    different = materialize(found.groupBy(*alike).agg(F.min(F.struct(*PLACE, "hash")).alias("first"), F.count("*").alias("copies")), "different-passages")
+    shared = different.groupBy(F.col("anchor").alias("of")).count().where("count > 1")
+    needed = different.join(shared, F.col("anchor") == F.col("of"), "left_semi").select(F.col("first.hash").alias("hash"))
+    needed = materialize(needed, "needed-passages")
     within = (
-        first.select("anchor", *PLACE, "count", "passage").repartition("anchor").sortWithinPartitions("anchor")
+        with_known_hash(found.select("hash", "anchor", *PLACE, "count", "passage"), needed).join(needed, "hash", "left_semi").drop("hash")
+        .repartition("anchor").sortWithinPartitions("anchor")
         .mapInArrow(shard_ranges, "doc_id long, row_id long, start long, end long")
     )
-    earliest = first.where("copies > 1").select(
-        F.col("anchor").alias("of"), F.col("hash").alias("of_hash"), F.col("hash_again").alias("of_again"), F.struct(*PLACE).alias("first"))
+    earliest = different.where("copies > 1").select(*[F.col(c).alias(f"of_{c}") for c in alike], F.col("first.hash").alias("first_hash"))
     copies = (
-        found.select("anchor", "hash", "hash_again", *PLACE, "count")
-        .join(earliest, (F.col("anchor") == F.col("of")) & (F.col("hash") == F.col("of_hash")) & (F.col("hash_again") == F.col("of_again")))
-        .where(F.struct(*PLACE) != F.col("first"))
-        .select("doc_id", "row_id", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
+        found.select(*alike, *PLACE, "count", "hash")
+        .join(earliest, (F.col("anchor") == F.col("of_anchor")) & (F.col("content") == F.col("of_content")) & (F.col("content_again") == F.col("of_content_again")))
+        .where("hash != first_hash")
+        .select("doc_id", "row_id", F.col("start").cast("long"), (F.col("start") + F.col("count") + LENGTH - 1).cast("long").alias("end"))
     )
     return within.unionByName(copies)
 
@@ -228,32 +237,36 @@ def kept_ranges(size: int, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
     return np.append(0, reach[last]), np.append(starts[new], size)
 
 
-def remove_repeated_strings(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): its bytes, how many go in how many runs, and the SHA-256 of what is left.
+def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): its bytes, how many go in how many runs, the SHA-256 of what is left, and that.
 
-    What is left follows as the column ``kept``, unless ``with_bytes`` is false.
-    Its ends may be incomplete characters.
+    What is left, the column ``kept``, may have incomplete characters at its ends.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", F.xxhash64("text").alias("row_id"), "text")
-    ranges = repeated_ranges(texts).groupBy("doc_id", "row_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    joined = texts.join(ranges.select(F.col("doc_id").alias("of"), F.col("row_id").alias("of_row"), "starts", "ends"),
-                        F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("row_id") == F.col("of_row")), "left")
+    ranges = repeated_ranges(texts).groupBy(F.col("doc_id").alias("of"), F.col("row_id").alias("of_row"))
+    ranges = materialize(ranges.agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "repeated-ranges")
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("row_id") == F.col("of_row"))
+    hit = with_known_hash(texts.withColumn("hash", F.xxhash64("doc_id", "row_id")), ranges.select(F.xxhash64("of", "of_row").alias("hash")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, starts, ends in zip(batch.column(1), batch.column(2), batch.column(3), strict=True):
+            for text, starts, ends in zip(*batch.columns[2:], strict=True):
                 text = memoryview(text.as_buffer())
-                if starts.is_valid:
-                    begins, stops = kept_ranges(len(text), starts.values.to_numpy(), ends.values.to_numpy())
-                    left = b"".join(text[a:b] for a, b in zip(begins.tolist(), stops.tolist(), strict=True))
-                else:
-                    begins, left = [0], bytes(text)
-                out.append((len(text), len(text) - len(left), len(begins) - 1, hashlib.sha256(left).hexdigest(), left if with_bytes else None))
-            columns = [list(c) for c in zip(*out, strict=True)] or [[]] * 5
-            types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return joined.select("doc_id", F.col("text").cast("binary"), "starts", "ends").mapInArrow(cut, schema)
+                begins, stops = kept_ranges(len(text), starts.values.to_numpy(), ends.values.to_numpy())
+                left = b"".join(text[a:b] for a, b in zip(begins.tolist(), stops.tolist(), strict=True))
+                out.append((len(text) - len(left), len(begins) - 1, hashlib.sha256(left).hexdigest(), left))
+            columns = [list(c) for c in zip(*out, strict=True)] or [[]] * 4
+            types = pa.int64(), pa.int64(), pa.string(), pa.binary()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                                             ["of", "of_row", "removed", "spans", "left_sha256", "left"])
+
+    shortened = (
+        hit.join(ranges, same).dropDuplicates(["doc_id", "row_id"]).select("doc_id", "row_id", F.col("text").cast("binary"), "starts", "ends")
+        .mapInArrow(cut, "of long, of_row long, removed long, spans long, left_sha256 string, left binary")
+    )
+    whole = texts.select("doc_id", "row_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("sha256"),
+                         F.col("text").cast("binary").alias("bytes"))
+    return whole.join(shortened, same, "left").select(
+        "doc_id", "n_bytes", F.coalesce("removed", F.lit(0)).alias("n_removed"), F.coalesce("spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("left_sha256", "sha256").alias("kept_sha256"), F.coalesce("left", "bytes").alias("kept"))
