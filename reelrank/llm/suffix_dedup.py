@@ -22,6 +22,7 @@ texts shorter than the length keep all bytes; an empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,14 +33,13 @@ from pyspark.sql import functions as F
 from reelrank.llm.known import with_known_hash
 from reelrank.llm.suffix_array import suffix_array
 from reelrank.llm.texts import BASE, BYTE_VALUES, mixed, pieces
-from reelrank.session import materialize
+from reelrank.llm.writing import write_and_release
 
 LENGTH = 100
 GRAM = 48
 SECTION = 1 << 20
 #: A shard's suffix array is built when this many bytes of passages have come together.
 SHARD_BYTES = 1 << 20
-PLACE = "doc_id", "row_id", "start"
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -104,23 +104,52 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 
 def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """(anchor, doc_id, row_id, start, count, passage) with the bytes that the strings of each run cover.
+    """(key, doc_id, row_id, start, count, passage) with the bytes that the strings of each run cover.
 
-    Where rows share an id, each is cut at the runs of all; strings are judged
-    by their bytes later on, so that only adds passages to look at.
+    The key is the run's anchor.  Of equal passages met together only the
+    earliest keeps its bytes; the others get a key of their own, so that copies
+    of a frequent passage don't meet in one task.  Where rows share an id, each
+    is cut at the runs of all; strings are judged by their bytes later on, so
+    that only adds passages to look at.
     """
-    each = runs.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
+    each = runs.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("anchor").alias("anchors"), F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
     near = with_known_hash(docs.withColumn("hash", F.xxhash64("doc_id")), each.select(F.xxhash64("of").alias("hash")))
-    run, last = F.col("run"), F.octet_length("bytes") - LENGTH + 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, rows = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for first, end, data, offsets in pieces(batch.column(2), limit=4 * SECTION):
+                out, earliest = [], {}
+                text = data.tobytes()
+                for i in range(first, end):
+                    begin, stop = offsets[i - first:i - first + 2].tolist()
+                    for anchor, start, count in zip(*(batch.column(c)[i].values.to_pylist() for c in (3, 4, 5)), strict=True):
+                        count = min(count, stop - begin - start - LENGTH + 1)
+                        if count > 0:
+                            passage = text[begin + start:begin + start + count + LENGTH - 1]
+                            place = (ids[i] is not None, ids[i], rows[i], start)
+                            earliest[passage] = min(place, earliest.get(passage, place))
+                            out.append((anchor, *place[1:], count, passage, place))
+                out = [(*x[:5], x[5]) if earliest[x[5]] == x[6] else (hash(x[6]), *x[1:5], None) for x in out]
+                yield _batch(out, [*PASSAGE_TYPES])
+
     return (
         near.join(each, F.col("doc_id").eqNullSafe(F.col("of")))
-        .select("doc_id", "row_id", F.col("text").cast("binary").alias("bytes"), F.explode("runs").alias("run"))
-        .select(run["anchor"].alias("anchor"), "doc_id", "row_id", run["start"].alias("start"), F.least(run["count"], last - run["start"]).alias("count"), "bytes")
-        .where("count > 0")
-        .select("anchor", *PLACE, "count", F.substr("bytes", F.col("start") + 1, F.col("count") + LENGTH - 1).alias("passage"))
+        .select("doc_id", "row_id", F.col("text").cast("binary"), "anchors", "starts", "counts")
+        .mapInArrow(cut, "key long, doc_id long, row_id long, start long, count long, passage binary")
     )
 
 
+PASSAGE_TYPES = {"key": pa.int64(), "doc_id": pa.int64(), "row_id": pa.int64(), "start": pa.int64(), "count": pa.int64(), "passage": pa.binary()}
+RANGE_TYPES = {"doc_id": pa.int64(), "row_id": pa.int64(), "start": pa.int64(), "end": pa.int64()}
+
+
+def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    types = PASSAGE_TYPES | RANGE_TYPES
+    columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, types[n]) for c, n in zip(columns, names, strict=True)], names)
+
+
 def later_strings(text: np.ndarray, starts: np.ndarray, counts: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Marks every string of some passages that also stands at an earlier place.
 
@@ -151,81 +180,62 @@ def later_strings(text: np.ndarray, starts: np.ndarray, counts: np.ndarray, plac
 
 
 def shard_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges to remove, from passages (anchor, doc_id, row_id, start, count, passage) sorted by anchor."""
-    names = ["doc_id", "row_id", "start", "end"]
-
-    def solved(table: pa.Table) -> pa.RecordBatch:
-        anchor = table["anchor"].to_numpy()
-        same = anchor[1:] == anchor[:-1]
-        table = table.filter(pa.array(np.append(same, False) | np.append(False, same))).combine_chunks()
-        if not table.num_rows:
-            return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 4, names)
-        passage = table["passage"].combine_chunks()
-        (_, _, text, offsets), = pieces(passage, limit=1 << 62)
-        doc, row, start = (table[c].combine_chunks().cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy() for c in PLACE)
-        count = table["count"].to_numpy().astype(np.int64)
-        by_doc = np.lexsort((row, doc))
-        new = np.append(False, (doc[by_doc][1:] != doc[by_doc][:-1]) | (row[by_doc][1:] != row[by_doc][:-1]))
-        rank = np.empty(len(doc), dtype=np.int64)
-        rank[by_doc] = np.cumsum(new)
-        later = later_strings(text, offsets[:-1], count, (rank << 36) + start)
+    """Byte ranges to remove, from passages (key, doc_id, row_id, start, count, passage) sorted by key.
+
+    Copies of a passage go as they come.  Different passages gather until they
+    fill a shard and the key changes; then their suffix array is built.
+    """
+    gathered: dict[bytes, tuple] = {}  # passage: its earliest place, count and key
+    size, last = 0, None
+
+    def solved() -> list[tuple]:
+        keys = Counter(key for *_, key in gathered.values())
+        shared = [(passage, *x) for passage, x in gathered.items() if keys[x[-1]] > 1]
+        if not shared:
+            return []
+        passage, place, count, _ = zip(*shared, strict=True)
+        rank = {doc: i for i, doc in enumerate(sorted({p[:3] for p in place}))}
+        lengths = np.array([len(p) for p in passage])
+        count = np.array(count)
+        later = later_strings(np.frombuffer(b"".join(passage), dtype=np.uint8), np.cumsum(lengths) - lengths, count,
+                              np.array([(rank[p[:3]] << 36) + p[3] for p in place]))
         owner = np.repeat(np.arange(len(count)), count)
         inside = np.arange(len(later)) - np.repeat(np.cumsum(count) - count, count)
-        begins = np.flatnonzero(later & ~(np.append(False, later[:-1]) & np.append(False, owner[1:] == owner[:-1])))
-        ends = np.flatnonzero(later & ~(np.append(later[1:], False) & np.append(owner[1:] == owner[:-1], False)))
-        at = owner[begins]
-        return pa.RecordBatch.from_arrays(
-            [table["doc_id"].combine_chunks().take(pa.array(at)), table["row_id"].combine_chunks().take(pa.array(at)),
-             pa.array(start[at] + inside[begins]), pa.array(start[at] + inside[ends] + LENGTH)], names)
-
-    held: list[pa.Table] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(pa.Table.from_batches([batch]))
-        if sum(t["passage"].nbytes for t in held) >= SHARD_BYTES:
-            table = pa.concat_tables(held).combine_chunks()
-            anchor = table["anchor"].to_numpy()
-            last = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
-            size = np.cumsum(np.diff(_offsets(table["passage"])))
-            begin = 0
-            while begin < last:
-                end = int(np.searchsorted(size, (size[begin - 1] if begin else 0) + SHARD_BYTES)) + 1
-                end = min(last, int(np.searchsorted(anchor, anchor[min(end, len(anchor)) - 1], side="right")))
-                yield solved(table.slice(begin, end - begin))
-                begin = end
-            held = [table.slice(last)]
-    if held:
-        yield solved(pa.concat_tables(held))
-
+        follows = np.append(False, owner[1:] == owner[:-1])
+        begins = np.flatnonzero(later & ~(np.append(False, later[:-1]) & follows))
+        ends = np.flatnonzero(later & ~(np.append(later[1:], False) & np.append(follows[1:], False)))
+        return [(*place[i][1:3], place[i][3] + a, place[i][3] + b + LENGTH)
+                for i, a, b in zip(owner[begins].tolist(), inside[begins].tolist(), inside[ends].tolist(), strict=True)]
 
-def _offsets(column: pa.ChunkedArray) -> np.ndarray:
-    return next(pieces(column, limit=1 << 62))[3]
+    for batch in batches:
+        out = []
+        for key, doc_id, row_id, start, count, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            place = doc_id is not None, doc_id, row_id, start
+            if passage is None:
+                out.append((doc_id, row_id, start, start + count + LENGTH - 1))
+                continue
+            if key != last and size >= SHARD_BYTES:
+                out += solved()
+                gathered.clear()
+                size = 0
+            last = key
+            known = gathered.get(passage)
+            if known is None:
+                gathered[passage] = place, count, key
+                size += len(passage)
+            elif place != known[0]:
+                first, copy = sorted((place, known[0]))
+                gathered[passage] = first, count, key
+                out.append((*copy[1:], copy[3] + count + LENGTH - 1))
+        yield _batch(out, [*RANGE_TYPES])
+    yield _batch(solved(), [*RANGE_TYPES])
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc_id, row_id, start, end): ranges of bytes to remove from ``docs`` (doc_id, row_id, text); they may overlap."""
-    found = passages(docs, materialize(repeated_runs(docs), "repeated-runs"))
-    found = materialize(found.withColumns({"hash": F.xxhash64("anchor", *PLACE), "content": F.xxhash64("passage"),
-                                           "content_again": F.xxhash64(F.lit("again"), "passage")}), "passages")
-    alike = "anchor", "content", "content_again"
-    different = materialize(found.groupBy(*alike).agg(F.min(F.struct(*PLACE, "hash")).alias("first"), F.count("*").alias("copies")), "different-passages")
-    shared = different.groupBy(F.col("anchor").alias("of")).count().where("count > 1")
-    needed = different.join(shared, F.col("anchor") == F.col("of"), "left_semi").select(F.col("first.hash").alias("hash"))
-    needed = materialize(needed, "needed-passages")
-    within = (
-        with_known_hash(found.select("hash", "anchor", *PLACE, "count", "passage"), needed).join(needed, "hash", "left_semi").drop("hash")
-        .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(shard_ranges, "doc_id long, row_id long, start long, end long")
-    )
-    earliest = different.where("copies > 1").select(*[F.col(c).alias(f"of_{c}") for c in alike], F.col("first.hash").alias("first_hash"))
-    copies = (
-        found.select(*alike, *PLACE, "count", "hash")
-        .join(earliest, (F.col("anchor") == F.col("of_anchor")) & (F.col("content") == F.col("of_content")) & (F.col("content_again") == F.col("of_content_again")))
-        .where("hash != first_hash")
-        .select("doc_id", "row_id", F.col("start").cast("long"), (F.col("start") + F.col("count") + LENGTH - 1).cast("long").alias("end"))
-    )
-    return within.unionByName(copies)
+    found = passages(docs, write_and_release(repeated_runs(docs), "repeated-runs"))
+    return (found.repartition("key").sortWithinPartitions("key")
+            .mapInArrow(shard_ranges, "doc_id long, row_id long, start long, end long"))
 
 
 def kept_ranges(size: int, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -244,7 +254,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", F.xxhash64("text").alias("row_id"), "text")
     ranges = repeated_ranges(texts).groupBy(F.col("doc_id").alias("of"), F.col("row_id").alias("of_row"))
-    ranges = materialize(ranges.agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "repeated-ranges")
+    ranges = write_and_release(ranges.agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "repeated-ranges")
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("row_id") == F.col("of_row"))
     hit = with_known_hash(texts.withColumn("hash", F.xxhash64("doc_id", "row_id")), ranges.select(F.xxhash64("of", "of_row").alias("hash")))
 
