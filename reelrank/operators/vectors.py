@@ -310,7 +310,7 @@ def save_ivf_index(index: DataFrame, out_dir: str) -> None:
     """Write the centroid table and the cell lists (raw ids and unit vectors)."""
     out = out_dir.rstrip("/")
     index.select("cell", "centroid").dropDuplicates(["cell"]).write.mode("overwrite").parquet(f"{out}/centroids")
-    index.select("cell", "item_id", "vec").write.mode("overwrite").partitionBy("cell").parquet(f"{out}/lists")
+    index.select("cell", "item_id", "vec").repartition("cell").write.mode("overwrite").partitionBy("cell").parquet(f"{out}/lists")
 
 
 def load_ivf_index(spark, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -320,13 +320,18 @@ def load_ivf_index(spark, out_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def centroid_matrix(centroids: DataFrame, max_cells: int = 4096) -> np.ndarray:
-    """Gather a centroid table (bounded by construction) as a cells x dim matrix."""
+    """Gather a centroid table (bounded by construction) as a matrix with a row for each cell number.
+
+    Cells without movies have no centroid in the table; their rows are not-a-number and are probed last.
+    """
     rows = centroids.filter(F.col("centroid").isNotNull()).orderBy("cell").limit(max_cells + 1).collect()
     if len(rows) > max_cells:
         raise ValueError(f"more than {max_cells} centroids")
     if not rows:
         return np.zeros((0, 0))
-    return np.array([r["centroid"] for r in rows], dtype=np.float64)
+    matrix = np.full((rows[-1]["cell"] + 1, len(rows[0]["centroid"])), np.nan)
+    matrix[[r["cell"] for r in rows]] = [r["centroid"] for r in rows]
+    return matrix
 
 
 def ivf_search(user_emb: DataFrame, lists: DataFrame, centroids: np.ndarray, k: int = 100,

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators.catalog import parse_movies
 from reelrank.plans.prepared import materialize
@@ -14,7 +15,6 @@ from reelrank.streaming import events as ev
 from reelrank.streaming import profiles as pf
 from reelrank.streaming.feature_table import ProfileTable
 
-STREAM_TIMEOUT_S = 600
 PERCENTILES = (("median_ms", 0.5), ("p90_ms", 0.9), ("p95_ms", 0.95), ("p99_ms", 0.99))
 
 
@@ -135,21 +135,35 @@ def latency_summary(spark: SparkSession, root: str, out_dir: str | None = None)
 
 # --- profile streams -------------------------------------------------------------------
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Event log files in ``folder`` (those matching ``file_glob``) read as a stream from the start."""
+def stream_path(root: str, table: str) -> str:
+    """The path that streams read ``table`` from, whether it is one file or a folder of part files.
+
+    A stream takes single files only through a pattern; this one matches the table's own name alone.
+    """
+    return f"{root.rstrip('/')}/{table}.parque[t]"
+
+
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Event log files at ``path`` (a folder or a pattern) read as a stream from the start."""
     reader = spark.readStream.schema(SCHEMAS["event_log"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
 
+def finish_stream(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait until a query has read all there is; ``timeout_s`` bounds the wait if the caller wants that."""
+    query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError(f"stream did not finish within {timeout_s}s")
+    if query.exception():
+        raise query.exception()
 
-def run_profile_stream(spark: SparkSession, events_folder: str, movies: DataFrame, table_dir: str,
+
+def run_profile_stream(spark: SparkSession, events_path: str, movies: DataFrame, table_dir: str,
                        checkpoint_dir: str, dedup: bool = False, quarantine_dir: str | None = None,
-                       file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                       timeout_s: int = STREAM_TIMEOUT_S) -> ProfileTable:
+                       max_files_per_trigger: int | None = None, timeout_s: int | None = None) -> ProfileTable:
     """Run the profile stream over everything available now, then stop.
 
     Offsets and per-user state (with the event ids seen, when de-duplicating) live under
@@ -157,7 +171,7 @@ def run_profile_stream(spark: SparkSession, events_folder: str, movies: DataFram
     Rejected messages are appended to ``quarantine_dir`` by a second query.
     """
     table = ProfileTable(spark, table_dir)
-    src = event_stream(spark, events_folder, file_glob, max_files_per_trigger)
+    src = event_stream(spark, events_path, max_files_per_trigger)
     validated = ev.validate_events(ev.read_events(src))
     queries = []
     if quarantine_dir:
@@ -175,21 +189,16 @@ def run_profile_stream(spark: SparkSession, events_folder: str, movies: DataFram
                    .option("checkpointLocation", f"{checkpoint_dir}/profiles")
                    .trigger(availableNow=True).start())
     for q in queries:
-        q.awaitTermination(timeout_s)
-        if q.isActive:
-            q.stop()
-            raise TimeoutError(f"stream did not finish within {timeout_s}s")
-        if q.exception():
-            raise q.exception()
+        finish_stream(q, timeout_s)
     return table
 
 
-def _profile_job(spark: SparkSession, root: str, dedup: bool) -> DataFrame:
+def _profile_job(spark: SparkSession, root: str, dedup: bool, out_dir: str | None) -> DataFrame:
     t = ServiceTables(spark, root)
-    base = work_path(spark, "profiles-dedup" if dedup else "profiles")
-    table = run_profile_stream(spark, t.root, parse_movies(t.movies),
+    base = out_dir or work_path(spark, "profiles-dedup" if dedup else "profiles")
+    table = run_profile_stream(spark, stream_path(t.root, "event_log"), parse_movies(t.movies),
                                f"{base}/table", f"{base}/checkpoint", dedup=dedup,
-                               quarantine_dir=f"{base}/quarantine", file_glob="event_log.parquet")
+                               quarantine_dir=f"{base}/quarantine")
     snap = table.snapshot()
     if snap is None:
         return spark.createDataFrame([], pf.online_profiles(_valid(t), parse_movies(t.movies)).schema)
@@ -197,27 +206,23 @@ def _profile_job(spark: SparkSession, root: str, dedup: bool) -> DataFrame:
 
 
 def session_profiles_stream(spark: SparkSession, root: str, ttl: int = pf.DEFAULT_TTL,
-                            watermark: str = "1 day") -> DataFrame:
+                            watermark: str = "4 days", out_dir: str | None = None) -> DataFrame:
     """Expiring per-user session profiles kept by the event stream; returns the open sessions.
 
     Each micro-batch upserts touched users' session rows into a feature
     table; a session that the watermark closes is written once more as
-    expired, so a lookup returns only sessions still open.
+    expired, so a lookup returns only sessions still open.  Events may arrive
+    up to ``watermark`` late.  With ``out_dir``, a later call resumes there.
     """
     t = ServiceTables(spark, root)
-    base = work_path(spark, "sessions")
+    base = out_dir or work_path(spark, "sessions")
     table = ProfileTable(spark, f"{base}/table")
-    src = event_stream(spark, t.root, "event_log.parquet")
+    src = event_stream(spark, stream_path(t.root, "event_log"))
     valid = ev.valid_events(ev.validate_events(ev.read_events(src)))
     sessions = pf.session_profile_stream(valid, parse_movies(t.movies), ttl, watermark)
     q = (sessions.writeStream.foreachBatch(table.upsert_batch).outputMode("update")
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination(STREAM_TIMEOUT_S)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError(f"stream did not finish within {STREAM_TIMEOUT_S}s")
-    if q.exception():
-        raise q.exception()
+    finish_stream(q)
     snap = table.snapshot()
     cols = ["user_id", "session_start", "num_events", "num_ratings", "avg_rating", "last_item_ids",
             "genre_counts", "last_updated"]
@@ -228,14 +233,20 @@ def session_profiles_stream(spark: SparkSession, root: str, ttl: int = pf.DEFAUL
     return snap.filter(~F.col("expired")).select(*cols)
 
 
-def stream_user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Profiles kept current by the event stream and read back from the feature table."""
-    return _profile_job(spark, root, dedup=False)
+def stream_user_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Profiles kept current by the event stream and read back from the feature table.
+
+    With ``out_dir``, a later call resumes there after the last message read.
+    """
+    return _profile_job(spark, root, dedup=False, out_dir=out_dir)
 
 
-def stream_profiles_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """The profile stream with redelivered events counted once."""
-    return _profile_job(spark, root, dedup=True)
+def stream_profiles_dedup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The profile stream with redelivered events counted once.
+
+    With ``out_dir``, a later call resumes there after the last message read.
+    """
+    return _profile_job(spark, root, dedup=True, out_dir=out_dir)
 
 
 def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:

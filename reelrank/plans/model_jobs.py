@@ -305,10 +305,10 @@ def stream_recommend_requests(spark: SparkSession, root: str, out_dir: str | Non
     """
     p = PreparedDataset.shared(spark, root)
     out = (out_dir or work_path(spark, "served")).rstrip("/")
-    reader = spark.readStream.schema(SCHEMAS["request_log"]).option("pathGlobFilter", "request_log.parquet")
+    reader = spark.readStream.schema(SCHEMAS["request_log"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    src = reader.parquet(p.tables.root)
+    src = reader.parquet(ej.stream_path(p.tables.root, "request_log"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         answers, rejects = serve_request_batch(p, batch)
@@ -318,12 +318,7 @@ def stream_recommend_requests(spark: SparkSession, root: str, out_dir: str | Non
     q = (src.writeStream.foreachBatch(handle)
          .option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
-    q.awaitTermination(ej.STREAM_TIMEOUT_S)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError("request stream did not finish")
-    if q.exception():
-        raise q.exception()
+    ej.finish_stream(q)
     cols = ["request_id", "user_id", "rank", "item_id", "score", "retrieval_score", "title", "genres",
             "avg_rating", "retrieval_source"]
     return spark.read.parquet(f"{out}/answers").select(*cols)

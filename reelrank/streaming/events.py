@@ -25,6 +25,9 @@ def _is_string(t: Column) -> Column:
     return t == "STRING"
 
 
+END_MARK = "end-of-message"
+
+
 def _is_integer(t: Column) -> Column:
     return t.isin(INTEGER_TYPES)
 
@@ -41,14 +44,19 @@ def decode_events(messages: DataFrame, payload_col: str = "payload") -> DataFram
     user_id and item_id integers, rating a number or null, timestamp a
     number, session_id a string or null.  Otherwise decode_error is
     'malformed', 'bad_keys' or 'bad_type' (the first that applies) and the
-    event columns are null.
+    event columns are null.  White space around the object doesn't matter.
+
+    The payload is parsed as the first element of a list that an end mark
+    closes, so text after the object shows as a missing or misplaced mark.
     """
-    parsed = messages.select(*messages.columns,
-                             F.try_parse_json(F.col(payload_col)).alias("_v"),
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(payload_col), F.lit(f',"{END_MARK}"]')))
+    parsed = messages.select(*messages.columns, listed.alias("_list"),
                              F.json_object_keys(F.col(payload_col)).alias("_keys"))
+    parsed = parsed.select(*messages.columns, "_keys",
+                           F.try_variant_get("_list", "$[0]", "variant").alias("_v"),
+                           F.try_variant_get("_list", "$[1]", "string").alias("_end"))
     v = F.col("_v")
     keys = F.col("_keys")
-    text = F.trim(F.col(payload_col))
 
     def jtype(key: str) -> Column:
         return F.schema_of_variant(F.variant_get(v, f"$.{key}", "variant"))
@@ -56,7 +64,7 @@ def decode_events(messages: DataFrame, payload_col: str = "payload") -> DataFram
     typed = parsed.select(
         *messages.columns, "_v", "_keys",
         (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
-         & text.startswith("{") & text.endswith("}") & keys.isNotNull()).alias("_obj"),
+         & (F.col("_end") == END_MARK) & keys.isNotNull()).alias("_obj"),
         *[jtype(k).alias(f"_t_{k}") for k in REQUIRED_KEYS + OPTIONAL_KEYS])
     allowed = F.array(*[F.lit(k) for k in REQUIRED_KEYS + OPTIONAL_KEYS])
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])

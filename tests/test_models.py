@@ -57,3 +57,14 @@ def test_towers_give_unit_vectors_and_do_not_get_worse(spark, data_root):
     assert {r["entity"] for r in emb} == {"user", "item"}
     for r in emb[:50]:
         assert math.isclose(float(np.linalg.norm(np.asarray(r["embedding"], dtype=np.float64))), 1.0, abs_tol=1e-5)
+
+
+def test_reloaded_index_with_empty_cells_finds_every_movie(spark, tmp_path):
+    """Repeated vectors leave cells empty; probing all cells of the reloaded index is still exact."""
+    items = spark.createDataFrame([(i, [float(i // 20 % 3), 1.0, 0.5]) for i in range(60)], "item_id long, embedding array<float>")
+    users = spark.createDataFrame([(1, [1.0, 0.0, 0.0])], "user_id long, embedding array<float>")
+    start = vx.first_centroids(vx.usable_vectors(items, "item_id"), 10)
+    vx.save_ivf_index(vx.build_ivf_index(items, centroids=start), str(tmp_path))
+    centroids, lists = vx.load_ivf_index(spark, str(tmp_path))
+    found = vx.ivf_search(users, lists, vx.centroid_matrix(centroids), 60, 10)
+    assert found.count() == 60

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import parse_movies
-from reelrank.plans.event_jobs import run_profile_stream
+from reelrank.plans.event_jobs import run_profile_stream, stream_path, stream_user_profiles
 from reelrank.sources.tables import ServiceTables
 from reelrank.streaming import events as ev
 from reelrank.streaming import profiles as pf
@@ -45,8 +45,8 @@ def test_dedup_stream_counts_each_event_once(spark, data_root):
     t = ServiceTables(spark, os.path.join(data_root, "odd"))
     work = tempfile.mkdtemp(prefix="stream-dedup-test-")
     movies = parse_movies(t.movies)
-    table = run_profile_stream(spark, t.root, movies, os.path.join(work, "table"), os.path.join(work, "ckpt"),
-                               dedup=True, file_glob="event_log.parquet")
+    table = run_profile_stream(spark, stream_path(t.root, "event_log"), movies, os.path.join(work, "table"), os.path.join(work, "ckpt"),
+                               dedup=True)
     streamed = table.snapshot().select(*pf.PROFILE_COLUMNS)
     valid = ev.valid_events(ev.validate_events(ev.read_events(t.event_log)))
     batch = pf.online_profiles(ev.dedup_events(valid), movies).select(*pf.PROFILE_COLUMNS)
@@ -68,3 +68,29 @@ def test_profile_table_upsert_snapshot_delete(spark):
     assert sorted(tuple(r) for r in table.snapshot().collect()) == [(1, 3)]
     only = table.snapshot(spark.createDataFrame([(1,), (7,)], "user_id long")).collect()
     assert [tuple(r) for r in only] == [(1, 3)]
+
+
+def test_profile_job_reads_a_folder_of_parts_and_resumes(spark, data_root):
+    """The log as a folder of part files gives what one file gives, also when a part comes later."""
+    source = ServiceTables(spark, os.path.join(data_root, "odd"))
+    work = tempfile.mkdtemp(prefix="stream-folder-test-")
+    source.movies.write.parquet(os.path.join(work, "movies.parquet"))
+    log = source.event_log.repartition(3, "log_offset").persist()
+    half = log.agg(F.max("log_offset")).first()[0] // 2
+    out = os.path.join(work, "out")
+    log.filter(F.col("log_offset") < half).write.parquet(os.path.join(work, "event_log.parquet"))
+    stream_user_profiles(spark, work, out)
+    log.filter(F.col("log_offset") >= half).write.mode("append").parquet(os.path.join(work, "event_log.parquet"))
+    streamed = stream_user_profiles(spark, work, out)
+    valid = ev.valid_events(ev.validate_events(ev.read_events(log)))
+    assert spark_rows(streamed) == spark_rows(pf.online_profiles(valid, parse_movies(source.movies)).select(*pf.PROFILE_COLUMNS))
+
+
+def test_exactly_one_object_decodes(spark):
+    """Payloads made up for this test: white space around an object is fine, any other text is not."""
+    event = '{"event_id":"e","event_type":"view","user_id":1,"item_id":2,"rating":null,"timestamp":1.5}'
+    good = [event, f" {event}\n", f"\t{event}\r\n"]
+    bad = [event + event, f"{event} x}}", f"{event},{event}", f"{event}] [{event}", "[]", "", "null", f"[{event}]"]
+    rows = [(i, p) for i, p in enumerate(good + bad)]
+    decoded = ev.decode_events(spark.createDataFrame(rows, "n int, payload string")).orderBy("n").collect()
+    assert [r.decode_error for r in decoded] == [None] * len(good) + ["malformed"] * len(bad)
