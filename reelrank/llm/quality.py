@@ -48,20 +48,20 @@ def corpus_vectors(docs: DataFrame) -> np.ndarray:
     """Unit vectors of all words, from two neighbours on either side of every word of the corpus."""
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, total = index_vectors(), np.zeros((WORDS, WIDTH), dtype=np.int64)
+        # Two places without a vector go between texts, so that no word has neighbours in another one.
+        index = np.vstack([index_vectors(), np.zeros((1, WIDTH), dtype=np.int16)])
+        sums = np.zeros((WIDTH, WORDS))
         for batch in batches:
             for *_, data, offsets in pieces(batch.column(0)):
                 words, rows = _words(data, offsets)
-                if not len(words):
-                    continue
-                around = np.zeros((len(words), WIDTH), dtype=np.int16)
-                for apart in (1, 2):
-                    together = (rows[apart:] == rows[:-apart])[:, None]
-                    around[apart:] += index[words[:-apart]] * together
-                    around[:-apart] += index[words[apart:]] * together
-                order = np.argsort(words, kind="stable")
-                own, first = np.unique(words[order], return_index=True)
-                total[own] += np.add.reduceat(around[order], first, axis=0, dtype=np.int64)
+                at = np.arange(len(words)) + 2 * rows + 2
+                spaced = np.full(len(words) + 2 * len(offsets) + 2, WORDS)
+                spaced[at] = words
+                near = index[spaced]
+                around = near[:-4] + near[1:-3] + near[3:-1] + near[4:]
+                for total, values in zip(sums, around[at - 2].T.astype(float), strict=True):
+                    total += np.bincount(words, values, minlength=WORDS)
+        total = sums.T.astype(np.int64)
         parts = [total[i:i + SLICE].tobytes() for i in range(0, WORDS, SLICE)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["slice", "sums"])
 
@@ -88,14 +88,13 @@ def describe(vectors: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.n
     out = np.zeros((count, 3 * WIDTH), dtype=np.float32)
     words, rows = _words(data, offsets)
     if len(words):
-        own, first = np.unique(rows, return_index=True)
-        size = np.diff(np.append(first, len(rows)))[:, None]
         v = vectors[words]
-        out[own, :WIDTH] = np.add.reduceat(v, first, axis=0) / size
-        for k, apart in enumerate((1, 2), start=1):
-            product = np.zeros_like(v)
-            np.multiply(v[apart:], v[:-apart], out=product[apart:], where=(rows[apart:] == rows[:-apart])[:, None])
-            out[own, k * WIDTH:(k + 1) * WIDTH] = np.add.reduceat(product, first, axis=0) / size
+        own, first = np.unique(rows, return_index=True)
+        for row, a, b in zip(own.tolist(), first.tolist(), np.append(first[1:], len(rows)).tolist(), strict=True):
+            text = v[a:b]
+            out[row, :WIDTH] = text.sum(axis=0) / len(text)
+            for k, apart in enumerate((1, 2), start=1):
+                out[row, k * WIDTH:(k + 1) * WIDTH] = np.einsum("ij,ij->j", text[apart:], text[:-apart]) / len(text)
     return out
 
 
