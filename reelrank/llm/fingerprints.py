@@ -136,7 +136,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         if waiting:
             yield _batch([_compared(*waiting, first[0], digest(first[0].encode("utf-8", "replace")))], NAMES, TYPES)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     rows = materialize(ordered.mapInArrow(in_order, f"{SCHEMA}, task int, edge int, edge_id long, edge_text string"), "fingerprints")
     edges = rows.where("task is not null").select("task", "edge", "edge_id", "edge_text")
     last = edges.repartition(1).sortWithinPartitions("task", "edge").select("edge", "edge_id", "edge_text").mapInArrow(across, SCHEMA)
