@@ -3,6 +3,8 @@ backfill of rating history as events, and the request latency summary."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,9 @@ from reelrank.streaming import events as ev
 from reelrank.streaming import profiles as pf
 from reelrank.streaming.feature_table import ProfileTable
 
+#: The batch number of replayed ratings; the stream's own batches count from 0.
+HISTORY = -1
+
 PERCENTILES = (("median_ms", 0.5), ("p90_ms", 0.9), ("p95_ms", 0.95), ("p99_ms", 0.99))
 
 
@@ -161,76 +166,95 @@ def finish_stream(query: StreamingQuery, timeout_s: int | None = None) -> None:
         raise query.exception()
 
 
+def _run_batches(messages: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                 timeout_s: int | None = None) -> None:
+    """Hand each micro-batch of all messages available now to ``apply_batch``, after the last one committed."""
+    query = (messages.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
+    finish_stream(query, timeout_s)
+
+
 def run_profile_stream(spark: SparkSession, events_path: str, movies: DataFrame, table_dir: str,
                        checkpoint_dir: str, dedup: bool = False, quarantine_dir: str | None = None,
-                       max_files_per_trigger: int | None = None, timeout_s: int | None = None) -> ProfileTable:
-    """Run the profile stream over everything available now, then stop.
-
-    Offsets and per-user state (with the event ids seen, when de-duplicating) live under
-    ``checkpoint_dir``; running again resumes after the last committed batch.
-    Rejected messages are appended to ``quarantine_dir`` by a second query.
+                       max_files_per_trigger: int | None = None, timeout_s: int | None = None,
+                       history: DataFrame | None = None) -> ProfileTable:
+    """Fold everything available now into the profile table at ``table_dir``, then stop.
+
+    Each micro-batch is decoded once.  Its rejected messages go to
+    ``quarantine_dir`` and what it adds to each user's profile to the table,
+    both under the batch's number, so a batch that runs again after a failure
+    counts once.  Running again resumes after the last committed batch.  With
+    ``dedup``, an event id counts once, at its lowest offset among the messages
+    of its batch.  Ratings given as ``history`` are replayed once, before the
+    first message.
     """
-    table = ProfileTable(spark, table_dir)
-    src = event_stream(spark, events_path, max_files_per_trigger)
-    validated = ev.validate_events(ev.read_events(src))
-    queries = []
-    if quarantine_dir:
-        rejects = (ev.validate_events(ev.decode_events(src.select("log_offset", "arrival_ts", "payload")))
-                   .filter(F.col("reject_reason").isNotNull())
-                   .select("log_offset", "arrival_ts", "payload", "reject_reason"))
-        queries.append(rejects.writeStream.format("parquet")
-                       .option("path", quarantine_dir)
-                       .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-                       .trigger(availableNow=True).start())
-    valid = ev.valid_events(validated)
-    profiles = pf.profile_stream(valid, movies, dedup=dedup)
-    queries.append(profiles.writeStream.foreachBatch(table.upsert_batch)
-                   .outputMode("update")
-                   .option("checkpointLocation", f"{checkpoint_dir}/profiles")
-                   .trigger(availableNow=True).start())
-    for q in queries:
-        finish_stream(q, timeout_s)
+    table = ProfileTable(spark, table_dir, pf.merge_profiles)
+    if history is not None and table.merged_through() is None:
+        rated = ev.rating_events(history).withColumn("reject_reason", ev.reject_reason())
+        if quarantine_dir:
+            rated.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine_dir}-history")
+        replayed = table.first_seen(ev.valid_events(rated), HISTORY)
+        table.add_batch(pf.profile_additions(pf.past_ratings(replayed), movies), HISTORY)
+        table.merge_through(HISTORY)
+
+    def apply_batch(messages: DataFrame, batch_id: int) -> None:
+        decoded = ev.validate_events(ev.decode_events(messages.select("log_offset", "arrival_ts", "payload"))).persist()
+        if quarantine_dir:
+            (decoded.where(F.col("reject_reason").isNotNull())
+             .select("log_offset", "arrival_ts", "payload", "reject_reason")
+             .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}"))
+        valid = ev.valid_events(decoded).drop("payload")
+        if dedup:
+            valid = table.first_seen(ev.dedup_events(valid), batch_id)
+        table.add_batch(pf.profile_additions(pf.live_events(valid), movies), batch_id)
+        decoded.unpersist()
+
+    _run_batches(event_stream(spark, events_path, max_files_per_trigger), apply_batch, checkpoint_dir, timeout_s)
     return table
 
 
-def _profile_job(spark: SparkSession, root: str, dedup: bool, out_dir: str | None) -> DataFrame:
+def _profile_job(spark: SparkSession, root: str, dedup: bool, out_dir: str | None,
+                 users: DataFrame | None = None) -> DataFrame:
     t = ServiceTables(spark, root)
     base = out_dir or work_path(spark, "profiles-dedup" if dedup else "profiles")
     table = run_profile_stream(spark, stream_path(t.root, "event_log"), parse_movies(t.movies),
                                f"{base}/table", f"{base}/checkpoint", dedup=dedup,
                                quarantine_dir=f"{base}/quarantine")
-    snap = table.snapshot()
-    if snap is None:
-        return spark.createDataFrame([], pf.online_profiles(_valid(t), parse_movies(t.movies)).schema)
-    return snap.select(*pf.PROFILE_COLUMNS)
+    merged = table.snapshot(users)
+    if merged is None:
+        return pf.online_profiles(_valid(t), parse_movies(t.movies)).limit(0)
+    return pf.as_profiles(merged)
+
+
+def run_session_stream(spark: SparkSession, events_path: str, movies: DataFrame, out_dir: str,
+                       ttl: int = pf.DEFAULT_TTL, lateness: float = 4 * 86_400.0,
+                       max_files_per_trigger: int | None = None) -> DataFrame | None:
+    """Fold everything available now into the session table under ``out_dir``; returns the sessions still open."""
+    table = ProfileTable(spark, f"{out_dir}/table", pf.merge_sessions(ttl, lateness))
+
+    def apply_batch(messages: DataFrame, batch_id: int) -> None:
+        valid = ev.valid_events(ev.validate_events(ev.read_events(messages))).persist()
+        table.add_batch(pf.session_pieces(valid, movies, ttl), batch_id)
+        valid.unpersist()
+
+    _run_batches(event_stream(spark, events_path, max_files_per_trigger), apply_batch, f"{out_dir}/checkpoint")
+    sessions = table.snapshot()
+    return None if sessions is None else pf.as_profiles(pf.merge_sessions(ttl)(sessions), ["session_start"])
 
 
 def session_profiles_stream(spark: SparkSession, root: str, ttl: int = pf.DEFAULT_TTL,
-                            watermark: str = "4 days", out_dir: str | None = None) -> DataFrame:
-    """Expiring per-user session profiles kept by the event stream; returns the open sessions.
+                            lateness: float = 4 * 86_400.0, out_dir: str | None = None) -> DataFrame:
+    """Current-session profiles kept by the event stream: the sessions whose last event is at most ttl old.
 
-    Each micro-batch upserts touched users' session rows into a feature
-    table; a session that the watermark closes is written once more as
-    expired, so a lookup returns only sessions still open.  Events may arrive
-    up to ``watermark`` late.  With ``out_dir``, a later call resumes there.
+    Events may arrive up to ``lateness`` seconds of event time late: until
+    then a session is kept, and a late event extends it or joins it to its
+    neighbour.  With ``out_dir``, a later call resumes there.
     """
     t = ServiceTables(spark, root)
-    base = out_dir or work_path(spark, "sessions")
-    table = ProfileTable(spark, f"{base}/table")
-    src = event_stream(spark, stream_path(t.root, "event_log"))
-    valid = ev.valid_events(ev.validate_events(ev.read_events(src)))
-    sessions = pf.session_profile_stream(valid, parse_movies(t.movies), ttl, watermark)
-    q = (sessions.writeStream.foreachBatch(table.upsert_batch).outputMode("update")
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
-    finish_stream(q)
-    snap = table.snapshot()
-    cols = ["user_id", "session_start", "num_events", "num_ratings", "avg_rating", "last_item_ids",
-            "genre_counts", "last_updated"]
-    if snap is None:
-        return spark.createDataFrame([], "user_id long, session_start double, num_events long, "
-                                         "num_ratings long, avg_rating double, last_item_ids array<bigint>, "
-                                         "genre_counts map<string,bigint>, last_updated double")
-    return snap.filter(~F.col("expired")).select(*cols)
+    movies = parse_movies(t.movies)
+    sessions = run_session_stream(spark, stream_path(t.root, "event_log"), movies, out_dir or work_path(spark, "sessions"),
+                                  ttl, lateness)
+    return pf.expiring_profiles(_valid(t), movies, ttl).limit(0) if sessions is None else sessions
 
 
 def stream_user_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -251,9 +275,24 @@ def stream_profiles_dedup(spark: SparkSession, root: str, out_dir: str | None =
 
 def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Current live profiles of the users who requested recommendations."""
+    return _profile_job(spark, root, dedup=False, out_dir=None, users=ServiceTables(spark, root).request_log)
+
+
+def bootstrap_profiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Live profiles started from the whole rating history, then kept current by the event stream.
+
+    Every rating comes before every message of the log, and an event id counts
+    once.  ``num_replayed`` is how many events of a user came from the history.
+    With ``out_dir``, a later call resumes there after the last message read.
+    """
     t = ServiceTables(spark, root)
-    profiles = stream_user_profiles(spark, root)
-    return profiles.join(t.request_log.select("user_id").distinct(), "user_id", "left_semi")
+    base = out_dir or work_path(spark, "bootstrapped-profiles")
+    table = run_profile_stream(spark, stream_path(t.root, "event_log"), parse_movies(t.movies), f"{base}/table",
+                               f"{base}/checkpoint", dedup=True, quarantine_dir=f"{base}/quarantine", history=t.ratings)
+    replayed = spark.read.parquet(f"{table.path}/additions/batch_id={HISTORY}").select(
+        "user_id", F.col("num_events").alias("num_replayed"))
+    return (pf.as_profiles(table.snapshot()).drop("last_updated").join(replayed, "user_id", "left")
+            .withColumn("num_replayed", F.coalesce("num_replayed", F.lit(0).cast("long"))))
 
 
 def overlay_profiles(spark: SparkSession, root: str) -> DataFrame:

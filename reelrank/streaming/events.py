@@ -141,8 +141,8 @@ def dedup_events(valid: DataFrame) -> DataFrame:
                            for c in valid.columns])
 
 
-def backfill_events(ratings: DataFrame) -> DataFrame:
-    """user_id, item_id, event_id and payload: each rating as a 'rate' event message.
+def rating_events(ratings: DataFrame) -> DataFrame:
+    """Each rating as a 'rate' event with the columns of a decoded message.
 
     The event id is a SHA-256 of the row's values and its occurrence number
     among identical rows, so reruns give the same ids and repeated rows
@@ -154,17 +154,14 @@ def backfill_events(ratings: DataFrame) -> DataFrame:
     numbered = ratings.select(*key, F.row_number().over(w).alias("_occ"))
     event_id = F.sha2(F.concat_ws(":", F.lit("rating"), *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
                                                              for c in key], F.col("_occ").cast("string")), 256)
-    body = F.struct(
-        event_id.alias("event_id"),
-        F.lit("rate").alias("event_type"),
-        F.col("user_id"),
-        F.col("item_id"),
-        F.col("rating"),
-        F.col("timestamp"),
-        F.concat(F.lit("sim-"), F.col("user_id").cast("string")).alias("session_id"),
-    )
-    payload = F.to_json(body, {"ignoreNullFields": "false"})
-    return numbered.select("user_id", "item_id", event_id.alias("event_id"), payload.alias("payload"))
+    return numbered.select(event_id.alias("event_id"), F.lit("rate").alias("event_type"), *key,
+                           F.concat(F.lit("sim-"), F.col("user_id").cast("string")).alias("session_id"))
+
+
+def backfill_events(ratings: DataFrame) -> DataFrame:
+    """user_id, item_id, event_id and payload: each rating as a 'rate' event message."""
+    payload = F.to_json(F.struct(*EVENT_COLUMNS), {"ignoreNullFields": "false"})
+    return rating_events(ratings).select("user_id", "item_id", "event_id", payload.alias("payload"))
 
 
 __all__ = [
@@ -174,6 +171,7 @@ __all__ = [
     "decode_events",
     "dedup_events",
     "quarantine",
+    "rating_events",
     "read_events",
     "reject_reason",
     "valid_events",

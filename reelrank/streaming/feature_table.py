@@ -1,76 +1,99 @@
-"""A Parquet feature table of the latest profile per user, fed by a stream.
+"""A Parquet feature table that a stream adds to and lookups merge.
 
-Each micro-batch overwrites its own ``batch_id=N`` folder, so replaying a
-batch after a failure rewrites the same rows instead of adding copies.  A
-lookup takes, per user, the row of the highest batch id; deletions are
-tombstones recording the last batch they cover.
+Each micro-batch writes what it adds under its own ``batch_id=N`` folder, so
+replaying a batch after a failure rewrites the same rows.  A lookup merges all
+additions of a user.  Every ``merge_every`` batches the additions are merged
+into one row per key, and later lookups read that and what came after.  A
+deletion names the last batch it covers: what later batches add starts afresh.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 class ProfileTable:
-    """Latest-row-per-user table under ``path`` with ``<path>/rows`` and ``<path>/deletes``."""
+    """Additions per user under ``path``; ``merge`` makes one row out of the additions of each key."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "user_id"):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], merge_every: int = 50):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
+        self.merge = merge
+        self.merge_every = merge_every
 
-    @property
-    def rows_path(self) -> str:
-        return f"{self.path}/rows"
-
-    @property
-    def deletes_path(self) -> str:
-        return f"{self.path}/deletes"
-
-    def upsert_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """foreachBatch sink: write this batch's rows idempotently under its batch id."""
-        batch.write.mode("overwrite").parquet(f"{self.rows_path}/batch_id={int(batch_id)}")
-
-    def _rows(self) -> DataFrame | None:
+    def _read(self, name: str) -> DataFrame | None:
+        """The Parquet folder ``name``, or None before its first write."""
         try:
-            return self.spark.read.parquet(self.rows_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return self.spark.read.parquet(f"{self.path}/{name}")
+        except AnalysisException as missing:
+            if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
 
+    def first_seen(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The events of a batch whose event_id no earlier batch held; within ``new`` each id stands once.
+
+        They are written, so that later batches know their ids; only the id column is read for that.
+        """
+        earlier = self._read("events")
+        if earlier is not None:
+            new = new.join(earlier.where(F.col("batch_id") < batch_id).select("event_id"), "event_id", "left_anti")
+        folder = f"{self.path}/events/batch_id={batch_id}"
+        new.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(new.schema).parquet(folder)
+
+    def add_batch(self, additions: DataFrame, batch_id: int) -> None:
+        """Write what a batch adds, once however often the batch is replayed."""
+        additions.write.mode("overwrite").parquet(f"{self.path}/additions/batch_id={batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            self.merge_through(batch_id)
+
+    def merged_through(self) -> int | None:
+        """The last batch whose additions are merged; None before the first merge."""
+        merges = self._read("merges")
+        return None if merges is None else merges.agg(F.max("through")).first()[0]
+
+    def merge_through(self, batch_id: int) -> None:
+        """Merge all additions up to ``batch_id``, the newest batch.  No deletion may run meanwhile."""
+        done = self.merged_through()
+        if done is not None and done >= batch_id:
+            return
+        self.merge(self._additions().drop("batch_id")).write.mode("overwrite").parquet(f"{self.path}/merged/{batch_id}")
+        # The merge counts from here on; a write that broke off before is ignored.
+        self.spark.range(1).select(F.lit(batch_id).alias("through")).write.mode("append").parquet(f"{self.path}/merges")
+
+    def _additions(self) -> DataFrame | None:
+        rows, through, deletes = self._read("additions"), self.merged_through(), self._read("deletes")
+        if rows is None:
+            return None
+        if through is not None:
+            merged = self._read(f"merged/{through}").withColumn("batch_id", F.lit(through))
+            rows = rows.where(F.col("batch_id") > through).unionByName(merged)
+        if deletes is not None:
+            last = deletes.groupBy("user_id").agg(F.max("through").alias("_deleted"))
+            rows = (rows.join(last, "user_id", "left")
+                    .where(F.col("_deleted").isNull() | (F.col("batch_id") > F.col("_deleted"))).drop("_deleted"))
+        return rows
+
     def snapshot(self, users: DataFrame | None = None) -> DataFrame | None:
-        """Latest live row per user (optionally only for ``users``); None before any write."""
-        rows = self._rows()
+        """The merged rows of all users, or of those in ``users``; None before the first batch."""
+        rows = self._additions()
         if rows is None:
             return None
-        cols = [c for c in rows.columns if c != "batch_id"]
-        latest = (rows.groupBy(self.key)
-                  .agg(F.max_by(F.struct(*[c for c in cols if c != self.key], "batch_id"), "batch_id").alias("_r"))
-                  .select(self.key, "_r.*"))
-        try:
-            deletes = self.spark.read.option("recursiveFileLookup", "true").parquet(self.deletes_path)
-            last_delete = deletes.groupBy(self.key).agg(F.max("through_batch").alias("_d"))
-            latest = (latest.join(last_delete, self.key, "left")
-                      .filter(F.col("_d").isNull() | (F.col("batch_id") > F.col("_d"))).drop("_d"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
         if users is not None:
-            latest = latest.join(users.select(self.key).distinct(), self.key, "left_semi")
-        return latest.select(*cols)
+            rows = rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        return self.merge(rows.drop("batch_id"))
 
     def delete(self, users: DataFrame) -> None:
-        """Hide the current rows of ``users``; a later batch with their events shows them again."""
-        rows = self._rows()
-        if rows is None:
-            return
-        through = rows.agg(F.max("batch_id").alias("through_batch"))
-        (users.select(self.key).distinct().crossJoin(through)
-         .write.mode("errorifexists").parquet(f"{self.deletes_path}/{uuid.uuid4().hex}"))
+        """Forget all that the batches so far added for ``users``."""
+        rows = self._read("additions")
+        if rows is not None:
+            (users.select("user_id").distinct().crossJoin(F.broadcast(rows.agg(F.max("batch_id").alias("through"))))
+             .write.mode("append").parquet(f"{self.path}/deletes"))
 
 
 __all__ = ["ProfileTable"]

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from reelrank.operators.catalog import parse_movies
-from reelrank.plans.event_jobs import run_profile_stream, stream_path, stream_user_profiles
+from reelrank.plans.event_jobs import (bootstrap_profiles, run_profile_stream, run_session_stream, stream_path,
+                                       stream_user_profiles)
 from reelrank.sources.tables import ServiceTables
 from reelrank.streaming import events as ev
 from reelrank.streaming import profiles as pf
+from reelrank.streaming.feature_table import ProfileTable
 from tests.compare import spark_rows
 
 
@@ -35,7 +38,7 @@ def test_profile_stream_equals_batch_across_restart(spark, data_root):
     run_profile_stream(spark, live + "/*/*.parquet", **args)
     _write_part(log, live, 2, cuts[2], cuts[3])
     table = run_profile_stream(spark, live + "/*/*.parquet", **args)
-    streamed = table.snapshot().select(*pf.PROFILE_COLUMNS)
+    streamed = pf.as_profiles(table.snapshot())
     valid = ev.valid_events(ev.validate_events(ev.read_events(log)))
     batch = pf.online_profiles(valid, movies).select(*pf.PROFILE_COLUMNS)
     assert spark_rows(streamed) == spark_rows(batch)
@@ -47,27 +50,95 @@ def test_dedup_stream_counts_each_event_once(spark, data_root):
     movies = parse_movies(t.movies)
     table = run_profile_stream(spark, stream_path(t.root, "event_log"), movies, os.path.join(work, "table"), os.path.join(work, "ckpt"),
                                dedup=True)
-    streamed = table.snapshot().select(*pf.PROFILE_COLUMNS)
+    streamed = pf.as_profiles(table.snapshot())
     valid = ev.valid_events(ev.validate_events(ev.read_events(t.event_log)))
     batch = pf.online_profiles(ev.dedup_events(valid), movies).select(*pf.PROFILE_COLUMNS)
     assert spark_rows(streamed) == spark_rows(batch)
 
 
-def test_profile_table_upsert_snapshot_delete(spark):
-    from reelrank.streaming.feature_table import ProfileTable
-    work = tempfile.mkdtemp(prefix="table-test-")
-    table = ProfileTable(spark, os.path.join(work, "t"))
+EVENT = "user_id long, event_id string, event_type string, rating double, item_id long, timestamp double, log_offset long, arrival_ts timestamp"
+
+
+def _events(spark, rows):
+    """Made-up valid events from (user, event id, rating or None, movie, second, offset)."""
+    return spark.createDataFrame(
+        [(u, e, "view" if r is None else "rate", r, i, float(t), o, datetime.fromtimestamp(t, timezone.utc))
+         for u, e, r, i, t, o in rows], EVENT)
+
+
+def _counts(table, users=None):
+    return sorted((r.user_id, r.num_events, r.avg_rating, r.last_item_ids)
+                  for r in pf.as_profiles(table.snapshot(users)).collect())
+
+
+def test_profile_table_replays_merges_and_deletes(spark):
+    movies = spark.createDataFrame([(1, ["Drama"]), (2, [])], "item_id long, genres array<string>")
+    table = ProfileTable(spark, os.path.join(tempfile.mkdtemp(prefix="table-test-"), "t"), pf.merge_profiles, merge_every=2)
     assert table.snapshot() is None
-    schema = "user_id long, num_events long"
-    table.upsert_batch(spark.createDataFrame([(1, 1), (2, 5)], schema), 0)
-    table.upsert_batch(spark.createDataFrame([(1, 3)], schema), 1)
-    table.upsert_batch(spark.createDataFrame([(1, 3)], schema), 1)  # a replayed batch rewrites, not adds
-    got = sorted(tuple(r) for r in table.snapshot().collect())
-    assert got == [(1, 3), (2, 5)]
-    table.delete(spark.createDataFrame([(2,)], "user_id long"))
-    assert sorted(tuple(r) for r in table.snapshot().collect()) == [(1, 3)]
-    only = table.snapshot(spark.createDataFrame([(1,), (7,)], "user_id long")).collect()
-    assert [tuple(r) for r in only] == [(1, 3)]
+
+    def add(rows, batch_id):
+        table.add_batch(pf.profile_additions(pf.live_events(_events(spark, rows)), movies), batch_id)
+
+    add([(1, "a", 4.0, 1, 10, 0), (2, "b", None, 2, 11, 1)], 0)
+    for _ in range(2):  # a batch that runs again counts once, also when its additions were merged before
+        add([(1, "c", 2.0, 2, 12, 2)], 1)
+        assert _counts(table) == [(1, 2, 3.0, [1, 2]), (2, 1, 0.0, [2])]
+    assert table.merged_through() == 1
+    table.delete(spark.createDataFrame([(1,)], "user_id long"))
+    assert _counts(table) == [(2, 1, 0.0, [2])]
+    add([(1, "d", 5.0, 1, 13, 3)], 2)
+    assert _counts(table) == [(1, 1, 5.0, [1]), (2, 1, 0.0, [2])]  # the deleted past stays away
+    add([], 3)
+    assert _counts(table, spark.createDataFrame([(1,), (7,)], "user_id long")) == [(1, 1, 5.0, [1])]
+
+
+def test_an_event_id_counts_once_across_users_and_batches(spark):
+    table = ProfileTable(spark, os.path.join(tempfile.mkdtemp(prefix="seen-test-"), "t"), pf.merge_profiles)
+    first = _events(spark, [(1, "a", None, 1, 5, 3), (2, "a", None, 1, 5, 2), (1, "b", None, 1, 6, 4)])
+    later = _events(spark, [(3, "a", None, 1, 5, 7), (3, "c", None, 1, 8, 8)])
+    for _ in range(2):
+        kept = table.first_seen(ev.dedup_events(first), 0)
+        assert sorted((r.event_id, r.user_id) for r in kept.collect()) == [("a", 2), ("b", 1)]
+        assert [r.event_id for r in table.first_seen(ev.dedup_events(later), 1).collect()] == ["c"]
+
+
+def test_session_stream_with_late_events_equals_batch(spark, data_root):
+    """Cut by a hash of the offset, so that every batch after the first holds events that are late."""
+    t = ServiceTables(spark, os.path.join(data_root, "sf0.001"))
+    movies, work = parse_movies(t.movies), tempfile.mkdtemp(prefix="session-test-")
+    valid = ev.valid_events(ev.validate_events(ev.read_events(t.event_log)))
+    for part in range(3):
+        (t.event_log.where(F.pmod(F.hash("log_offset"), F.lit(3)) == part).coalesce(1)
+         .write.mode("append").parquet(os.path.join(work, "log")))
+        streamed = run_session_stream(spark, os.path.join(work, "log"), movies, os.path.join(work, "out"), 40_000, 1e9)
+    want = spark_rows(pf.expiring_profiles(valid, movies, 40_000).select(*streamed.columns))
+    assert len(want) > 1 and spark_rows(streamed) == want
+
+
+def test_late_event_joins_two_sessions(spark):
+    movies = spark.createDataFrame([(1, ["Drama"])], "item_id long, genres array<string>")
+    first = pf.session_pieces(_events(spark, [(1, "a", None, 1, 0, 0), (1, "b", None, 1, 200, 1)]), movies, 100)
+    late = pf.session_pieces(_events(spark, [(1, "c", None, 1, 100, 2)]), movies, 100)
+    assert [(r.session_start, r.num_events) for r in pf.merge_sessions(100)(first).collect()] == [(200.0, 1)]
+    assert [(r.session_start, r.num_events) for r in pf.merge_sessions(100)(first.union(late)).collect()] == [(0.0, 3)]
+
+
+def test_history_then_stream(spark, data_root):
+    """The history counts before the log, once, also when the job runs again."""
+    source = ServiceTables(spark, os.path.join(data_root, "odd"))
+    out = tempfile.mkdtemp(prefix="history-test-")
+    for _ in range(2):
+        got = bootstrap_profiles(spark, source.root, out)
+        rows = spark_rows(got)
+    log = ev.dedup_events(ev.valid_events(ev.validate_events(ev.read_events(source.event_log))))
+    live = {r.user_id: r for r in pf.online_profiles(log, parse_movies(source.movies)).collect()}
+    past = {r.user_id: r["count"] for r in source.ratings.where("rating between 1 and 5").groupBy("user_id").count().collect()}
+    assert {r[0] for r in rows} == set(live) | set(past)
+    for user, events, _, _, recent, _, replayed in rows:
+        assert replayed == past.get(user, 0) and events == replayed + (live[user].num_events if user in live else 0)
+        if user in live:
+            newest = live[user].last_item_ids
+            assert list(recent)[-len(newest):] == newest
 
 
 def test_profile_job_reads_a_folder_of_parts_and_resumes(spark, data_root):
