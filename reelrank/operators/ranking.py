@@ -115,8 +115,8 @@ def sample_users(users: DataFrame, n: int = 20, seed: int = 42) -> DataFrame:
     return ranked.select("user_id", "sample_rank")
 
 
-def holdout_split(examples: DataFrame, share: float = 0.85, seed: int = 42) -> DataFrame:
-    """Mark the first floor(share*N) rows by md5('seed:user:item') as 'fit', the rest 'val'.
+def holdout_positions(examples: DataFrame, seed: int = 42) -> DataFrame:
+    """user_id, item_id and the 0-based ``pos`` of each example in md5('seed:user:item') order.
 
     Positions are numbered without a single-task window: rows are bucketed by
     the leading hex digits of the digest (monotone in the digest), and each
@@ -124,18 +124,23 @@ def holdout_split(examples: DataFrame, share: float = 0.85, seed: int = 42) -> D
     """
     d = examples.select("user_id", "item_id", seeded_digest(seed, "user_id", "item_id").alias("_d"))
     bucket = F.conv(F.substring("_d", 1, DIGEST_BUCKET_DIGITS), 16, 10).cast("int")
-    pos = global_positions(d, [F.col("_d"), F.col("user_id"), F.col("item_id")], bucket, "_pos")
+    return global_positions(d, [F.col("_d"), F.col("user_id"), F.col("item_id")], bucket, "pos").drop("_d")
+
+
+def holdout_split(examples: DataFrame, share: float = 0.85, seed: int = 42) -> DataFrame:
+    """Mark the first floor(share*N) rows in ``holdout_positions`` order as 'fit', the rest 'val'."""
     total = examples.agg(F.count(F.lit(1)).alias("_n"))
     cut = F.floor(F.col("_n").cast("double") * share) if share != 0.85 else F.floor(F.col("_n") * 85 / 100)
-    return (pos.crossJoin(F.broadcast(total))
+    return (holdout_positions(examples, seed).crossJoin(F.broadcast(total))
             .select("user_id", "item_id",
-                    F.when(F.col("_pos") < cut, "fit").otherwise("val").alias("subset")))
+                    F.when(F.col("pos") < cut, "fit").otherwise("val").alias("subset")))
 
 
 __all__ = [
     "attach_metadata",
     "exclude_seen",
     "exclude_seen_from_pool",
+    "holdout_positions",
     "holdout_split",
     "popularity_fallback",
     "popularity_list",

@@ -6,7 +6,10 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
+from typing import NamedTuple
 
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,11 +95,13 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
     return rk.holdout_split(examples_for(PreparedDataset.shared(spark, root)))
 
 
-def log_loss(spark: SparkSession, root: str) -> DataFrame:
-    """Log loss of the stand-in score (1 + similarity) / 2 on the re-ranker examples."""
+def log_loss(spark: SparkSession, root: str, batch_size: int | None = None) -> DataFrame:
+    """Log loss of the stand-in score (1 + similarity) / 2 on the re-ranker examples, over all or by batches."""
     ex = examples_for(PreparedDataset.shared(spark, root))
-    scored = ex.select("label", ((F.col("retrieval_score") + 1) / 2).alias("p"))
-    return md.log_loss(scored).select("loss", F.col("num_examples").cast("long"))
+    scored = ex.select("user_id", "item_id", "label", ((F.col("retrieval_score") + 1) / 2).alias("p"))
+    if batch_size is not None:
+        scored = scored.join(rk.holdout_positions(ex), ["user_id", "item_id"])
+    return md.log_loss(scored, batch_size=batch_size).select("loss", F.col("num_examples").cast("long"))
 
 
 def contrastive_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -118,38 +123,73 @@ def contrastive_loss(spark: SparkSession, root: str) -> DataFrame:
 _RERANKERS: dict = {}
 
 
-def fit_for(p: PreparedDataset, out_dir: str | None = None):
-    """Fit the re-ranker on the 'fit' examples; returns (model, examples with subset).
+class Reranker(NamedTuple):
+    """A fitted re-ranker as read back from ``folder``, and the examples with their subsets."""
+
+    model: MultilayerPerceptronClassificationModel
+    examples: DataFrame
+    folder: str
+
+
+def fit_for(p: PreparedDataset, out_dir: str | None = None) -> Reranker:
+    """Fit the re-ranker on the 'fit' examples and save it with its loss history.
 
     The fitted model is kept for the rest of the application, so the jobs
     that score with it reuse one fit.
     """
     key = (id(p.spark), p.spark.sparkContext.applicationId, p.tables.root, out_dir)
     if key not in _RERANKERS:
-        _RERANKERS[key] = _fit_reranker(p, out_dir)
+        _RERANKERS[key] = _fit_reranker(p, out_dir or work_path(p.spark, "reranker"))
     return _RERANKERS[key]
 
 
-def _fit_reranker(p: PreparedDataset, out_dir: str | None = None):
+def _fit_reranker(p: PreparedDataset, out: str) -> Reranker:
     ex = examples_for(p)
-    split = rk.holdout_split(ex)
-    data = materialize(ex.join(split, ["user_id", "item_id"]), "reranker-data")
-    width = 2 * len(p.vocab) + md.NUM_PAIR_FEATURES_EXTRA
-    model = md.fit_reranker(data.filter(F.col("subset") == "fit"), width)
-    out = out_dir or work_path(p.spark, "reranker")
+    data = materialize(ex.join(rk.holdout_split(ex), ["user_id", "item_id"]), "reranker-data")
+    model, history = md.fit_reranker(data, 2 * len(p.vocab) + md.NUM_PAIR_FEATURES_EXTRA)
     model.write().overwrite().save(f"{out}/model")
-    history = {"objective_history": list(model.summary().objectiveHistory),
-               "layers": list(model.getLayers()), "examples": data.count()}
-    p.spark.createDataFrame([(json.dumps(history),)], "value string").write.mode("overwrite").text(
-        f"{out}/history")
-    return model, data
+    p.spark.createDataFrame(history, md.HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/history")
+    return Reranker(load_reranker(out), data, out)
+
+
+def load_reranker(folder: str) -> MultilayerPerceptronClassificationModel:
+    """The model that ``fit_for`` saved under ``folder``; its layer sizes are saved with it."""
+    return MultilayerPerceptronClassificationModel.load(f"{folder}/model")
 
 
 def train_reranker(spark: SparkSession, root: str) -> DataFrame:
     """Fit the re-ranker and score every example with it."""
+    fitted = fit_for(PreparedDataset.shared(spark, root))
+    return md.score_reranker(fitted.model, fitted.examples).select("user_id", "item_id", "label", "subset", "score")
+
+
+def training_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loss curves of the towers and the re-ranker: one row per epoch, with the epoch whose model was kept."""
     p = PreparedDataset.shared(spark, root)
-    model, data = fit_for(p)
-    return md.score_reranker(model, data).select("user_id", "item_id", "label", "subset", "score")
+    towers = fit_towers(p)
+    rows = [(h["epoch"], h["train_loss"], h["val_loss"], h["epoch"] == towers["epoch"]) for h in towers["history"]]
+    curves = spark.createDataFrame(rows, md.HISTORY_SCHEMA).select(F.lit("two_tower").alias("model"), "*")
+    return curves.unionByName(spark.read.parquet(f"{fit_for(p).folder}/history").select(F.lit("reranker").alias("model"), "*"))
+
+
+def publish_recommendations(spark: SparkSession, root: str, out_dir: str | None = None, k: int = DEMO_K) -> DataFrame:
+    """Every indexed user's best movies by the saved re-ranker, written as a table sorted by user for lookups.
+
+    Users without retrieved movies get the most-rated ones.
+    """
+    p = PreparedDataset.shared(spark, root)
+    users = p.user_ids.select("user_id")
+    user_emb = p.tables.viewer_embeddings.join(users, "user_id", "left_semi")
+    cands = materialize(vx.knn_exact(user_emb, p.tables.item_embeddings, SCORING_POOL), "cands")
+    lists = _reranked(load_reranker(fit_for(p).folder), _features_for(p, cands), cands, k)
+    filled = rk.popularity_fallback(users, lists.select("user_id", "rank", "item_id", "score"),
+                                    popular_items(p.catalog, k), p.catalog, k)
+    source = F.when(F.col("source") == "popularity", F.col("source")).otherwise("retrieval+reranker")
+    published = rk.attach_metadata(filled, p.catalog, score_cols=("score",)).select(
+        "user_id", "rank", "item_id", "score", source.alias("source"), "title", "genres", "avg_rating")
+    out = out_dir or work_path(spark, "published-recommendations")
+    published.repartitionByRange("user_id").sortWithinPartitions("user_id", "rank").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def _reranked(model, feats: DataFrame, cands: DataFrame, k: int) -> DataFrame:
@@ -161,7 +201,7 @@ def _reranked(model, feats: DataFrame, cands: DataFrame, k: int) -> DataFrame:
 def rerank(spark: SparkSession, root: str, k: int = EVAL_K) -> DataFrame:
     """Each user's 100 unseen retrieved movies re-ordered by the fitted re-ranker, cut to k."""
     p = PreparedDataset.shared(spark, root)
-    model, _ = fit_for(p)
+    model = fit_for(p).model
     cands = vx.knn_exact(p.tables.viewer_embeddings, p.tables.item_embeddings, SCORING_POOL, p.seen())
     return _reranked(model, _features_for(p, cands), cands, k)
 
@@ -169,7 +209,7 @@ def rerank(spark: SparkSession, root: str, k: int = EVAL_K) -> DataFrame:
 def evaluate_reranked(spark: SparkSession, root: str) -> DataFrame:
     """Retrieval followed by re-ranking, scored on the test split (users without candidates skipped)."""
     p = PreparedDataset.shared(spark, root)
-    return evaluate_reranked_on(p, fit_for(p)[0])
+    return evaluate_reranked_on(p, fit_for(p).model)
 
 
 def evaluate_reranked_on(p: PreparedDataset, model) -> DataFrame:
@@ -184,7 +224,7 @@ def evaluate_reranked_on(p: PreparedDataset, model) -> DataFrame:
 def recommend_with_reranker(spark: SparkSession, root: str) -> DataFrame:
     """Serve logged requests: retrieval, live profiles over offline ones, re-ranking, cut to k."""
     p = PreparedDataset.shared(spark, root)
-    model, _ = fit_for(p)
+    model = fit_for(p).model
     t = p.tables
     reqs = materialize(rj.request_status(t.request_log.select("request_id", "user_id", "k"), p.user_ids),
                        "requests")
@@ -204,8 +244,10 @@ def recommend_with_reranker(spark: SparkSession, root: str) -> DataFrame:
 
 # --- model comparison and the demo bundle ---------------------------------------------------------
 
-def _timed(metrics: DataFrame, model: str) -> tuple[DataFrame, float]:
+def _timed(evaluate: Callable[[], DataFrame], model: str) -> tuple[DataFrame, float]:
+    """The metrics of a model, and the milliseconds per user that retrieval, ranking and scoring took."""
     start = time.time()
+    metrics = evaluate()
     rows = metrics.collect()
     elapsed = time.time() - start
     users = rows[0]["num_users_evaluated"] if rows else 0
@@ -220,9 +262,9 @@ def evaluate_models(spark: SparkSession, root: str, out_dir: str | None = None,
     mean time per evaluated user of each model.
     """
     p = PreparedDataset.shared(spark, root)
-    parts = [_timed(rj.evaluate_bm25_on(p, EVAL_K), "bm25"), _timed(rj.evaluate_retrieval_on(p, EVAL_K), "two_tower")]
+    parts = [_timed(lambda: rj.evaluate_bm25_on(p, EVAL_K), "bm25"), _timed(lambda: rj.evaluate_retrieval_on(p, EVAL_K), "two_tower")]
     if reranker is not None:
-        parts.append(_timed(evaluate_reranked_on(p, reranker), "two_tower_reranked"))
+        parts.append(_timed(lambda: evaluate_reranked_on(p, reranker), "two_tower_reranked"))
     table = parts[0][0]
     for df, _ in parts[1:]:
         table = table.unionByName(df)
@@ -242,7 +284,7 @@ def evaluate_models(spark: SparkSession, root: str, out_dir: str | None = None,
 def evaluate_models_reranked(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The model comparison with the fitted re-ranker included as 'two_tower_reranked'."""
     p = PreparedDataset.shared(spark, root)
-    return evaluate_models(spark, root, out_dir, reranker=fit_for(p)[0])
+    return evaluate_models(spark, root, out_dir, reranker=fit_for(p).model)
 
 
 def read_evaluation(spark: SparkSession, path: str) -> DataFrame:
@@ -348,7 +390,7 @@ def fit_towers(p: PreparedDataset, max_epochs: int = TOWER_EPOCHS, seed: int = 4
     import numpy as np
     from reelrank.operators import towers as tw
     spark = p.spark
-    key = (id(spark), spark.sparkContext.applicationId, p.tables.root, max_epochs, seed)
+    key = (id(spark), spark.sparkContext.applicationId, p.tables.root, max_epochs, seed, out_dir)
     if key in _TOWERS:
         return _TOWERS[key]
     out = (out_dir or work_path(spark, "two-tower")).rstrip("/")
@@ -441,6 +483,21 @@ def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return embed_all(p, fit_towers(p))
 
 
+def retrieval_from_trained_towers(spark: SparkSession, root: str, k: int = SCORING_POOL,
+                                  n_probe: int = vx.DEFAULT_PROBES) -> DataFrame:
+    """The best movies per user by the embeddings that training published, by exact search and by the cell index."""
+    folder = work_path(spark, "trained-index")
+    train_two_tower(spark, root).write.parquet(f"{folder}/embeddings")
+    emb = spark.read.parquet(f"{folder}/embeddings")
+    users, items = (emb.where(F.col("entity") == kind).select(F.col("id").alias(f"{kind}_id"), "embedding")
+                    for kind in ("user", "item"))
+    vx.save_ivf_index(vx.build_ivf_index(items), f"{folder}/cells")
+    centroids, lists = vx.load_ivf_index(spark, f"{folder}/cells")
+    exact = vx.knn_exact(users, items, k).select(F.lit("exact").alias("method"), "*")
+    index = vx.ivf_search(users, lists, vx.centroid_matrix(centroids), k, n_probe)
+    return exact.unionByName(index.select(F.lit("index").alias("method"), "*"))
+
+
 # --- DuckDB statements of the same results, over the tables as views ---------------------------
 
 

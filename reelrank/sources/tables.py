@@ -65,6 +65,12 @@ VIEWER_EMBEDDINGS_SCHEMA = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())),
 ])
 
+DUMP_LINES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS = {
     "genre_vocab": GENRE_VOCAB_SCHEMA,
     "movies": MOVIES_SCHEMA,
@@ -74,6 +80,7 @@ SCHEMAS = {
     "request_log": REQUEST_LOG_SCHEMA,
     "item_embeddings": ITEM_EMBEDDINGS_SCHEMA,
     "viewer_embeddings": VIEWER_EMBEDDINGS_SCHEMA,
+    "dump_lines": DUMP_LINES_SCHEMA,
 }
 
 # The largest vocabulary that may be gathered on the Spark driver and inlined into

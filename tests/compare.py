@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["genre_vocab", "movies", "viewers", "ratings", "event_log", "request_log",
-          "item_embeddings", "viewer_embeddings"]
+          "item_embeddings", "viewer_embeddings", "dump_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

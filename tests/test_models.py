@@ -8,8 +8,9 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from reelrank.operators import models
 from reelrank.operators import vectors as vx
-from reelrank.plans import model_jobs, retrieval_jobs
+from reelrank.plans import feedback_jobs, import_jobs, model_jobs, retrieval_jobs
 from reelrank.plans.prepared import PreparedDataset
 from reelrank.sources.tables import ServiceTables
 
@@ -68,3 +69,64 @@ def test_reloaded_index_with_empty_cells_finds_every_movie(spark, tmp_path):
     centroids, lists = vx.load_ivf_index(spark, str(tmp_path))
     found = vx.ivf_search(users, lists, vx.centroid_matrix(centroids), 60, 10)
     assert found.count() == 60
+
+
+def test_import_keeps_every_line_somewhere(spark, tmp_path):
+    """Lines made up for this test: spaces, carriage returns and blank ratings pass, the rest is set aside."""
+    ratings = ["7::12:: 4 ::1704067200", "7::12::::5\r", "7::12::4.5::-5", "7::12::4", "7::x::4::5", "7::12::4.::5",
+               "99999999999999999999::1::1::1", "", "7::12::4::5\r\r"]
+    lines = [("ratings.dat", r) for r in ratings] + [
+        ("users.dat", "1::F::25::3::00501"), ("users.dat", "1::F::3000000000::3::1"),
+        ("movies.dat", "5::Café: the film (1999)::Drama|Comedy"), ("movies.dat", "6::::"), ("other.dat", "1::2::3::4")]
+    spark.createDataFrame([(i, f, x) for i, (f, x) in enumerate(lines)], "line_id long, file string, line string").write.parquet(
+        str(tmp_path / "dump_lines.parquet"))
+    got = import_jobs.import_raw_dump(spark, str(tmp_path), str(tmp_path / "out")).orderBy("line_id").collect()
+    assert [tuple(r) for r in got] == [(0, 7, 12, 4.0, 1704067200), (1, 7, 12, None, 5), (2, 7, 12, 4.5, -5)]
+    read = lambda name: spark.read.parquet(str(tmp_path / "out" / name)).collect()
+    assert [r.zip_code for r in read("users")] == ["00501"]
+    assert sorted((r.item_id, r.year) for r in read("movies"))[0] == (5, 1999)
+    assert len(got) + len(read("users")) + len(read("movies")) + len(read("rejected")) == len(lines)
+
+
+def test_followed_recommendations(spark):
+    served = spark.createDataFrame([(1, 9, 100.0, r, i) for r, i in ((1, 10), (2, 11), (3, 12))] + [(2, 9, 9000.0, 1, 10)],
+                                   "request_id long, user_id long, asked_at double, rank int, item_id long")
+    events = spark.createDataFrame([(9, 11, 100.0), (9, 11, 101.0), (9, 12, 3700.0), (9, 13, 200.0), (9, 10, 3701.0), (8, 10, 150.0)],
+                                   "user_id long, item_id long, timestamp double")
+    got = feedback_jobs.followed_recommendations(served, events).orderBy("request_id").collect()
+    assert [tuple(r) for r in got] == [(1, 9, 3, 2, 2), (2, 9, 1, 0, None)]
+
+
+def test_reranker_learns_stops_and_reloads(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    fitted = model_jobs.fit_for(PreparedDataset.shared(spark, root))
+    history = spark.read.parquet(f"{fitted.folder}/history").orderBy("epoch").collect()
+    losses = [r.val_loss for r in history]
+    kept = losses.index(min(losses))
+    assert [r.kept for r in history] == [i == kept for i in range(len(history))]
+    assert len(history) == min(models.RERANKER_EPOCHS, kept + 1 + models.RERANKER_PATIENCE)
+    rows = model_jobs.train_reranker(spark, root).collect()  # scored by the reloaded model
+    share = np.mean([r.label for r in rows if r.subset == "fit"])
+    val = [(r.label, r.score) for r in rows if r.subset == "val"]
+    loss = lambda pairs: -np.mean([np.log(p if y else 1 - p) for y, p in pairs])
+    assert math.isclose(loss(val), losses[kept], rel_tol=1e-6)
+    assert loss(val) < loss([(y, share) for y, _ in val])
+
+
+def test_log_loss_by_batch_is_the_mean_of_batch_means(spark):
+    rows = spark.createDataFrame([(0, 1, 0.5), (1, 0, 0.5), (2, 1, 1.0)], "pos long, label int, p double")
+    assert math.isclose(models.log_loss(rows, batch_size=2).first().loss, math.log(2) / 2)
+    assert math.isclose(models.log_loss(rows).first().loss, math.log(2) * 2 / 3)
+
+
+def test_published_lists(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    p = PreparedDataset.shared(spark, root)
+    lists = {}
+    for r in model_jobs.publish_recommendations(spark, root).orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append(r)
+    assert set(lists) == {r.user_id for r in p.user_ids.collect()}
+    for rows in lists.values():
+        assert [r.rank for r in rows] == list(range(1, 11)) and len({r.item_id for r in rows}) == 10
+        assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
+    assert {rows[0].source for rows in lists.values()} <= {"retrieval+reranker", "popularity"}
