@@ -24,12 +24,15 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.functions.columns import is_usable_vector, unit_vector
 from reelrank.operators.ordering import top_k_per_group
+from reelrank.session import materialize
 
 # Rows per block on each side of the blocked product.  Every movie is sent to
 # each user block and every user to each movie block, so large blocks keep
@@ -65,14 +68,16 @@ def _stack(vectors: pd.Series) -> np.ndarray:
     return np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
 
 
-def user_blocks(spark, n_users: int) -> int:
-    """User blocks: enough to bound block size, and at least one per core while users last.
+def block_counts(n_users: int, n_items: int, cores: int) -> tuple[int, int]:
+    """(user blocks, movie blocks) that keep blocks within their sizes, occupy the cores and resend the fewest rows.
 
-    Extra user blocks only resend the movies, which is cheap while the
-    catalog is small next to the users.
+    Every user goes to each movie block and every movie to each user block.
+    Small tables use no more tasks than they have slices of users.
     """
-    cores = max(1, spark.sparkContext.defaultParallelism)
-    return max(num_blocks(n_users, USER_BLOCK), min(cores, num_blocks(n_users, SCORE_SLICE)))
+    least_users, least_items = num_blocks(n_users, USER_BLOCK), num_blocks(n_items, ITEM_BLOCK)
+    tasks = min(max(1, cores), num_blocks(n_users, SCORE_SLICE))
+    choices = ((max(least_users, math.ceil(tasks / ni)), ni) for ni in range(least_items, max(least_items, tasks) + 1))
+    return min(choices, key=lambda c: n_users * c[1] + n_items * c[0])
 
 
 def top_rows(scores: np.ndarray, item_ids: np.ndarray, limits: np.ndarray):
@@ -144,8 +149,7 @@ def knn_exact(user_emb: DataFrame, item_emb: DataFrame, k: int = 100,
     """
     users = usable_vectors(user_emb, "user_id")
     items = usable_vectors(item_emb, "item_id")
-    nu = user_blocks(users.sparkSession, count_rows(users))
-    ni = num_blocks(count_rows(items), ITEM_BLOCK)
+    nu, ni = block_counts(count_rows(users), count_rows(items), users.sparkSession.sparkContext.defaultParallelism)
     ub = F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int")
     ib = F.pmod(F.xxhash64("item_id"), F.lit(ni)).cast("int")
 
@@ -256,17 +260,17 @@ def spherical_kmeans(items: DataFrame, n_cells: int, max_iter: int = 10, tol: fl
     sum of its members (a cell left empty keeps its centroid).  Neither step
     lowers the total inner product, so the result is never worse than the
     starting centroids.  Each round is one pass: every task adds up its own
-    vectors per cell, and only (cells x dim) partial sums per task reach the
-    Spark driver.
+    vectors per cell, these sums are added per cell, and one sum per cell
+    reaches the Spark driver.
     """
     C = first_centroids(items, n_cells)
     prev = -np.inf
     for _ in range(max_iter):
-        rows = items.select("vec").mapInPandas(
-            _cell_sums_fn(C), "cell int, n long, s array<double>").collect()
+        sums = (items.select("vec").mapInPandas(_cell_sums_fn(C), "cell int, n long, s array<double>")
+                .groupBy("cell").agg(Summarizer.sum(array_to_vector("s")).alias("s")))
         S = np.zeros_like(C)
-        for r in rows:
-            S[r["cell"]] += np.asarray(r["s"], dtype=np.float64)
+        for r in sums.collect():
+            S[r["cell"]] = r["s"].toArray()
         objective = float(np.sum(S * C))
         norms = np.linalg.norm(S, axis=1)
         nz = norms > 0
@@ -309,8 +313,10 @@ def build_ivf_index(item_emb: DataFrame, max_cells: int = MAX_CELLS, max_iter: i
 def save_ivf_index(index: DataFrame, out_dir: str) -> None:
     """Write the centroid table and the cell lists (raw ids and unit vectors)."""
     out = out_dir.rstrip("/")
+    index = index.persist()
     index.select("cell", "centroid").dropDuplicates(["cell"]).write.mode("overwrite").parquet(f"{out}/centroids")
     index.select("cell", "item_id", "vec").repartition("cell").write.mode("overwrite").partitionBy("cell").parquet(f"{out}/lists")
+    index.unpersist()
 
 
 def load_ivf_index(spark, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -339,8 +345,8 @@ def ivf_search(user_emb: DataFrame, lists: DataFrame, centroids: np.ndarray, k:
     """Top k movies per user within the ``n_probe`` cells nearest the user.
 
     ``lists`` holds (cell, item_id, vec) with unit vectors.  Each user is
-    paired with its probed cells; pairs meet the cell's movies in
-    (cell, user block) groups, so a crowded cell is split across tasks.
+    paired with its probed cells; pairs meet the cell's movies in (cell, user
+    block, part) groups, where a crowded cell has as many parts as it needs.
     Scores equal exact ones; unfilled slots are dropped.
     """
     users = usable_vectors(user_emb, "user_id")
@@ -349,9 +355,11 @@ def ivf_search(user_emb: DataFrame, lists: DataFrame, centroids: np.ndarray, k:
     else:
         probe = _probe_cells_udf(centroids, n_probe)
         probed = users.select("user_id", "vec", F.explode(probe(F.col("vec"))).alias("cell"))
-    nu = user_blocks(users.sparkSession, count_rows(users))
-    ub = F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int")
-    probed = probed.withColumn("ub", ub)
+    # One row per cell, with the number of parts that its movies fill.
+    sizes = materialize(lists.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / ITEM_BLOCK).cast("int").alias("parts")), "cell-parts")
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    nu = max(num_blocks(count_rows(users), USER_BLOCK), num_blocks(cores, max(1, count_rows(sizes))))
+    probed = probed.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int"))
     if exclude is not None:
         ex_cells = exclude.select("user_id", "item_id").join(lists.select("item_id", "cell"), "item_id")
         per_cell = ex_cells.groupBy("user_id", "cell").agg(F.count(F.lit(1)).alias("_nx"))
@@ -359,10 +367,13 @@ def ivf_search(user_emb: DataFrame, lists: DataFrame, centroids: np.ndarray, k:
                   .withColumn("_limit", F.lit(k) + F.coalesce("_nx", F.lit(0))).drop("_nx"))
     else:
         probed = probed.withColumn("_limit", F.lit(k).cast("long"))
-    items_rep = lists.select("item_id", "vec", "cell",
-                             F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).alias("ub"))
-    cands = (probed.groupBy("cell", "ub")
-             .cogroup(items_rep.groupBy("cell", "ub"))
+    probed = (probed.join(F.broadcast(sizes), "cell")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+    items_rep = lists.join(F.broadcast(sizes), "cell").select(
+        "item_id", "vec", "cell", F.pmod(F.xxhash64("item_id"), F.col("parts")).cast("int").alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).alias("ub"))
+    cands = (probed.groupBy("cell", "ub", "part")
+             .cogroup(items_rep.groupBy("cell", "ub", "part"))
              .applyInPandas(_cogroup_search, CANDIDATE_SCHEMA))
     if exclude is not None:
         cands = cands.join(exclude.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")

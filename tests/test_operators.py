@@ -386,3 +386,14 @@ def test_knn_exact_across_many_blocks(spark, monkeypatch):
     for u, lst in full.items():
         expected = [i for i in lst if (u, i) not in set(seen_rows)][:6]
         assert [i for _, i in sorted(got[u])] == expected
+
+
+@pytest.mark.parametrize("sizes", [(6_000, 4_000, 8), (100, 3, 8), (1, 1, 64), (50_000, 10_000_000, 4_000), (10**8, 10**7, 4_000)])
+def test_blocks_occupy_the_cores_and_resend_few_rows(sizes):
+    users, items, cores = sizes
+    nu, ni = vx.block_counts(users, items, cores)
+    assert users <= nu * vx.USER_BLOCK and items <= ni * vx.ITEM_BLOCK
+    tasks = max(1, min(cores, users // vx.SCORE_SLICE))
+    assert nu * ni >= tasks
+    least = max(2 * math.sqrt(users * items * tasks), users * math.ceil(items / vx.ITEM_BLOCK), items * math.ceil(users / vx.USER_BLOCK))
+    assert users * ni + items * nu <= 2.5 * least + users + items
