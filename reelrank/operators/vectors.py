@@ -246,8 +246,9 @@ def _cell_sums_fn(centroids: np.ndarray):
             np.add.at(sums, cells, X)
             np.add.at(counts, cells, 1)
         nz = np.nonzero(counts)[0]
-        yield pd.DataFrame({"cell": nz.astype("int32"), "n": counts[nz],
-                            "s": [sums[c].tolist() for c in nz]})
+        if len(nz):
+            yield pd.DataFrame({"cell": nz.astype("int32"), "n": counts[nz],
+                                "s": [sums[c].tolist() for c in nz]})
 
     return partial_sums
 

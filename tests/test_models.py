@@ -130,3 +130,8 @@ def test_published_lists(spark, data_root):
         assert [r.rank for r in rows] == list(range(1, 11)) and len({r.item_id for r in rows}) == 10
         assert [r.score for r in rows] == sorted((r.score for r in rows), reverse=True)
     assert {rows[0].source for rows in lists.values()} <= {"retrieval+reranker", "popularity"}
+
+
+def test_kmeans_takes_empty_partitions(spark):
+    items = spark.createDataFrame([(i, [1.0, 0.0] if i % 2 else [0.0, 1.0]) for i in range(8)], "item_id long, vec array<double>")
+    assert np.allclose(vx.spherical_kmeans(items.repartition(8, "item_id").where("item_id < 2"), 2), [[0, 1], [1, 0]])
