@@ -2,14 +2,18 @@
 
 A line of ``least_chars`` characters or more goes if the same line stands
 earlier in the corpus, or one that ``most_edits`` single-character edits turn
-into it.  Earlier means a smaller document id, then a smaller line number.
-
-Lines within e edits share at least one of e + 1 segments.  Every distinct line
-is indexed by the segments that its length prescribes, and looks up the places
-where the segments of equally long and of shorter lines could stand in it.  Only
-hashes travel for that.  The texts of lines that met are then fetched through a
-bit table of fixed size and compared with a banded edit distance.  All of it is
-DataFrame expressions.
+into it, or one that differs in few words.  How many words may be changed, added
+or left out grows with the line: one in ten, and from 25 words on half the
+square root of their number, so that the work stays in proportion to the text.
+Lines that hardly have spaces are compared by characters instead of words.
+Earlier means a smaller document id, then a smaller line number.
+
+Lines within e edits share at least one of e + 1 segments, at a place that has
+moved by no more than the edits before or behind it.  Every line is indexed by its
+segments and looks up the places where those of others could stand in it.  Only
+hashes travel for that.  Lines that met are first compared with the earliest
+line of their segment, which settles large groups of near copies, and only what
+is left with all others.  All of it is DataFrame expressions.
 
 Defined results: null texts stay null; shorter lines always stay; rows alike in
 id and text are treated alike; line ends are line feeds; a document may end up
@@ -18,7 +22,7 @@ empty, but stays; an empty table stays empty.  Other columns are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.known import with_known_hash
@@ -26,6 +30,8 @@ from reelrank.session import materialize
 
 LEAST_CHARS = 32
 MOST_EDITS = 1
+#: Lines with fewer words than one in so many characters are compared by characters.
+CHARS_PER_WORD = 20
 
 
 def _hash(text: Column) -> Column:
@@ -58,26 +64,79 @@ def segment_keys(line: Column, most_edits: int) -> Column:
     return F.array(*keys)
 
 
-def near_lines(docs: DataFrame, lines: DataFrame, most_edits: int, least_chars: int) -> DataFrame:
-    """Pairs (one, other) of the hashes of different lines within ``most_edits`` edits of each other."""
+def units(line: Column) -> Column:
+    """The line with one character for each word, or as it is if it hardly has spaces.
+
+    The character is one of 2^19, chosen by the word's hash.
+    """
+    words = F.split(line, " ", -1)
+    # Any bits under the mask make a valid character of four bytes.
+    character = F.transform(words, lambda word: F.hex(F.xxhash64(word).bitwiseAND(F.lit(0x032F3F3F)).bitwiseOR(F.lit(0xF0908080))))
+    return F.when(F.size(words) * CHARS_PER_WORD < F.length(line), line).otherwise(F.unhex(F.array_join(character, "")).cast("string"))
+
+
+def unit_edits(count: Column) -> Column:
+    """How many of ``count`` units may differ."""
+    return F.floor(F.least(count / 10, F.sqrt(count) / 2)).cast("int")
+
+
+def unit_keys(line: Column) -> Column:
+    """Array of (key, indexed) as in ``segment_keys``, for lines of units and edits that grow with them.
+
+    The first half of the segments is counted from the line's begin and the
+    other from its end, so their places don't depend on its length.  A line that
+    may be the longer one of a pair also gets the keys of fewer edits.
+    """
+    length = F.length(line)
+
+    def segments(edits: Column) -> Column:
+        width = F.floor(F.greatest(edits * 10, edits * edits * 4) / (edits + 1)).cast("int")
+
+        def places(i: Column) -> Column:
+            front = i * 2 <= edits
+            reach = F.when(front, i).otherwise(edits - i)
+            begin = F.when(front, i * width).otherwise(length - (edits - i + 1) * width)
+            return F.transform(F.sequence(-reach, reach), lambda shift: F.struct(
+                F.xxhash64(F.lit("units"), edits, i, F.substr(line, begin + shift + 1, width)).alias("key"), (shift == 0).alias("indexed")))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), edits), places))
+
+    most = unit_edits(length)
+    levels = F.filter(F.array(most - 1, most), lambda e: (e > 0) & ((e == most) | (unit_edits(length - e) == e)))
+    return F.flatten(F.transform(levels, segments))
+
+
+def near_pairs(met: DataFrame, texts: DataFrame, most_edits: int) -> DataFrame:
+    """Those pairs (one, other) of hashes whose lines are nearly the same."""
+    a, b = (texts.select(F.col("hash").alias(name), F.col("line").alias(f"{name}_line"), F.col("units").alias(f"{name}_units")) for name in ("one", "other"))
+    allowed = unit_edits(F.least(F.length("one_units"), F.length("other_units")))
+    both = met.join(a, "one").join(b, "other").withColumn("allowed", allowed)
+    return both.where((F.levenshtein("one_line", "other_line", most_edits) >= 0)
+                      | (F.col("allowed") > 0) & (F.expr("levenshtein(one_units, other_units, allowed)") >= 0)).select("one", "other")
+
+
+def near_later_lines(docs: DataFrame, groups: DataFrame, most_edits: int, least_chars: int) -> DataFrame:
+    """(later): hashes of the lines that nearly repeat a different, earlier one; ``groups`` has each line's first place."""
+    long = _lines(docs).where(F.length("line") >= least_chars).select(_hash(F.col("line")).alias("hash"), "line")
+    keys = F.concat(segment_keys(F.col("line"), most_edits), unit_keys(F.col("units")))
     keyed = (
-        _lines(docs).where(F.length("line") >= least_chars)
-        .select(_hash(F.col("line")).alias("hash"), F.explode(segment_keys(F.col("line"), most_edits)).alias("k"))
+        long.withColumn("units", units(F.col("line"))).select("hash", F.explode(keys).alias("k"))
         .groupBy(F.col("k.key").alias("key"), "hash").agg(F.max("k.indexed").alias("indexed"))
     )
-    keyed = materialize(keyed, "line-keys")
-    one = keyed.where("indexed").select("key", F.col("hash").alias("one"))
-    other = keyed.select(F.col("key").alias("other_key"), F.col("hash").alias("other"), F.col("indexed").alias("other_indexed"))
-    met = one.join(other, (F.col("key") == F.col("other_key")) & (F.col("one") != F.col("other"))
-                   & (~F.col("other_indexed") | (F.col("one") < F.col("other")))).select("one", "other").distinct()
-    met = materialize(met, "line-pairs")
-    hashes = met.select(F.col("one").alias("hash")).union(met.select("other"))
-    texts = with_known_hash(_lines(docs).where(F.length("line") >= least_chars).select(_hash(F.col("line")).alias("hash"), "line"), hashes)
-    texts = texts.groupBy("hash").agg(F.first("line").alias("line"))
-    a = texts.select(F.col("hash").alias("one"), F.col("line").alias("one_line"))
-    b = texts.select(F.col("hash").alias("other"), F.col("line").alias("other_line"))
-    distance = F.levenshtein("one_line", "other_line", most_edits)
-    return met.join(a, "one").join(b, "other").where(distance >= 0).select("one", "other")
+    shared = keyed.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1").drop("lines")
+    shared = materialize(materialize(shared, "line-keys").join(groups.select("hash", "first"), "hash"), "shared-keys")
+    texts = with_known_hash(long, shared.select("hash")).groupBy("hash").agg(F.first("line").alias("line"))
+    texts = materialize(texts.withColumn("units", units(F.col("line"))), "line-texts")
+
+    earliest = shared.groupBy("key").agg(F.min(F.struct("first", "hash")).alias("earliest"))
+    met = shared.join(earliest, "key").select(F.col("earliest.hash").alias("one"), F.col("hash").alias("other")).where("one != other").distinct()
+    settled = materialize(near_pairs(met, texts, most_edits).select(F.col("other").alias("later")).distinct(), "near-lines")
+
+    left = shared.join(settled, F.col("hash") == F.col("later"), "left_anti")
+    left = left.select("key", F.col("hash").alias("other"), F.col("first").alias("other_first"), F.col("indexed").alias("other_indexed"))
+    met = left.join(shared, "key").where((F.col("first") < F.col("other_first")) & (F.col("indexed") | F.col("other_indexed")))
+    met = materialize(met.select(F.col("hash").alias("one"), "other").distinct(), "line-pairs")
+    return settled.union(near_pairs(met, texts, most_edits).select("other")).distinct()
 
 
 def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -87,13 +146,7 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: i
         .select("doc_id", "row_id", "line_no", _hash(F.col("line")).alias("hash")), "lines")
     groups = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "row_id", "line_no")).alias("first"), F.count("*").alias("copies"))
     groups = materialize(groups, "line-groups")
-    pairs = near_lines(docs, lines, most_edits, least_chars)
-    first = groups.select(F.col("hash").alias("of"), F.col("first"))
-    later = (
-        pairs.join(first, F.col("one") == F.col("of")).select("one", "other", F.col("first").alias("one_first"))
-        .join(first, F.col("other") == F.col("of"))
-        .select(F.when(F.col("one_first") < F.col("first"), F.col("other")).otherwise(F.col("one")).alias("later")).distinct()
-    )
+    later = near_later_lines(docs, groups, most_edits, least_chars)
     marked = (
         groups.join(later, F.col("hash") == F.col("later"), "left").where("copies > 1 or later is not null")
         .select(F.col("hash").alias("of"), "first", F.col("later").isNotNull().alias("near"))

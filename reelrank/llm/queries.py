@@ -29,7 +29,7 @@ def _scored(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line, exactly or but for one character."""
+    """Every document without the lines that repeat an earlier line, exactly or but for one character or a few words."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
 
 
