@@ -12,7 +12,9 @@ Passages that are the same byte for byte count as one from then on, standing at
 its earliest place.  A shard holds all different passages of its anchors; in its
 suffix array equal strings lie side by side, and the common prefixes of
 neighbours, compared in text order, tell where one string ends and another
-begins.
+begins.  Where a common text stands beside ever different ones, an anchor can
+have more passages than one task should hold.  Their strings are dealt out by
+their own hashes instead, and the earliest place of each is found by grouping.
 
 Defined results: a null text is an empty one; rows alike in id and text are one
 document; rows that share only their id are told apart by a hash of the text;
@@ -40,6 +42,8 @@ GRAM = 48
 SECTION = 1 << 20
 #: A shard's suffix array is built when this many bytes of passages have come together.
 SHARD_BYTES = 1 << 20
+#: Different passages of one anchor that a task holds; building their suffix array takes some 60 times as much memory.
+ANCHOR_BYTES = 4 << 20
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -141,7 +145,7 @@ def passages(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 PASSAGE_TYPES = {"key": pa.int64(), "doc_id": pa.int64(), "row_id": pa.int64(), "start": pa.int64(), "count": pa.int64(), "passage": pa.binary()}
-RANGE_TYPES = {"doc_id": pa.int64(), "row_id": pa.int64(), "start": pa.int64(), "end": pa.int64()}
+RANGE_TYPES = {"doc_id": pa.int64(), "row_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "passage": pa.binary()}
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -179,14 +183,23 @@ def later_strings(text: np.ndarray, starts: np.ndarray, counts: np.ndarray, plac
     return later[strings]
 
 
-def shard_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shard_ranges(batches: Iterator[pa.RecordBatch], anchor_bytes: int = ANCHOR_BYTES) -> Iterator[pa.RecordBatch]:
     """Byte ranges to remove, from passages (key, doc_id, row_id, start, count, passage) sorted by key.
 
     Copies of a passage go as they come.  Different passages gather until they
-    fill a shard and the key changes; then their suffix array is built.
+    fill a shard and the key changes; then their suffix array is built.  If those
+    of one key reach ``anchor_bytes``, all of that key are handed on: they come
+    out with their bytes in ``passage``, which is null for ranges to remove.
     """
     gathered: dict[bytes, tuple] = {}  # passage: its earliest place, count and key
     size, last = 0, None
+    own, crowded = 0, False  # bytes gathered for the last key, and whether its passages are handed on
+
+    def handed_on() -> list[tuple]:
+        passages = [(passage, place) for passage, (place, _, key) in gathered.items() if key == last]
+        for passage, _ in passages:
+            del gathered[passage]
+        return [(*place[1:], place[3] + len(passage), passage) for passage, place in passages]
 
     def solved() -> list[tuple]:
         keys = Counter(key for *_, key in gathered.values())
@@ -204,7 +217,7 @@ def shard_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         follows = np.append(False, owner[1:] == owner[:-1])
         begins = np.flatnonzero(later & ~(np.append(False, later[:-1]) & follows))
         ends = np.flatnonzero(later & ~(np.append(later[1:], False) & np.append(follows[1:], False)))
-        return [(*place[i][1:3], place[i][3] + a, place[i][3] + b + LENGTH)
+        return [(*place[i][1:3], place[i][3] + a, place[i][3] + b + LENGTH, None)
                 for i, a, b in zip(owner[begins].tolist(), inside[begins].tolist(), inside[ends].tolist(), strict=True)]
 
     for batch in batches:
@@ -212,8 +225,13 @@ def shard_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, doc_id, row_id, start, count, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             place = doc_id is not None, doc_id, row_id, start
             if passage is None:
-                out.append((doc_id, row_id, start, start + count + LENGTH - 1))
+                out.append((doc_id, row_id, start, start + count + LENGTH - 1, None))
                 continue
+            if key != last:
+                if crowded:
+                    out += handed_on()
+                    size -= own
+                own, crowded = 0, False
             if key != last and size >= SHARD_BYTES:
                 out += solved()
                 gathered.clear()
@@ -223,19 +241,37 @@ def shard_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if known is None:
                 gathered[passage] = place, count, key
                 size += len(passage)
+                own += len(passage)
             elif place != known[0]:
                 first, copy = sorted((place, known[0]))
                 gathered[passage] = first, count, key
-                out.append((*copy[1:], copy[3] + count + LENGTH - 1))
+                out.append((*copy[1:], copy[3] + count + LENGTH - 1, None))
+            if own >= anchor_bytes:
+                out += handed_on()
+                size, own, crowded = size - own, 0, True
         yield _batch(out, [*RANGE_TYPES])
+    if crowded:
+        yield _batch(handed_on(), [*RANGE_TYPES])
     yield _batch(solved(), [*RANGE_TYPES])
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def later_places(passages: DataFrame) -> DataFrame:
+    """(doc_id, row_id, start, end) of every string in ``passages`` (doc_id, row_id, start, passage) that also stands at an earlier place."""
+    strings = passages.select("doc_id", "row_id", "start", "passage", F.explode(F.sequence(F.lit(0), F.octet_length("passage") - LENGTH)).alias("inside"))
+    string = F.substring("passage", F.col("inside") + 1, F.lit(LENGTH))
+    strings = strings.select(F.xxhash64(F.lit("one"), string).alias("one"), F.xxhash64(F.lit("other"), string).alias("other"),
+                             F.struct("doc_id", "row_id", (F.col("start") + F.col("inside")).alias("start")).alias("place"))
+    earliest = strings.groupBy("one", "other").agg(F.min("place").alias("earliest"))
+    return strings.join(earliest, ["one", "other"]).where("place != earliest").select("place.*", (F.col("place.start") + LENGTH).alias("end"))
+
+
+def repeated_ranges(docs: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """(doc_id, row_id, start, end): ranges of bytes to remove from ``docs`` (doc_id, row_id, text); they may overlap."""
     found = passages(docs, write_and_release(repeated_runs(docs), "repeated-runs"))
-    return (found.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(shard_ranges, "doc_id long, row_id long, start long, end long"))
+    found = (found.repartition("key").sortWithinPartitions("key")
+             .mapInArrow(lambda batches: shard_ranges(batches, anchor_bytes), "doc_id long, row_id long, start long, end long, passage binary"))
+    found = write_and_release(found, "found-ranges")
+    return found.where("passage is null").drop("passage").union(later_places(found.where("passage is not null")))
 
 
 def kept_ranges(size: int, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -247,13 +283,13 @@ def kept_ranges(size: int, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
     return np.append(0, reach[last]), np.append(starts[new], size)
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its bytes, how many go in how many runs, the SHA-256 of what is left, and that.
 
     What is left, the column ``kept``, may have incomplete characters at its ends.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select("doc_id", F.xxhash64("text").alias("row_id"), "text")
-    ranges = repeated_ranges(texts).groupBy(F.col("doc_id").alias("of"), F.col("row_id").alias("of_row"))
+    ranges = repeated_ranges(texts, anchor_bytes).groupBy(F.col("doc_id").alias("of"), F.col("row_id").alias("of_row"))
     ranges = write_and_release(ranges.agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "repeated-ranges")
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("row_id") == F.col("of_row"))
     hit = with_known_hash(texts.withColumn("hash", F.xxhash64("doc_id", "row_id")), ranges.select(F.xxhash64("of", "of_row").alias("hash")))
