@@ -13,7 +13,9 @@ moved by no more than the edits before or behind it.  Every line is indexed by i
 segments and looks up the places where those of others could stand in it.  Only
 hashes travel for that.  Lines that met are first compared with the earliest
 line of their segment, which settles large groups of near copies, and only what
-is left with all others.  All of it is DataFrame expressions.
+is left with all others.  Each line brings 64 bits that stand for its words, so
+most lines that only share a segment are told apart before a pair is made.  All
+of it is DataFrame expressions.
 
 Defined results: null texts stay null; shorter lines always stay; rows alike in
 id and text are treated alike; line ends are line feeds; a document may end up
@@ -106,6 +108,19 @@ def unit_keys(line: Column) -> Column:
     return F.flatten(F.transform(levels, segments))
 
 
+def word_bits(line: Column) -> Column:
+    """64 bits, of which each word of the line sets one; a character edit alters three words at most, and so three bits."""
+    return F.aggregate(F.split(line, " ", -1), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def may_be_near(one: str, other: str, most_edits: int) -> Column:
+    """Whether two lines, given as structs (bits, units), can be nearly the same: true for all that are."""
+    units, others = F.col(f"{one}.units"), F.col(f"{other}.units")
+    edits = F.greatest(unit_edits(F.least(units, others)), F.lit(most_edits))
+    return F.bit_count(F.col(f"{one}.bits").bitwiseXOR(F.col(f"{other}.bits"))) <= edits * 3
+
+
 def near_pairs(met: DataFrame, texts: DataFrame, most_edits: int) -> DataFrame:
     """Those pairs (one, other) of hashes whose lines are nearly the same."""
     a, b = (texts.select(F.col("hash").alias(name), F.col("line").alias(f"{name}_line"), F.col("units").alias(f"{name}_units")) for name in ("one", "other"))
@@ -124,17 +139,21 @@ def near_later_lines(docs: DataFrame, groups: DataFrame, most_edits: int, least_
         .groupBy(F.col("k.key").alias("key"), "hash").agg(F.max("k.indexed").alias("indexed"))
     )
     shared = keyed.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1").drop("lines")
-    shared = materialize(materialize(shared, "line-keys").join(groups.select("hash", "first"), "hash"), "shared-keys")
+    shared = materialize(shared, "line-keys")
     texts = with_known_hash(long, shared.select("hash")).groupBy("hash").agg(F.first("line").alias("line"))
-    texts = materialize(texts.withColumn("units", units(F.col("line"))), "line-texts")
+    texts = materialize(texts.withColumns({"units": units(F.col("line")), "bits": word_bits(F.col("line"))}), "line-texts")
+    known = groups.select("hash", "first").join(texts.select("hash", F.struct("bits", F.length("units").alias("units")).alias("sketch")), "hash")
+    shared = materialize(shared.join(known, "hash"), "shared-keys")
 
-    earliest = shared.groupBy("key").agg(F.min(F.struct("first", "hash")).alias("earliest"))
-    met = shared.join(earliest, "key").select(F.col("earliest.hash").alias("one"), F.col("hash").alias("other")).where("one != other").distinct()
+    earliest = shared.groupBy("key").agg(F.min(F.struct("first", "hash", "sketch")).alias("earliest"))
+    met = shared.join(earliest, "key").where(may_be_near("earliest.sketch", "sketch", most_edits)).select(F.col("earliest.hash").alias("one"), F.col("hash").alias("other")).where("one != other").distinct()
     settled = materialize(near_pairs(met, texts, most_edits).select(F.col("other").alias("later")).distinct(), "near-lines")
 
     left = shared.join(settled, F.col("hash") == F.col("later"), "left_anti")
-    left = left.select("key", F.col("hash").alias("other"), F.col("first").alias("other_first"), F.col("indexed").alias("other_indexed"))
-    met = left.join(shared, "key").where((F.col("first") < F.col("other_first")) & (F.col("indexed") | F.col("other_indexed")))
+    left = left.select("key", F.col("hash").alias("other"), F.col("first").alias("other_first"), F.col("indexed").alias("other_indexed"),
+                       F.col("sketch").alias("other_sketch"))
+    met = left.join(shared, "key").where((F.col("first") < F.col("other_first")) & (F.col("indexed") | F.col("other_indexed"))
+                                         & may_be_near("sketch", "other_sketch", most_edits))
     met = materialize(met.select(F.col("hash").alias("one"), "other").distinct(), "line-pairs")
     return settled.union(near_pairs(met, texts, most_edits).select("other")).distinct()
 
