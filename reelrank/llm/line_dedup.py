@@ -1,13 +1,19 @@
 """Removing lines that repeat an earlier line of the corpus, word for word or nearly.
 
-A line of ``least_chars`` characters or more goes if the same line stands
-earlier in the corpus, or one that ``most_edits`` single-character edits turn
-into it, or one that differs in few words.  How many words may be changed, added
+A line of ``least_exact_chars`` characters or more goes if the same line stands
+earlier in the corpus.  One of ``least_chars`` or more also goes if ``most_edits``
+single-character edits turn an earlier line into it, or if it differs from one in
+few words.  How many words may be changed, added
 or left out grows with the line: one in ten, and from 25 words on half the
 square root of their number, so that the work stays in proportion to the text.
 Lines that hardly have spaces are compared by characters instead of words.
 Earlier means a smaller document id, then a smaller line number.
 
+Exact copies have the lower floor, 16 characters: notices such as "All rights
+reserved." are longer, while braces, list marks, single words and short answers,
+which clean texts share as well, are mostly shorter.  Near copies have a higher one,
+because in a short line one character can change what it says.
+
 Lines within e edits share at least one of e + 1 segments, at a place that has
 moved by no more than the edits before or behind it.  Every line is indexed by its
 segments and looks up the places where those of others could stand in it.  Only
@@ -31,6 +37,7 @@ from reelrank.llm.known import with_known_hash
 from reelrank.session import materialize
 
 LEAST_CHARS = 32
+LEAST_EXACT_CHARS = 16
 MOST_EDITS = 1
 #: Lines with fewer words than one in so many characters are compared by characters.
 CHARS_PER_WORD = 20
@@ -158,10 +165,11 @@ def near_later_lines(docs: DataFrame, groups: DataFrame, most_edits: int, least_
     return settled.union(near_pairs(met, texts, most_edits).select("other")).distinct()
 
 
-def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS,
+                   least_exact_chars: int = LEAST_EXACT_CHARS) -> DataFrame:
     """(doc_id, row_id, n_exact, n_near, removed): the numbers of the lines to remove from each row that has any."""
     lines = materialize(
-        _lines(docs, F.col("doc_id"), _row_id().alias("row_id")).where(F.length("line") >= least_chars)
+        _lines(docs, F.col("doc_id"), _row_id().alias("row_id")).where(F.length("line") >= least_exact_chars)
         .select("doc_id", "row_id", "line_no", _hash(F.col("line")).alias("hash")), "lines")
     groups = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "row_id", "line_no")).alias("first"), F.count("*").alias("copies"))
     groups = materialize(groups, "line-groups")
@@ -178,9 +186,10 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: i
     )
 
 
-def remove_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS,
+                          least_exact_chars: int = LEAST_EXACT_CHARS) -> DataFrame:
     """``docs`` (doc_id, text and any others) without repeated lines, and ``n_exact`` and ``n_near``, the lines removed."""
-    found = repeated_lines(docs, most_edits, least_chars).select(
+    found = repeated_lines(docs, most_edits, least_chars, least_exact_chars).select(
         F.col("doc_id").alias("_doc_id"), F.col("row_id").alias("_row_id"), F.struct("n_exact", "n_near", "removed").alias("_found"))
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_found.removed"))
