@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import fingerprints, line_dedup, mixing, packing, quality, secret_scan, simhash, suffix_dedup, topk, toxicity
+from reelrank.llm import (fill_middle, fingerprints, languages, line_dedup, mixing, packing, quality, secret_scan, simhash,
+                          suffix_dedup, topk, toxicity)
 
 PREDICTED_FROM = 0.7
 
@@ -80,3 +81,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document, and the group of near-duplicates that it belongs to."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with hashes of its output and of the text restored from it."""
+    texts = fill_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four folds of the documents in five."""
+    docs = _table(spark, folder, "documents")
+    told = languages.tell_languages(docs, languages.fit_languages(docs.where(_fold(5) != 0)))
+    return told.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
