@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -45,10 +44,14 @@ SMOOTHING = 0.5
 
 
 class Model(NamedTuple):
-    """``scores`` has a row of log frequencies, one for each of ``languages``, for every term; terms are words, or (n, n-gram)."""
+    """What is known of words and n-grams.
+
+    ``places[0]`` gives the row of a word in ``scores`` and ``places[n]`` that of
+    an n-gram; the row holds a log frequency for each of ``languages``.
+    """
 
     languages: list[str]
-    places: dict
+    places: list[dict[str, int]]
     scores: np.ndarray
 
 
@@ -91,7 +94,9 @@ def fit_languages(docs: DataFrame, rows_each: int = SAMPLE_ROWS, most_languages:
     for kind in np.unique(kinds):
         own = counts[kinds == kind] + SMOOTHING
         counts[kinds == kind] = np.log(own / own.sum(axis=0)) * (GRAM_WEIGHT if kind else 1)
-    places = {(r["kind"], r["term"]) if r["kind"] else r["term"]: i for i, r in enumerate(rows)}
+    places = [{} for _ in range(LONGEST + 1)]
+    for i, row in enumerate(rows):
+        places[row["kind"]][row["term"]] = i
     return Model(languages, places, counts.astype(np.float32))
 
 
@@ -106,36 +111,41 @@ def words_of(text: str) -> Iterator[list[str]]:
         at = end
 
 
-def backoff(word: str, places: dict) -> list[int]:
+def backoff(word: str, places: list[dict[str, int]]) -> list[int]:
     """Places of the longest known n-grams of a word; none if no letter is known."""
     marked = f" {word} "
     for size in range(min(LONGEST, len(marked)), 0, -1):
-        found = [places[key] for i in range(len(marked) - size + 1) if (key := (size, marked[i:i + size])) in places]
+        known = places[size]
+        found = [known[gram] for i in range(len(marked) - size + 1) if (gram := marked[i:i + size]) in known]
         if found:
             return found
     return []
 
 
+def word_scores(counts: Counter, model: Model) -> np.ndarray:
+    """The sum of the scores of all words, one for each language."""
+    rows, weights = [], []
+    for (word, n), place in zip(counts.items(), map(model.places[0].get, counts), strict=True):
+        if place is not None:
+            rows.append(place)
+            weights.append(n)
+        else:
+            found = backoff(word, model.places)
+            rows += found
+            weights += [n / len(found)] * len(found) if found else []
+    return np.array(weights, dtype=np.float64) @ model.scores[np.array(rows, dtype=np.int64)]
+
+
 def language_and_score(text: Column, model: Model) -> Column:
     """(lang, score) of a text as a struct; the score is the share of the likeliest language, from 0 to 1."""
-    languages, places, scores = model
+    languages = model.languages
 
     def tell(texts: pa.Array) -> pa.Array:
-        @lru_cache(1 << 16)
-        def unseen(word: str) -> np.ndarray:
-            found = backoff(word, places)
-            return scores[found].mean(axis=0) if found else np.zeros(len(languages), np.float32)
-
         best, shares = [], []
         for value in strings(texts):
             total, weight = np.zeros(len(languages)), 0
             for words in words_of(value):
-                counts = Counter(words)
-                known = {places[w]: n for w, n in counts.items() if w in places}
-                total += np.fromiter(known.values(), float, len(known)) @ scores[np.fromiter(known, int, len(known))]
-                for word, n in counts.items():
-                    if word not in places:
-                        total += n * unseen(word)
+                total += word_scores(Counter(words), model)
                 weight += len(words)
             first = int(np.argmax(total))
             best.append(languages[first])

@@ -31,7 +31,7 @@ def test_unseen_texts_get_their_language(spark):
 
 
 def test_unseen_words_fall_back_to_shorter_ngrams():
-    places = {"kalo": 0, (3, " ka"): 1, (2, "lo"): 2, (1, "m"): 3}
+    places = [{"kalo": 0}, {"m": 3}, {"lo": 2}, {" ka": 1}, {}, {}]
     assert languages.backoff("kami", places) == [1]
     assert languages.backoff("milo", places) == [2]
     assert languages.backoff("mm", places) == [3, 3]
@@ -43,4 +43,4 @@ def test_nothing_learned_gives_no_language(spark):
     model = languages.fit_languages(nothing)
     table = spark.createDataFrame([(1, "words")], "doc_id long, text string")
     assert [tuple(r) for r in languages.tell_languages(table, model).collect()] == [(1, "und", 0.0)]
-    assert languages.tell_languages(nothing, languages.Model(["aa"], {}, np.zeros((0, 1), np.float32))).count() == 0
+    assert languages.tell_languages(nothing, languages.Model(["aa"], [{}] * 6, np.zeros((0, 1), np.float32))).count() == 0
