@@ -9,7 +9,7 @@ import time
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +17,13 @@ from reelrank.functions.columns import is_usable_vector, unit_vector
 from reelrank.operators import metrics as mt
 from reelrank.operators import models as md
 from reelrank.operators import ranking as rk
+from reelrank.operators import reranker as rr
 from reelrank.operators import vectors as vx
 from reelrank.operators.catalog import popular_items
 from reelrank.operators.ordering import top_k_per_group
 from reelrank.plans import event_jobs as ej
 from reelrank.plans import retrieval_jobs as rj
+from reelrank.plans import tower_jobs as tj
 from reelrank.plans.dataset_jobs import PROFILE_PARTS, SPLIT_CTE, VOCAB_CTE
 from reelrank.plans.retrieval_jobs import VECTOR_PARTS
 from reelrank.plans.prepared import PreparedDataset, materialize
@@ -126,7 +128,7 @@ _RERANKERS: dict = {}
 class Reranker(NamedTuple):
     """A fitted re-ranker as read back from ``folder``, and the examples with their subsets."""
 
-    model: MultilayerPerceptronClassificationModel
+    model: rr.Reranker
     examples: DataFrame
     folder: str
 
@@ -146,29 +148,31 @@ def fit_for(p: PreparedDataset, out_dir: str | None = None) -> Reranker:
 def _fit_reranker(p: PreparedDataset, out: str) -> Reranker:
     ex = examples_for(p)
     data = materialize(ex.join(rk.holdout_split(ex), ["user_id", "item_id"]), "reranker-data")
-    model, history = md.fit_reranker(data, 2 * len(p.vocab) + md.NUM_PAIR_FEATURES_EXTRA)
-    model.write().overwrite().save(f"{out}/model")
-    p.spark.createDataFrame(history, md.HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/history")
-    return Reranker(load_reranker(out), data, out)
+    model, history = rr.fit_reranker(data, 2 * len(p.vocab) + md.NUM_PAIR_FEATURES_EXTRA)
+    saved = [(bytearray(model.weights.tobytes()), model.width, min(h[2] for h in history))]
+    p.spark.createDataFrame(saved, "weights binary, width int, best_val_loss double").write.mode("overwrite").parquet(f"{out}/model")
+    p.spark.createDataFrame(history, rr.HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out}/history")
+    return Reranker(load_reranker(p.spark, out), data, out)
 
 
-def load_reranker(folder: str) -> MultilayerPerceptronClassificationModel:
-    """The model that ``fit_for`` saved under ``folder``; its layer sizes are saved with it."""
-    return MultilayerPerceptronClassificationModel.load(f"{folder}/model")
+def load_reranker(spark: SparkSession, folder: str) -> rr.Reranker:
+    """The model that ``fit_for`` saved under ``folder``."""
+    saved = spark.read.parquet(f"{folder}/model").first()
+    return rr.Reranker(np.frombuffer(bytes(saved["weights"]), np.float32), saved["width"])
 
 
 def train_reranker(spark: SparkSession, root: str) -> DataFrame:
     """Fit the re-ranker and score every example with it."""
     fitted = fit_for(PreparedDataset.shared(spark, root))
-    return md.score_reranker(fitted.model, fitted.examples).select("user_id", "item_id", "label", "subset", "score")
+    return rr.score_reranker(fitted.model, fitted.examples).select("user_id", "item_id", "label", "subset", "score")
 
 
 def training_history(spark: SparkSession, root: str) -> DataFrame:
     """Loss curves of the towers and the re-ranker: one row per epoch, with the epoch whose model was kept."""
     p = PreparedDataset.shared(spark, root)
-    towers = fit_towers(p)
-    rows = [(h["epoch"], h["train_loss"], h["val_loss"], h["epoch"] == towers["epoch"]) for h in towers["history"]]
-    curves = spark.createDataFrame(rows, md.HISTORY_SCHEMA).select(F.lit("two_tower").alias("model"), "*")
+    towers = tj.fit_towers(p)
+    rows = [(h.epoch, h.train_loss, h.val_loss, h.epoch == towers.kept) for h in towers.history]
+    curves = spark.createDataFrame(rows, rr.HISTORY_SCHEMA).select(F.lit("two_tower").alias("model"), "*")
     return curves.unionByName(spark.read.parquet(f"{fit_for(p).folder}/history").select(F.lit("reranker").alias("model"), "*"))
 
 
@@ -181,7 +185,7 @@ def publish_recommendations(spark: SparkSession, root: str, out_dir: str | None
     users = p.user_ids.select("user_id")
     user_emb = p.tables.viewer_embeddings.join(users, "user_id", "left_semi")
     cands = materialize(vx.knn_exact(user_emb, p.tables.item_embeddings, SCORING_POOL), "cands")
-    lists = _reranked(load_reranker(fit_for(p).folder), _features_for(p, cands), cands, k)
+    lists = _reranked(load_reranker(spark, fit_for(p).folder), _features_for(p, cands), cands, k)
     filled = rk.popularity_fallback(users, lists.select("user_id", "rank", "item_id", "score"),
                                     popular_items(p.catalog, k), p.catalog, k)
     source = F.when(F.col("source") == "popularity", F.col("source")).otherwise("retrieval+reranker")
@@ -193,7 +197,7 @@ def publish_recommendations(spark: SparkSession, root: str, out_dir: str | None
 
 
 def _reranked(model, feats: DataFrame, cands: DataFrame, k: int) -> DataFrame:
-    scored = md.score_reranker(model, feats)
+    scored = rr.score_reranker(model, feats)
     j = cands.join(scored.select("user_id", "item_id", "score"), ["user_id", "item_id"])
     return rk.top_k_per_user(j, F.col("score"), k)
 
@@ -234,7 +238,7 @@ def recommend_with_reranker(spark: SparkSession, root: str) -> DataFrame:
     cands = materialize(vx.knn_exact(user_emb, t.item_embeddings, SCORING_POOL), "cands")
     online = pf.online_profiles(ej._valid(t), p.movies)
     profiles = pf.overlay_profiles(p.profiles, online)
-    scored = md.score_reranker(model, _features_for(p, cands, profiles))
+    scored = rr.score_reranker(model, _features_for(p, cands, profiles))
     ranked = rk.top_k_per_user(cands.join(scored.select("user_id", "item_id", "score"), ["user_id", "item_id"]),
                                F.col("score"), SCORING_POOL)
     ordered = ranked.select("user_id", "item_id", F.col("score").alias("score_out"), "retrieval_score",
@@ -366,138 +370,6 @@ def stream_recommend_requests(spark: SparkSession, root: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/answers").select(*cols)
 
 
-# --- two-tower training ----------------------------------------------------------------------------
-
-TOWER_EPOCHS = 20
-TOWER_PATIENCE = 3
-TOWER_LR = 1e-3
-TOWER_WEIGHT_DECAY = 1e-4
-_TOWERS: dict = {}
-
-
-def _tower_pairs(p: PreparedDataset, split: str) -> DataFrame:
-    from reelrank.operators import dataset as ds
-    return ds.training_pairs(p.ratings, p.user_vectors, p.item_vectors, split)
-
-
-def fit_towers(p: PreparedDataset, max_epochs: int = TOWER_EPOCHS, seed: int = 42,
-               out_dir: str | None = None) -> dict:
-    """Train both towers with early stopping; returns the kept model and its history.
-
-    Writes dense weights, the id embedding table, the config and the loss
-    history under ``out_dir``.
-    """
-    import numpy as np
-    from reelrank.operators import towers as tw
-    spark = p.spark
-    key = (id(spark), spark.sparkContext.applicationId, p.tables.root, max_epochs, seed, out_dir)
-    if key in _TOWERS:
-        return _TOWERS[key]
-    out = (out_dir or work_path(spark, "two-tower")).rstrip("/")
-    train = materialize(_tower_pairs(p, "train").withColumn("pair_id", F.monotonically_increasing_id()),
-                        "tower-train")
-    val = md.pair_positions(_tower_pairs(p, "val"))
-    val = materialize(val.withColumn("batch", F.floor(F.col("_pos") / tw.BATCH).cast("long")).drop("_pos"),
-                      "tower-val")
-    counts = p.ids.groupBy("entity").count().collect()
-    n_rows = {r["entity"]: r["count"] for r in counts}
-    user_in, item_in = tw.DIM + p.user_dim, tw.DIM + p.item_dim
-    emb = (tw.init_embeddings(p.user_ids, "user_id", n_rows.get("user", 0), seed).withColumn("kind", F.lit("user"))
-           .unionByName(tw.init_embeddings(p.item_ids, "item_id", n_rows.get("item", 0), seed + 1)
-                        .withColumn("kind", F.lit("item"))))
-    emb = materialize(emb, "tower-embeddings-state")
-    rng = np.random.default_rng(seed)
-    dense = {"t": 0}
-    for side, width in (("user", user_in), ("item", item_in)):
-        flat = tw.flatten(tw.init_layers(width, rng))
-        dense[side] = {"p": flat, "m": np.zeros_like(flat), "v": np.zeros_like(flat)}
-    n_shards = tw.num_shards(train.count())
-    lr = TOWER_LR
-    best = {"loss": float("inf")}
-    history, bad = [], 0
-    for epoch in range(max_epochs):
-        emb, dense, train_loss = tw.train_epoch(train, emb, dense, n_shards, lr, TOWER_WEIGHT_DECAY, seed, epoch,
-                                                user_in, item_in)
-        val_loss = tw.validation_loss(val, emb, dense, user_in, item_in)
-        history.append({"epoch": epoch + 1, "train_loss": train_loss, "val_loss": val_loss, "lr": lr})
-        if val_loss < best["loss"]:
-            best = {"loss": val_loss, "emb": emb, "user": dense["user"]["p"].copy(),
-                    "item": dense["item"]["p"].copy(), "epoch": epoch + 1}
-            bad = 0
-        else:
-            bad += 1
-            if bad > 2:
-                lr *= 0.5
-            if bad >= TOWER_PATIENCE:
-                break
-    if "emb" not in best:
-        best.update({"emb": emb, "user": dense["user"]["p"], "item": dense["item"]["p"], "epoch": len(history)})
-    best["emb"].write.mode("overwrite").parquet(f"{out}/id_embeddings")
-    spark.createDataFrame([(side, best[side].tolist()) for side in ("user", "item")],
-                          "tower string, weights array<double>").write.mode("overwrite").parquet(f"{out}/dense")
-    config = {"user_in": user_in, "item_in": item_in, "hidden": list(tw.HIDDEN), "dim": tw.DIM,
-              "temperature": tw.TEMPERATURE, "batch": tw.BATCH, "lr": TOWER_LR, "weight_decay": TOWER_WEIGHT_DECAY,
-              "seed": seed, "best_epoch": best["epoch"], "best_val_loss": best["loss"], "history": history}
-    spark.createDataFrame([(json.dumps(config),)], "value string").write.mode("overwrite").text(f"{out}/config")
-    model = {"dir": out, "user_in": user_in, "item_in": item_in, "history": history, **best}
-    model["emb"] = spark.read.parquet(f"{out}/id_embeddings")
-    _TOWERS[key] = model
-    return model
-
-
-def load_towers(spark: SparkSession, model_dir: str) -> dict:
-    """Reload a model written by ``fit_towers``."""
-    import numpy as np
-    cfg = json.loads(spark.read.text(f"{model_dir}/config").first()["value"])
-    dense = {r["tower"]: np.asarray(r["weights"]) for r in spark.read.parquet(f"{model_dir}/dense").collect()}
-    return {"dir": model_dir, "user_in": cfg["user_in"], "item_in": cfg["item_in"], "history": cfg["history"],
-            "user": dense["user"], "item": dense["item"], "emb": spark.read.parquet(f"{model_dir}/id_embeddings")}
-
-
-def embed_all(p: PreparedDataset, model: dict) -> DataFrame:
-    """entity, id and unit embedding of every indexed user and movie through the trained towers."""
-    from reelrank.operators import towers as tw
-    users = tw.tower_embeddings(model["emb"], p.user_vectors, "user_id", model["user"], model["user_in"], "user")
-    items = tw.tower_embeddings(model["emb"], p.item_vectors, "item_id", model["item"], model["item_in"], "item")
-    return (users.select(F.lit("user").alias("entity"), "id", "embedding")
-            .unionByName(items.select(F.lit("item").alias("entity"), "id", "embedding")))
-
-
-def train_two_tower(spark: SparkSession, root: str) -> DataFrame:
-    """Train the towers on training ratings and publish embeddings of every indexed user and movie.
-
-    The movie embeddings are also written, keyed by raw item id, beside the
-    model as the table that retrieval reads.
-    """
-    p = PreparedDataset.shared(spark, root)
-    model = fit_towers(p)
-    out = embed_all(p, load_towers(spark, model["dir"]))
-    (out.filter(F.col("entity") == "item").select(F.col("id").alias("item_id"), "embedding")
-     .write.mode("overwrite").parquet(f"{model['dir']}/item_embeddings"))
-    return out
-
-
-def tower_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """Score every indexed user and movie through the trained towers (trained once per application)."""
-    p = PreparedDataset.shared(spark, root)
-    return embed_all(p, fit_towers(p))
-
-
-def retrieval_from_trained_towers(spark: SparkSession, root: str, k: int = SCORING_POOL,
-                                  n_probe: int = vx.DEFAULT_PROBES) -> DataFrame:
-    """The best movies per user by the embeddings that training published, by exact search and by the cell index."""
-    folder = work_path(spark, "trained-index")
-    train_two_tower(spark, root).write.parquet(f"{folder}/embeddings")
-    emb = spark.read.parquet(f"{folder}/embeddings")
-    users, items = (emb.where(F.col("entity") == kind).select(F.col("id").alias(f"{kind}_id"), "embedding")
-                    for kind in ("user", "item"))
-    vx.save_ivf_index(vx.build_ivf_index(items), f"{folder}/cells")
-    centroids, lists = vx.load_ivf_index(spark, f"{folder}/cells")
-    exact = vx.knn_exact(users, items, k).select(F.lit("exact").alias("method"), "*")
-    index = vx.ivf_search(users, lists, vx.centroid_matrix(centroids), k, n_probe)
-    return exact.unionByName(index.select(F.lit("index").alias("method"), "*"))
-
-
 # --- DuckDB statements of the same results, over the tables as views ---------------------------
 
 

@@ -109,19 +109,20 @@ def evaluate_retrieval(spark: SparkSession, root: str, k: int = 20) -> DataFrame
     return evaluate_retrieval_on(p, k)
 
 
-def retrieval_lists(p: PreparedDataset, users: DataFrame, k: int, exclude: DataFrame | None) -> DataFrame:
-    """knn_exact lists (rank 1-based) for ``users`` only."""
-    user_emb = p.tables.viewer_embeddings.join(users.select("user_id"), "user_id", "left_semi")
-    cands = vx.knn_exact(user_emb, p.tables.item_embeddings, k, exclude)
+def retrieval_lists(p: PreparedDataset, users: DataFrame, k: int, exclude: DataFrame | None,
+                    embeddings: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """knn_exact lists (rank 1-based) for ``users`` only, by the given user and movie embeddings or the published ones."""
+    of_users, of_items = embeddings or (p.tables.viewer_embeddings, p.tables.item_embeddings)
+    cands = vx.knn_exact(of_users.join(users.select("user_id"), "user_id", "left_semi"), of_items, k, exclude)
     return cands.select("user_id", (F.col("retrieval_rank") + 1).cast("int").alias("rank"), "item_id",
                         "retrieval_score", "retrieval_rank")
 
 
-def evaluate_retrieval_on(p: PreparedDataset, k: int = 20) -> DataFrame:
+def evaluate_retrieval_on(p: PreparedDataset, k: int = 20, embeddings: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     truth = p.truth("test").join(p.user_ids.select("user_id"), "user_id", "left_semi")
     truth = materialize(truth, "truth")
     evaluated = truth.select("user_id").distinct()
-    lists = retrieval_lists(p, evaluated, k, p.seen(("train", "val")))
+    lists = retrieval_lists(p, evaluated, k, p.seen(("train", "val")), embeddings)
     return mt.ranking_metrics(lists, truth)
 
 

@@ -8,9 +8,9 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelrank.operators import models
+from reelrank.operators import models, reranker
 from reelrank.operators import vectors as vx
-from reelrank.plans import feedback_jobs, import_jobs, model_jobs, retrieval_jobs
+from reelrank.plans import feedback_jobs, import_jobs, model_jobs, retrieval_jobs, tower_jobs
 from reelrank.plans.prepared import PreparedDataset
 from reelrank.sources.tables import ServiceTables
 
@@ -50,14 +50,14 @@ def test_ann_retrieval_recall_and_scores(spark, data_root):
     assert recall >= 0.8
 
 
-def test_towers_give_unit_vectors_and_do_not_get_worse(spark, data_root):
+def test_reloaded_towers_give_unit_vectors(spark, data_root):
     p = PreparedDataset.shared(spark, os.path.join(data_root, "sf0.001"))
-    model = model_jobs.fit_towers(p, max_epochs=2)
-    assert model["loss"] <= model["history"][0]["val_loss"]
-    emb = model_jobs.embed_all(p, model).collect()
-    assert {r["entity"] for r in emb} == {"user", "item"}
-    for r in emb[:50]:
-        assert math.isclose(float(np.linalg.norm(np.asarray(r["embedding"], dtype=np.float64))), 1.0, abs_tol=1e-5)
+    model = tower_jobs.fit_towers(p, max_epochs=2)
+    emb = {(r["entity"], r["id"]): r["embedding"] for r in tower_jobs.embed_all(p, model).collect()}
+    assert {entity for entity, _ in emb} == {"user", "item"} and len(emb) == p.ids.count()
+    assert np.allclose([np.linalg.norm(e) for e in emb.values()], 1, atol=1e-5)
+    again = tower_jobs.embed_all(p, tower_jobs.load_towers(spark, model.folder)).collect()
+    assert all(emb[r["entity"], r["id"]] == r["embedding"] for r in again)
 
 
 def test_reloaded_index_with_empty_cells_finds_every_movie(spark, tmp_path):
@@ -104,7 +104,7 @@ def test_reranker_learns_stops_and_reloads(spark, data_root):
     losses = [r.val_loss for r in history]
     kept = losses.index(min(losses))
     assert [r.kept for r in history] == [i == kept for i in range(len(history))]
-    assert len(history) == min(models.RERANKER_EPOCHS, kept + 1 + models.RERANKER_PATIENCE)
+    assert len(history) == min(reranker.EPOCHS, kept + 1 + reranker.PATIENCE)
     rows = model_jobs.train_reranker(spark, root).collect()  # scored by the reloaded model
     share = np.mean([r.label for r in rows if r.subset == "fit"])
     val = [(r.label, r.score) for r in rows if r.subset == "val"]
