@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,7 @@ from reelrank.session import work_path
 from reelrank.sources.tables import SCHEMAS, ServiceTables
 from reelrank.streaming import events as ev
 from reelrank.streaming import profiles as pf
+from reelrank.streaming.archive import utc_date
 from reelrank.streaming.feature_table import ProfileTable
 
 #: The batch number of replayed ratings; the stream's own batches count from 0.
@@ -138,6 +139,49 @@ def latency_summary(spark: SparkSession, root: str, out_dir: str | None = None)
     return out
 
 
+def latency_groups() -> dict[str, Column]:
+    """How requests are grouped, besides all together; days and hours are in UTC."""
+    at = F.unix_seconds("requested_at")
+    return {"all": F.lit(""), "day": utc_date(F.col("requested_at")).cast("string"), "hour": F.lpad((F.floor(at / 3600) % 24).cast("string"), 2, "0"),
+            "k": F.col("k").cast("string"), "user": F.col("user_id").cast("string")}
+
+
+def latency_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Outcomes and exact latency percentiles of the requests of each day, hour, list length and user, and of all.
+
+    Each group's latencies are counted by value.  The counts of narrow ranges of
+    values tell which range holds a percentile, and only the values of those
+    ranges are put in order, so no task sorts a whole group.
+    """
+    log, group = ServiceTables(spark, root).request_log, ["grouping", "value"]
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    kinds = F.array(*[F.struct(F.lit(name).alias("grouping"), value.alias("value")) for name, value in latency_groups().items()])
+    rows = log.select(ok.alias("ok"), F.when(ok, F.col("latency_ms")).alias("latency"), F.explode(kinds).alias("g")).select("g.*", "ok", "latency")
+    totals = rows.groupBy(*group).agg(
+        F.count_if("ok").alias("num_requests"), F.count_if(~F.col("ok")).alias("num_errors"), F.avg("latency").alias("mean_ms"),
+        F.min("latency").alias("min_ms"), F.max("latency").alias("max_ms"))
+    size = F.floor(F.log2(F.greatest("latency", F.lit(0.0)) + 1) * 64)
+    values = materialize(rows.where("latency is not null").groupBy(*group, "latency").agg(F.count("*").alias("n"))
+                         .withColumn("range", F.when(F.col("latency") < 0, -1).otherwise(size)), "latency-values")
+
+    def before(*keys: str, order: str) -> Column:
+        return F.coalesce(F.sum("n").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"), F.floor(F.col("total") * F.lit(round(p * 100)) / 100).alias("place")) for name, p in PERCENTILES])
+    ranges = (
+        values.groupBy(*group, "range").agg(F.sum("n").alias("n"))
+        .select("*", before(*group, order="range").alias("before"), F.sum("n").over(Window.partitionBy(*group)).alias("total"))
+        .select(*group, "range", "n", "before", F.explode(wanted).alias("w")).where("w.place >= before and w.place < before + n")
+        .groupBy(*group, "range").agg(F.collect_list(F.struct("w.name", (F.col("w.place") - F.col("before")).alias("place"))).alias("wanted"))
+    )
+    found = (
+        values.join(ranges, [*group, "range"]).withColumn("before", before(*group, "range", order="latency"))
+        .select(*group, "latency", "n", "before", F.explode("wanted").alias("w")).where("w.place >= before and w.place < before + n")
+        .groupBy(*group).agg(*[F.max(F.when(F.col("w.name") == name, F.col("latency"))).alias(name) for name, _ in PERCENTILES])
+    )
+    return totals.join(found, group, "left").select(*group, "num_requests", "num_errors", "mean_ms", *[name for name, _ in PERCENTILES], "min_ms", "max_ms")
+
+
 # --- profile streams -------------------------------------------------------------------
 
 def stream_path(root: str, table: str) -> str:
@@ -166,7 +210,7 @@ def finish_stream(query: StreamingQuery, timeout_s: int | None = None) -> None:
         raise query.exception()
 
 
-def _run_batches(messages: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
+def run_batches(messages: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
                  timeout_s: int | None = None) -> None:
     """Hand each micro-batch of all messages available now to ``apply_batch``, after the last one committed."""
     query = (messages.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
@@ -209,7 +253,7 @@ def run_profile_stream(spark: SparkSession, events_path: str, movies: DataFrame,
         table.add_batch(pf.profile_additions(pf.live_events(valid), movies), batch_id)
         decoded.unpersist()
 
-    _run_batches(event_stream(spark, events_path, max_files_per_trigger), apply_batch, checkpoint_dir, timeout_s)
+    run_batches(event_stream(spark, events_path, max_files_per_trigger), apply_batch, checkpoint_dir, timeout_s)
     return table
 
 
@@ -237,7 +281,7 @@ def run_session_stream(spark: SparkSession, events_path: str, movies: DataFrame,
         table.add_batch(pf.session_pieces(valid, movies, ttl), batch_id)
         valid.unpersist()
 
-    _run_batches(event_stream(spark, events_path, max_files_per_trigger), apply_batch, f"{out_dir}/checkpoint")
+    run_batches(event_stream(spark, events_path, max_files_per_trigger), apply_batch, f"{out_dir}/checkpoint")
     sessions = table.snapshot()
     return None if sessions is None else pf.as_profiles(pf.merge_sessions(ttl)(sessions), ["session_start"])
 
@@ -365,6 +409,21 @@ SELECT (SELECT count(*) FROM request_log WHERE status = 200) AS num_requests,
        round((SELECT min(latency_ms) FROM ok), 2) AS min_ms,
        round((SELECT max(latency_ms) FROM ok), 2) AS max_ms"""
 
+LATENCY_BY_GROUP_SQL = """
+WITH rows AS (
+  SELECT unnest([{'grouping': 'all', 'value': ''}, {'grouping': 'day', 'value': strftime(requested_at, '%Y-%m-%d')},
+                 {'grouping': 'hour', 'value': strftime(requested_at, '%H')}, {'grouping': 'k', 'value': CAST(k AS VARCHAR)},
+                 {'grouping': 'user', 'value': CAST(user_id AS VARCHAR)}], recursive := true),
+         COALESCE(status = 200, false) AS ok, CASE WHEN status = 200 THEN latency_ms END AS latency
+  FROM request_log),
+sorted AS (
+  SELECT grouping, value, count(*) FILTER (WHERE ok) AS num_requests, count(*) FILTER (WHERE NOT ok) AS num_errors, avg(latency) AS mean_ms,
+         list(latency ORDER BY latency) FILTER (WHERE latency IS NOT NULL) AS l
+  FROM rows GROUP BY grouping, value)
+SELECT grouping, value, num_requests, num_errors, mean_ms, l[len(l) * 50 // 100 + 1] AS median_ms, l[len(l) * 90 // 100 + 1] AS p90_ms,
+       l[len(l) * 95 // 100 + 1] AS p95_ms, l[len(l) * 99 // 100 + 1] AS p99_ms, l[1] AS min_ms, l[-1] AS max_ms
+FROM sorted"""
+
 ONLINE_PROFILES_CTE = DECODED_EVENTS_CTE + """,
 valid AS (SELECT * FROM validated WHERE reject_reason IS NULL),
 movie_genres AS (

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.columns import is_usable_vector
 from reelrank.operators import bm25
 from reelrank.operators import metrics as mt
 from reelrank.operators import ranking as rk
@@ -216,6 +217,29 @@ def evaluate_bm25(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return evaluate_bm25_on(PreparedDataset.shared(spark, root), k)
 
 
+def related_movies(spark: SparkSession, root: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
+    """The k most similar other movies of every active one, for "more like this" lists.
+
+    Movies with a usable embedding are compared by it.  The others are compared by
+    title words and genres through the text index, which is written to
+    ``index_dir`` and answers from there alone.
+    """
+    p = PreparedDataset.shared(spark, root)
+    movies = p.active_catalog
+    vectors = p.tables.item_embeddings.where(is_usable_vector("embedding")).join(movies.select("item_id"), "item_id", "left_semi")
+    twins = vectors.select(F.col("item_id").alias("user_id"), "item_id")
+    by_vector = vx.knn_exact(vectors.select(F.col("item_id").alias("user_id"), "embedding"), vectors, k, exclude=twins)
+    folder = index_dir or work_path(spark, "text-index")
+    bm25.save_index(movies, folder)
+    postings, indexed, _ = bm25.load_index(spark, folder)
+    by_text = bm25.similar_movies(postings, indexed, indexed.join(vectors, "item_id", "left_anti"), k)
+    return (
+        by_vector.select(F.col("user_id").alias("item_id"), (F.col("retrieval_rank") + 1).alias("rank"),
+                         F.col("item_id").alias("related_item_id"), F.col("retrieval_score").alias("score"), F.lit("embedding").alias("source"))
+        .unionByName(by_text.select("item_id", (F.col("rank") + 1).alias("rank"), "related_item_id", "score", F.lit("text").alias("source")))
+    )
+
+
 # --- DuckDB statements of the same results, over the tables as views ---------------------------
 
 VECTOR_PARTS = """,
@@ -379,6 +403,20 @@ lists AS (
     AND NOT EXISTS (SELECT 1 FROM seen x WHERE x.user_id = s.user_id AND x.item_id = s.item_id)
   QUALIFY rank <= 20)""" + RANKING_TAIL
 
+RELATED_MOVIES_SQL = "WITH " + BM25_CTE + VECTOR_PARTS + """,
+own AS (SELECT * FROM ivec WHERE item_id IN (SELECT item_id FROM docs)),
+close AS (
+  SELECT a.item_id, b.item_id AS related_item_id, 'embedding' AS source,
+         list_sum(list_transform(list_zip(a.vec, b.vec), lambda p: p[1] * p[2])) AS score
+  FROM own a JOIN own b ON a.item_id <> b.item_id
+  UNION ALL
+  SELECT a.item_id, b.item_id, 'text',
+         COALESCE((SELECT sum(q.tf * w.weight) FROM bm q JOIN bm w USING (term) WHERE q.item_id = a.item_id AND w.item_id = b.item_id), 0.0)
+  FROM docs a JOIN docs b ON a.item_id <> b.item_id WHERE a.item_id NOT IN (SELECT item_id FROM own))
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(score, 9) DESC, related_item_id) AS INTEGER) AS rank,
+       related_item_id, score, source
+FROM close QUALIFY rank <= 10"""
+
 BATCH_RECOMMEND_SQL = "WITH " + VECTOR_CTE + """,
 served AS (
   SELECT r.request_id, r.user_id, r.k FROM request_log r

@@ -47,14 +47,16 @@ def decode_events(messages: DataFrame, payload_col: str = "payload") -> DataFram
     event columns are null.  White space around the object doesn't matter.
 
     The payload is parsed as the first element of a list that an end mark
-    closes, so text after the object shows as a missing or misplaced mark.
+    closes, so text after the object shows as a missing or misplaced mark, or as
+    a third element.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), F.col(payload_col), F.lit(f',"{END_MARK}"]')))
     parsed = messages.select(*messages.columns, listed.alias("_list"),
                              F.json_object_keys(F.col(payload_col)).alias("_keys"))
     parsed = parsed.select(*messages.columns, "_keys",
                            F.try_variant_get("_list", "$[0]", "variant").alias("_v"),
-                           F.try_variant_get("_list", "$[1]", "string").alias("_end"))
+                           F.try_variant_get("_list", "$[1]", "string").alias("_end"),
+                           F.try_variant_get("_list", "$[2]", "variant").isNotNull().alias("_more"))
     v = F.col("_v")
     keys = F.col("_keys")
 
@@ -64,7 +66,7 @@ def decode_events(messages: DataFrame, payload_col: str = "payload") -> DataFram
     typed = parsed.select(
         *messages.columns, "_v", "_keys",
         (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
-         & (F.col("_end") == END_MARK) & keys.isNotNull()).alias("_obj"),
+         & (F.col("_end") == END_MARK) & ~F.col("_more") & keys.isNotNull()).alias("_obj"),
         *[jtype(k).alias(f"_t_{k}") for k in REQUIRED_KEYS + OPTIONAL_KEYS])
     allowed = F.array(*[F.lit(k) for k in REQUIRED_KEYS + OPTIONAL_KEYS])
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
