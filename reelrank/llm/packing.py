@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,9 @@ END_OF_TEXT = "<|endoftext|>"
 #: How the public byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The splitting pattern can't go back over white space as long as this; the slower encoder of the same vocabulary can.
+LONG_SPACE = re.compile(r"\s{100000}")
+
 SCHEMA = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
@@ -56,6 +60,22 @@ def load_encoding(tokenizer_dir: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def load_encoder(tokenizer_dir: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids, for texts of any kind and length."""
+    encoding, slow = load_encoding(tokenizer_dir), []
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) < 100_000 or not LONG_SPACE.search(text):
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        if not slow:
+            from tokenizers import Tokenizer
+
+            slow.append(Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json")))
+        return np.array(slow[0].encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
+
+
 class Packer:
     """Fills windows from document ends; ``rows`` holds the finished pieces."""
 
@@ -125,12 +145,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(folder)
+        encode = load_encoder(folder)
         packer = Packer(TaskContext.get().partitionId())
         closing = np.array([CLOSING_TOKEN], dtype=np.uint32)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), strings(batch.column(1)), strict=True):
-                packer.add(doc_id, np.concatenate([encoding.encode_to_numpy(text, allowed_special="all"), closing]))
+                packer.add(doc_id, np.concatenate([encode(text), closing]))
                 if len(packer.waiting) >= POOL:
                     packer.fill()
                     yield packer.taken()

@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.texts import bound
+
 with warnings.catch_warnings():
     warnings.simplefilter("ignore", DeprecationWarning)
     import sre_parse
@@ -48,6 +50,9 @@ MORE_RULES = (
 )
 
 
+#: Findings of one text are put together in blocks of this many, since growing one long list copies it each time.
+BLOCK = 256
+
 SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 
 
@@ -117,7 +122,17 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
         return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(F.regexp_like(text, pattern), F.aggregate(steps, start, step, lambda s: s["spans"]))
+
+    def in_blocks(steps: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int"))
+        return F.transform(blocks, lambda b: F.aggregate(F.slice(steps, b * BLOCK + 1, F.lit(BLOCK)), start, step))
+
+    def moved(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda found, b: F.concat(found, F.array(F.element_at(found, -1) + b["at"])))
+        place = lambda s, by: F.struct((s["start"] + by).alias("start"), s["order"].alias("order"), (s["end"] + by).alias("end"), s["kind"].alias("kind"))
+        return bound(starts, lambda by: F.flatten(F.transform(blocks, lambda b, i: F.transform(b["spans"], lambda s: place(s, F.get(by, i))))))
+
+    return F.when(F.regexp_like(text, pattern), bound(bound(steps, in_blocks), moved))
 
 
 def listed(spans: Column) -> Column:

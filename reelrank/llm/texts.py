@@ -1,4 +1,4 @@
-"""Reading text columns out of Arrow batches, and hashing their words with numpy.
+"""Helpers for text columns: reading them out of Arrow batches, hashing their words with numpy, and column expressions.
 
 Batches are cut into pieces of about a megabyte of text, so that the numpy
 arrays of a task stay small whatever the batch size.
@@ -6,10 +6,12 @@ arrays of a task stay small whatever the batch size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 20
 
@@ -39,6 +41,11 @@ BYTE_VALUES = mixed(np.arange(256))
 BASE = np.uint64(0x100000001B3)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used, inner functions included."""
+    return F.transform(F.array(value), use)[0]
+
+
 def strings(column: pa.Array) -> list[str]:
     """The column as Python strings: null gives '', broken UTF-8 gives replacement characters."""
     try:
