@@ -6,7 +6,7 @@ single-character edits turn an earlier line into it, or if it differs from one i
 few words.  How many words may be changed, added
 or left out grows with the line: one in ten, and from 25 words on half the
 square root of their number, so that the work stays in proportion to the text.
-Lines that hardly have spaces are compared by characters instead of words.
+Two lines that hardly have spaces are compared by characters instead of words.
 Earlier means a smaller document id, then a smaller line number.
 
 Exact copies have the lower floor, 16 characters: notices such as "All rights
@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.known import with_known_hash
+from reelrank.llm.texts import bound
 from reelrank.session import materialize
 
 LEAST_CHARS = 32
@@ -73,15 +74,16 @@ def segment_keys(line: Column, most_edits: int) -> Column:
     return F.array(*keys)
 
 
-def units(line: Column) -> Column:
-    """The line with one character for each word, or as it is if it hardly has spaces.
+def hardly_spaced(line: Column) -> Column:
+    """Whether a line is compared by characters, if the other one is as well."""
+    return F.size(F.split(line, " ", -1)) * CHARS_PER_WORD < F.length(line)
 
-    The character is one of 2^19, chosen by the word's hash.
-    """
-    words = F.split(line, " ", -1)
+
+def unit_text(parts: Column) -> Column:
+    """A string with one character for each of ``parts``: one of 2^19, chosen by the part's hash."""
     # Any bits under the mask make a valid character of four bytes.
-    character = F.transform(words, lambda word: F.hex(F.xxhash64(word).bitwiseAND(F.lit(0x032F3F3F)).bitwiseOR(F.lit(0xF0908080))))
-    return F.when(F.size(words) * CHARS_PER_WORD < F.length(line), line).otherwise(F.unhex(F.array_join(character, "")).cast("string"))
+    character = F.transform(parts, lambda part: F.hex(F.xxhash64(part).bitwiseAND(F.lit(0x032F3F3F)).bitwiseOR(F.lit(0xF0908080))))
+    return F.unhex(F.array_join(character, "")).cast("string")
 
 
 def unit_edits(count: Column) -> Column:
@@ -89,14 +91,14 @@ def unit_edits(count: Column) -> Column:
     return F.floor(F.least(count / 10, F.sqrt(count) / 2)).cast("int")
 
 
-def unit_keys(line: Column) -> Column:
-    """Array of (key, indexed) as in ``segment_keys``, for lines of units and edits that grow with them.
+def unit_keys(parts: Column) -> Column:
+    """Array of (key, indexed) as in ``segment_keys``, for lines given as arrays of units and edits that grow with them.
 
     The first half of the segments is counted from the line's begin and the
     other from its end, so their places don't depend on its length.  A line that
     may be the longer one of a pair also gets the keys of fewer edits.
     """
-    length = F.length(line)
+    length = F.size(parts)
 
     def segments(edits: Column) -> Column:
         width = F.floor(F.greatest(edits * 10, edits * edits * 4) / (edits + 1)).cast("int")
@@ -106,7 +108,7 @@ def unit_keys(line: Column) -> Column:
             reach = F.when(front, i).otherwise(edits - i)
             begin = F.when(front, i * width).otherwise(length - (edits - i + 1) * width)
             return F.transform(F.sequence(-reach, reach), lambda shift: F.struct(
-                F.xxhash64(F.lit("units"), edits, i, F.substr(line, begin + shift + 1, width)).alias("key"), (shift == 0).alias("indexed")))
+                F.xxhash64(edits, i, F.slice(parts, begin + shift + 1, width)).alias("key"), (shift == 0).alias("indexed")))
 
         return F.flatten(F.transform(F.sequence(F.lit(0), edits), places))
 
@@ -115,46 +117,82 @@ def unit_keys(line: Column) -> Column:
     return F.flatten(F.transform(levels, segments))
 
 
+def line_keys(line: Column, most_edits: int) -> Column:
+    """All keys of a line.
+
+    A character edit alters two words at most, so the keys of its words are
+    enough for a line where that many may differ.
+    """
+    nothing = F.array().cast("array<struct<key:bigint,indexed:boolean>>")
+    hashes = lambda parts: F.transform(parts, lambda part: F.xxhash64(part))
+
+    def keys(words: Column) -> Column:
+        by_words = unit_edits(F.size(words) - most_edits) >= 2 * most_edits
+        return F.concat(unit_keys(words), F.when(by_words, nothing).otherwise(segment_keys(line, most_edits)))
+
+    by_characters = F.when(hardly_spaced(line), bound(hashes(F.split(line, "", -1)), unit_keys)).otherwise(nothing)
+    return F.concat(bound(hashes(F.split(line, " ", -1)), keys), by_characters)
+
+
 def word_bits(line: Column) -> Column:
     """64 bits, of which each word of the line sets one; a character edit alters three words at most, and so three bits."""
     return F.aggregate(F.split(line, " ", -1), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int"))))
 
 
+def sketch(line: Column) -> Column:
+    """What tells most lines apart that only share a segment: their words as bits, and how many units they have."""
+    return F.struct(word_bits(line).alias("bits"), F.greatest(F.size(F.split(line, " ", -1)), F.when(hardly_spaced(line), F.length(line))).alias("units"))
+
+
 def may_be_near(one: str, other: str, most_edits: int) -> Column:
-    """Whether two lines, given as structs (bits, units), can be nearly the same: true for all that are."""
-    units, others = F.col(f"{one}.units"), F.col(f"{other}.units")
-    edits = F.greatest(unit_edits(F.least(units, others)), F.lit(most_edits))
+    """Whether two lines, given by their sketches, can be nearly the same: true for all that are."""
+    edits = F.greatest(unit_edits(F.greatest(f"{one}.units", f"{other}.units")), F.lit(most_edits))
     return F.bit_count(F.col(f"{one}.bits").bitwiseXOR(F.col(f"{other}.bits"))) <= edits * 3
 
 
 def near_pairs(met: DataFrame, texts: DataFrame, most_edits: int) -> DataFrame:
-    """Those pairs (one, other) of hashes whose lines are nearly the same."""
-    a, b = (texts.select(F.col("hash").alias(name), F.col("line").alias(f"{name}_line"), F.col("units").alias(f"{name}_units")) for name in ("one", "other"))
-    allowed = unit_edits(F.least(F.length("one_units"), F.length("other_units")))
-    both = met.join(a, "one").join(b, "other").withColumn("allowed", allowed)
-    return both.where((F.levenshtein("one_line", "other_line", most_edits) >= 0)
-                      | (F.col("allowed") > 0) & (F.expr("levenshtein(one_units, other_units, allowed)") >= 0)).select("one", "other")
+    """Those pairs (one, other) of hashes whose lines are nearly the same.
+
+    Two lines that hardly have spaces are compared by characters, all others by words.
+    """
+    a, b = (texts.select(F.col("hash").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("line", "words", "characters")]) for name in ("one", "other"))
+    both = met.join(a, "one").join(b, "other")
+    same = [F.levenshtein("one_line", "other_line", most_edits) >= 0]
+    for form in ("words", "characters"):
+        allowed = unit_edits(F.least(F.length(f"one_{form}"), F.length(f"other_{form}")))
+        both = both.withColumn(f"{form}_allowed", allowed)
+        same.append(F.coalesce((F.col(f"{form}_allowed") > 0) & (F.expr(f"levenshtein(one_{form}, other_{form}, {form}_allowed)") >= 0), F.lit(False)))
+    by_characters = F.col("one_characters").isNotNull() & F.col("other_characters").isNotNull()
+    return both.where(same[0] | F.when(by_characters, same[2]).otherwise(same[1])).select("one", "other")
 
 
 def near_later_lines(docs: DataFrame, groups: DataFrame, most_edits: int, least_chars: int) -> DataFrame:
     """(later): hashes of the lines that nearly repeat a different, earlier one; ``groups`` has each line's first place."""
     long = _lines(docs).where(F.length("line") >= least_chars).select(_hash(F.col("line")).alias("hash"), "line")
-    keys = F.concat(segment_keys(F.col("line"), most_edits), unit_keys(F.col("units")))
     keyed = (
-        long.withColumn("units", units(F.col("line"))).select("hash", F.explode(keys).alias("k"))
+        long.select("hash", F.explode(line_keys(F.col("line"), most_edits)).alias("k"))
         .groupBy(F.col("k.key").alias("key"), "hash").agg(F.max("k.indexed").alias("indexed"))
     )
     shared = keyed.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1").drop("lines")
     shared = materialize(shared, "line-keys")
     texts = with_known_hash(long, shared.select("hash")).groupBy("hash").agg(F.first("line").alias("line"))
-    texts = materialize(texts.withColumns({"units": units(F.col("line")), "bits": word_bits(F.col("line"))}), "line-texts")
-    known = groups.select("hash", "first").join(texts.select("hash", F.struct("bits", F.length("units").alias("units")).alias("sketch")), "hash")
+    line = F.col("line")
+    texts = materialize(texts.withColumns({
+        "words": unit_text(F.split(line, " ", -1)), "characters": F.when(hardly_spaced(line), unit_text(F.split(line, "", -1))), "sketch": sketch(line)}), "line-texts")
+    known = groups.select("hash", "first").join(texts.select("hash", "sketch"), "hash")
     shared = materialize(shared.join(known, "hash"), "shared-keys")
 
     earliest = shared.groupBy("key").agg(F.min(F.struct("first", "hash", "sketch")).alias("earliest"))
-    met = shared.join(earliest, "key").where(may_be_near("earliest.sketch", "sketch", most_edits)).select(F.col("earliest.hash").alias("one"), F.col("hash").alias("other")).where("one != other").distinct()
-    settled = materialize(near_pairs(met, texts, most_edits).select(F.col("other").alias("later")).distinct(), "near-lines")
+    leaders = shared.join(earliest, "key").where((F.col("earliest.hash") != F.col("hash")) & may_be_near("earliest.sketch", "sketch", most_edits))
+    leaders = materialize(leaders.groupBy("hash").agg(F.collect_set("earliest.hash").alias("leaders")), "line-leaders")
+    settled = None
+    # Most lines of a large group are near its first one; only the rest meet more of the leaders.
+    for which in (F.slice("leaders", 1, 1), F.slice("leaders", 2, 1 << 20)):
+        left = leaders if settled is None else leaders.join(settled, F.col("hash") == F.col("later"), "left_anti")
+        met = left.select(F.explode(which).alias("one"), F.col("hash").alias("other"))
+        found = near_pairs(met, texts, most_edits).select(F.col("other").alias("later")).distinct()
+        settled = materialize(found if settled is None else settled.union(found), "near-lines")
 
     left = shared.join(settled, F.col("hash") == F.col("later"), "left_anti")
     left = left.select("key", F.col("hash").alias("other"), F.col("first").alias("other_first"), F.col("indexed").alias("other_indexed"),
@@ -188,14 +226,17 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: i
 
 def remove_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS, least_chars: int = LEAST_CHARS,
                           least_exact_chars: int = LEAST_EXACT_CHARS) -> DataFrame:
-    """``docs`` (doc_id, text and any others) without repeated lines, and ``n_exact`` and ``n_near``, the lines removed."""
+    """``docs`` (doc_id, text and any others) without repeated lines, and ``n_exact`` and ``n_near``, the lines removed.
+
+    Columns of these two names are replaced.
+    """
     found = repeated_lines(docs, most_edits, least_chars, least_exact_chars).select(
         F.col("doc_id").alias("_doc_id"), F.col("row_id").alias("_row_id"), F.struct("n_exact", "n_near", "removed").alias("_found"))
-    lines = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_found.removed"))
-    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    kept = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_found.removed"))
+    joined = bound(F.split("text", "\n", -1), lambda lines: F.array_join(F.transform(kept(lines), lambda i: F.get(lines, i)), "\n"))
+    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(joined)
     count = lambda name: F.coalesce(F.col(f"_found.{name}"), F.lit(0)).alias(name)
     return (
         docs.join(found, docs["doc_id"].eqNullSafe(F.col("_doc_id")) & (_row_id() == F.col("_row_id")), "left")
-        .select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns], count("n_exact"), count("n_near"))
+        .select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns if c not in ("n_exact", "n_near")], count("n_exact"), count("n_near"))
     )
