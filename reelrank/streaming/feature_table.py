@@ -5,10 +5,14 @@ replaying a batch after a failure rewrites the same rows.  A lookup merges all
 additions of a user.  Every ``merge_every`` batches the additions are merged
 into one row per key, and later lookups read that and what came after.  A
 deletion names the last batch it covers: what later batches add starts afresh.
+
+Each merge is recorded in one step, with the deletions that it knew of.  For users
+deleted since, or during the merge, lookups go back to the additions.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -54,25 +58,37 @@ class ProfileTable:
 
     def merged_through(self) -> int | None:
         """The last batch whose additions are merged; None before the first merge."""
+        return self._last_merge()[0]
+
+    def _last_merge(self) -> tuple[int | None, list[str]]:
+        """The last merged batch, and the deletions known to that merge."""
         merges = self._read("merges")
-        return None if merges is None else merges.agg(F.max("through")).first()[0]
+        last = None if merges is None else merges.orderBy(F.desc("through")).first()
+        return (None, []) if last is None else (last["through"], last["deletions"])
 
     def merge_through(self, batch_id: int) -> None:
-        """Merge all additions up to ``batch_id``, the newest batch.  No deletion may run meanwhile."""
+        """Merge all additions up to ``batch_id``, the newest batch."""
         done = self.merged_through()
         if done is not None and done >= batch_id:
             return
+        deletes = self._read("deletes")
+        known = [] if deletes is None else [r["call"] for r in deletes.select("call").distinct().collect()]
         self.merge(self._additions().drop("batch_id")).write.mode("overwrite").parquet(f"{self.path}/merged/{batch_id}")
         # The merge counts from here on; a write that broke off before is ignored.
-        self.spark.range(1).select(F.lit(batch_id).alias("through")).write.mode("append").parquet(f"{self.path}/merges")
+        self.spark.createDataFrame([(batch_id, known)], "through int, deletions array<string>").coalesce(1).write.mode("append").parquet(f"{self.path}/merges")
 
     def _additions(self) -> DataFrame | None:
-        rows, through, deletes = self._read("additions"), self.merged_through(), self._read("deletes")
+        rows, (through, known), deletes = self._read("additions"), self._last_merge(), self._read("deletes")
         if rows is None:
             return None
         if through is not None:
             merged = self._read(f"merged/{through}").withColumn("batch_id", F.lit(through))
-            rows = rows.where(F.col("batch_id") > through).unionByName(merged)
+            recent = rows.where(F.col("batch_id") > through)
+            if deletes is not None:
+                since = deletes.where(~F.col("call").isin(known)).select("user_id").distinct()
+                earlier = rows.where(F.col("batch_id") <= through).join(since, "user_id", "left_semi")
+                recent, merged = recent.unionByName(earlier), merged.join(since, "user_id", "left_anti")
+            rows = recent.unionByName(merged)
         if deletes is not None:
             last = deletes.groupBy("user_id").agg(F.max("through").alias("_deleted"))
             rows = (rows.join(last, "user_id", "left")
@@ -93,7 +109,7 @@ class ProfileTable:
         rows = self._read("additions")
         if rows is not None:
             (users.select("user_id").distinct().crossJoin(F.broadcast(rows.agg(F.max("batch_id").alias("through"))))
-             .write.mode("append").parquet(f"{self.path}/deletes"))
+             .withColumn("call", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(f"{self.path}/deletes"))
 
 
 __all__ = ["ProfileTable"]
