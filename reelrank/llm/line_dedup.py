@@ -19,7 +19,7 @@ moved by no more than the edits before or behind it.  Every line is indexed by i
 segments and looks up the places where those of others could stand in it.  Only
 hashes travel for that.  Lines that met are first compared with the earliest
 line of their segment, which settles large groups of near copies, and only what
-is left with all others.  Each line brings 64 bits that stand for its words, so
+is left with all others.  Each line brings 256 bits that stand for its words, so
 most lines that only share a segment are told apart before a pair is made.  All
 of it is DataFrame expressions.
 
@@ -126,29 +126,38 @@ def line_keys(line: Column, most_edits: int) -> Column:
     nothing = F.array().cast("array<struct<key:bigint,indexed:boolean>>")
     hashes = lambda parts: F.transform(parts, lambda part: F.xxhash64(part))
 
+    def word_keys(words: Column) -> Column:
+        enough = unit_edits(F.size(words) - most_edits) >= 2 * most_edits
+        return F.concat(unit_keys(words), F.when(enough, nothing).otherwise(segment_keys(line, most_edits)))
+
     def keys(words: Column) -> Column:
-        by_words = unit_edits(F.size(words) - most_edits) >= 2 * most_edits
-        return F.concat(unit_keys(words), F.when(by_words, nothing).otherwise(segment_keys(line, most_edits)))
+        by_characters = F.when(F.size(words) * CHARS_PER_WORD < F.length(line), bound(hashes(F.split(line, "", -1)), unit_keys))
+        return F.concat(bound(hashes(words), word_keys), F.coalesce(by_characters, nothing))
 
-    by_characters = F.when(hardly_spaced(line), bound(hashes(F.split(line, "", -1)), unit_keys)).otherwise(nothing)
-    return F.concat(bound(hashes(F.split(line, " ", -1)), keys), by_characters)
+    return bound(F.split(line, " ", -1), keys)
 
 
-def word_bits(line: Column) -> Column:
-    """64 bits, of which each word of the line sets one; a character edit alters three words at most, and so three bits."""
-    return F.aggregate(F.split(line, " ", -1), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int"))))
+def sketch(line: Column) -> Column:
+    """What tells most lines apart that only share a segment: 256 bits, and how many words and characters may differ.
 
+    Each word switches one bit, so a changed word makes two bits differ at most,
+    and a character edit, which may part or join words, three.
+    """
+    words, none = F.split(line, " ", -1), F.lit(0).cast("long")
 
-def sketch(line: Column) -> Column:
-    """What tells most lines apart that only share a segment: their words as bits, and how many units they have."""
-    return F.struct(word_bits(line).alias("bits"), F.greatest(F.size(F.split(line, " ", -1)), F.when(hardly_spaced(line), F.length(line))).alias("units"))
+    def switched(quarter: int) -> Column:
+        bit = lambda h: F.when(h.bitwiseAND(F.lit(192)) == 64 * quarter, F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))
+        return F.aggregate(words, none, lambda found, word: found.bitwiseXOR(F.coalesce(bit(F.xxhash64(word)), none)))
+
+    return F.struct(*[switched(i).alias(f"bits_{i}") for i in range(4)], unit_edits(F.size(words)).alias("words"),
+                    F.when(hardly_spaced(line), unit_edits(F.length(line))).otherwise(0).alias("characters"))
 
 
 def may_be_near(one: str, other: str, most_edits: int) -> Column:
     """Whether two lines, given by their sketches, can be nearly the same: true for all that are."""
-    edits = F.greatest(unit_edits(F.greatest(f"{one}.units", f"{other}.units")), F.lit(most_edits))
-    return F.bit_count(F.col(f"{one}.bits").bitwiseXOR(F.col(f"{other}.bits"))) <= edits * 3
+    least = lambda field: F.least(f"{one}.{field}", f"{other}.{field}")
+    apart = sum((F.bit_count(F.col(f"{one}.{bits}").bitwiseXOR(F.col(f"{other}.{bits}"))) for bits in (f"bits_{i}" for i in range(4))), F.lit(0))
+    return apart <= F.greatest(least("words") * 2, least("characters") * 3, F.lit(most_edits * 3))
 
 
 def near_pairs(met: DataFrame, texts: DataFrame, most_edits: int) -> DataFrame:
