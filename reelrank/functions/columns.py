@@ -83,15 +83,14 @@ def is_usable_vector(vec: Column | str) -> Column:
 
 
 def unit_vector(vec: Column | str) -> Column:
-    """The vector scaled to unit length, in double precision."""
-    v = col_or_name(vec)
-    norm = F.sqrt(squared_norm(v))
-    return F.transform(v, lambda x: F.try_divide(x.cast("double"), norm))
-
+    """The vector scaled to unit length, in double precision.
 
-def dot(a: Column | str, b: Column | str) -> Column:
-    return F.aggregate(F.zip_with(col_or_name(a), col_or_name(b), lambda x, y: x * y),
-                       F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    The length stands beside each element: inside the function of an element it
+    would be computed anew for every one of them.
+    """
+    v = col_or_name(vec)
+    lengths = F.array_repeat(F.sqrt(squared_norm(v)), F.size(v))
+    return F.zip_with(v, lengths, lambda x, length: F.try_divide(x.cast("double"), length))
 
 
 def seeded_digest(seed: int | str, *cols: Column | str) -> Column:

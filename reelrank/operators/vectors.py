@@ -20,7 +20,9 @@ ascending, so ties fall the same way in every engine and every block.
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,6 @@ from pyspark.sql import types as T
 
 from reelrank.functions.columns import is_usable_vector, unit_vector
 from reelrank.operators.ordering import top_k_per_group
-from reelrank.session import materialize
 
 # Rows per block on each side of the blocked product.  Every movie is sent to
 # each user block and every user to each movie block, so large blocks keep
@@ -41,6 +42,8 @@ from reelrank.session import materialize
 USER_BLOCK = 100_000
 ITEM_BLOCK = 200_000
 SCORE_SLICE = 64
+# Users that a task of the cell search handles at a time; each keeps at most its limit of movies per probed cell.
+CELL_SLICE = 256
 TIE_DECIMALS = 9
 MAX_CELLS = 256
 DEFAULT_PROBES = 32
@@ -149,7 +152,7 @@ def knn_exact(user_emb: DataFrame, item_emb: DataFrame, k: int = 100,
     """
     users = usable_vectors(user_emb, "user_id")
     items = usable_vectors(item_emb, "item_id")
-    nu, ni = block_counts(count_rows(users), count_rows(items), users.sparkSession.sparkContext.defaultParallelism)
+    nu, ni = block_counts(count_rows(user_emb), count_rows(item_emb), users.sparkSession.sparkContext.defaultParallelism)
     ub = F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int")
     ib = F.pmod(F.xxhash64("item_id"), F.lit(ni)).cast("int")
 
@@ -312,11 +315,15 @@ def build_ivf_index(item_emb: DataFrame, max_cells: int = MAX_CELLS, max_iter: i
 
 
 def save_ivf_index(index: DataFrame, out_dir: str) -> None:
-    """Write the centroid table and the cell lists (raw ids and unit vectors)."""
+    """Write the centroid table and the cell lists (raw ids and unit vectors), sorted by cell.
+
+    Each file covers a range of cells, so reading one cell skips the other files.
+    """
     out = out_dir.rstrip("/")
     index = index.persist()
     index.select("cell", "centroid").dropDuplicates(["cell"]).write.mode("overwrite").parquet(f"{out}/centroids")
-    index.select("cell", "item_id", "vec").repartition("cell").write.mode("overwrite").partitionBy("cell").parquet(f"{out}/lists")
+    (index.select("cell", "item_id", "vec").repartitionByRange("cell", "item_id").sortWithinPartitions("cell", "item_id")
+     .write.mode("overwrite").parquet(f"{out}/lists"))
     index.unpersist()
 
 
@@ -341,41 +348,101 @@ def centroid_matrix(centroids: DataFrame, max_cells: int = 4096) -> np.ndarray:
     return matrix
 
 
+def deal_cells(movies: dict[int, int], n_cells: int, n_bundles: int) -> list[list[int]]:
+    """For each cell the bundles that hold its movies, so that bundles have near-equal numbers of movies.
+
+    Small cells share a bundle.  A cell with more than one bundle's share is cut
+    into parts, so no bundle holds more than about twice the mean.  Cells
+    without movies have no bundle.
+    """
+    share = max(1.0, sum(movies.values()) / n_bundles)
+    pieces = []
+    for cell, n in movies.items():
+        parts = math.ceil(n / share)
+        pieces += [(n / parts, cell)] * parts
+    loads = [(0.0, b) for b in range(n_bundles)]
+    bundles = [[] for _ in range(n_cells)]
+    for n, cell in sorted(pieces, reverse=True):
+        load, bundle = heapq.heappop(loads)
+        bundles[cell].append(bundle)
+        heapq.heappush(loads, (load + n, bundle))
+    return bundles
+
+
+def _search_cells(key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+    """Score each user against the probed cells among ``items`` and keep the user's limit best of all of them."""
+    items = items.sort_values(["cell", "item_id"], kind="stable")
+    item_ids = items["item_id"].to_numpy(dtype=np.int64)
+    V = _stack(items["vec"])
+    cells, starts = np.unique(items["cell"].to_numpy(), return_index=True)
+    spans = dict(zip(cells.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(items)])))
+    out = [pd.DataFrame({"user_id": np.zeros(0, np.int64), "item_id": np.zeros(0, np.int64), "retrieval_score": np.zeros(0)})]
+    for first in range(0, len(users) if spans else 0, CELL_SLICE):
+        part = users.iloc[first:first + CELL_SLICE]
+        U, limits = _stack(part["vec"]), part["_limit"].to_numpy()
+        probing = defaultdict(list)
+        for row, probed in enumerate(part["cells"]):
+            for cell in probed:
+                probing[int(cell)].append(row)
+        rows, cols, scores = [], [], []
+        for cell in probing.keys() & spans.keys():
+            lo, hi = spans[cell]
+            who = np.array(probing[cell])
+            S = U[who] @ V[lo:hi].T
+            if hi - lo <= limits[who].min():
+                r, c = np.divmod(np.arange(S.size), hi - lo)
+            else:
+                r, c = top_rows(S, item_ids[lo:hi], limits[who])
+            rows.append(who[r])
+            cols.append(lo + c)
+            scores.append(S[r, c])
+        if not rows:
+            continue
+        row, col, score = np.concatenate(rows), np.concatenate(cols), np.concatenate(scores)
+        order = np.lexsort((item_ids[col], -np.round(score, TIE_DECIMALS), row))
+        row, col, score = row[order], col[order], score[order]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < limits[row]
+        out.append(pd.DataFrame({"user_id": part["user_id"].to_numpy(dtype=np.int64)[row[keep]],
+                                 "item_id": item_ids[col[keep]], "retrieval_score": score[keep]}))
+    return pd.concat(out, ignore_index=True)
+
+
 def ivf_search(user_emb: DataFrame, lists: DataFrame, centroids: np.ndarray, k: int = 100,
                n_probe: int = DEFAULT_PROBES, exclude: DataFrame | None = None) -> DataFrame:
     """Top k movies per user within the ``n_probe`` cells nearest the user.
 
-    ``lists`` holds (cell, item_id, vec) with unit vectors.  Each user is
-    paired with its probed cells; pairs meet the cell's movies in (cell, user
-    block, part) groups, where a crowded cell has as many parts as it needs.
-    Scores equal exact ones; unfilled slots are dropped.
+    ``lists`` holds (cell, item_id, vec) with unit vectors.  Cells are packed
+    into bundles of near-equal size (see ``deal_cells``); a user goes once to
+    each bundle with one of its cells and leaves with its best movies of all
+    of them, so a task never does more than one of exact search.  Only the
+    number of movies per cell reaches the Spark driver.  Scores equal exact
+    ones; unfilled slots are dropped.
     """
-    users = usable_vectors(user_emb, "user_id")
-    if centroids.shape[0] == 0:
-        probed = users.select("user_id", "vec", F.lit(0).alias("cell"))
-    else:
-        probe = _probe_cells_udf(centroids, n_probe)
-        probed = users.select("user_id", "vec", F.explode(probe(F.col("vec"))).alias("cell"))
-    # One row per cell, with the number of parts that its movies fill.
-    sizes = materialize(lists.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / ITEM_BLOCK).cast("int").alias("parts")), "cell-parts")
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    nu = max(num_blocks(count_rows(users), USER_BLOCK), num_blocks(cores, max(1, count_rows(sizes))))
-    probed = probed.withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int"))
+    n_cells = max(1, centroids.shape[0])
+    probed = F.array(F.lit(0)) if centroids.shape[0] == 0 else _probe_cells_udf(centroids, n_probe)(F.col("vec"))
+    users = usable_vectors(user_emb, "user_id").withColumn("cells", probed)
+    movies = {r["cell"]: r["count"] for r in lists.groupBy("cell").count().collect()}
+    nu, nb = block_counts(count_rows(user_emb), sum(movies.values()), user_emb.sparkSession.sparkContext.defaultParallelism)
+    dealt = (f"array({', '.join(map(str, b))})" if b else "cast(array() as array<int>)" for b in deal_cells(movies, n_cells, nb))
+    bundles = F.expr(f"array({', '.join(dealt)})")
+
+    parts = F.get(bundles, F.col("cell"))
+    part = F.pmod(F.xxhash64("item_id"), F.size(parts)).cast("int")
+    met = F.array_distinct(F.flatten(F.transform("cells", lambda c: F.get(bundles, c))))
+    users_rep = users.select("user_id", "vec", "cells", F.pmod(F.xxhash64("user_id"), F.lit(nu)).cast("int").alias("ub"),
+                             F.explode(met).alias("bundle"))
+    items = lists.select("item_id", "vec", "cell", F.get(parts, part).alias("bundle"))
     if exclude is not None:
-        ex_cells = exclude.select("user_id", "item_id").join(lists.select("item_id", "cell"), "item_id")
-        per_cell = ex_cells.groupBy("user_id", "cell").agg(F.count(F.lit(1)).alias("_nx"))
-        probed = (probed.join(per_cell, ["user_id", "cell"], "left")
-                  .withColumn("_limit", F.lit(k) + F.coalesce("_nx", F.lit(0))).drop("_nx"))
+        per_bundle = (exclude.select("user_id", "item_id").join(items.select("item_id", "bundle"), "item_id")
+                      .groupBy("user_id", "bundle").agg(F.count(F.lit(1)).alias("_nx")))
+        users_rep = (users_rep.join(per_bundle, ["user_id", "bundle"], "left")
+                     .withColumn("_limit", F.lit(k) + F.coalesce("_nx", F.lit(0))).drop("_nx"))
     else:
-        probed = probed.withColumn("_limit", F.lit(k).cast("long"))
-    probed = (probed.join(F.broadcast(sizes), "cell")
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
-    items_rep = lists.join(F.broadcast(sizes), "cell").select(
-        "item_id", "vec", "cell", F.pmod(F.xxhash64("item_id"), F.col("parts")).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.lit(nu - 1))).alias("ub"))
-    cands = (probed.groupBy("cell", "ub", "part")
-             .cogroup(items_rep.groupBy("cell", "ub", "part"))
-             .applyInPandas(_cogroup_search, CANDIDATE_SCHEMA))
+        users_rep = users_rep.withColumn("_limit", F.lit(k).cast("long"))
+    items_rep = items.withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(nu - 1))))
+    cands = (users_rep.groupBy("bundle", "ub")
+             .cogroup(items_rep.groupBy("bundle", "ub"))
+             .applyInPandas(_search_cells, CANDIDATE_SCHEMA))
     if exclude is not None:
         cands = cands.join(exclude.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
     return rank_candidates(cands, k)
@@ -400,6 +467,7 @@ __all__ = [
     "assign_cells",
     "build_ivf_index",
     "centroid_matrix",
+    "deal_cells",
     "first_centroids",
     "ivf_search",
     "knn_exact",

@@ -306,6 +306,42 @@ def test_ivf_probing_every_cell_is_exact(spark):
     assert sorted(map(tuple, approx.select(*key).collect())) == sorted(map(tuple, exact.select(*key).collect()))
 
 
+def test_packed_cells_find_the_best_of_the_probed_cells(spark, monkeypatch):
+    """Crowded and small cells over several bundles, with seen movies left out, against a plain loop."""
+    monkeypatch.setattr(vx, "ITEM_BLOCK", 40)
+    monkeypatch.setattr(vx, "USER_BLOCK", 15)
+    monkeypatch.setattr(vx, "CELL_SLICE", 7)
+    rng = np.random.default_rng(3)
+    users = _random_vectors(rng, 50, 6)
+    items = [(100 + i, [float(x) for x in np.eye(6)[0] * 4 * (i % 2) + rng.standard_normal(6)]) for i in range(240)]
+    items += [(400 + i, vec) for i, (_, vec) in enumerate(items[:20])]
+    seen_rows = [(u, 100 + i) for u in range(0, 50, 3) for i in range(u, 240, 2)]
+    u_df = spark.createDataFrame(users, "user_id long, embedding array<double>")
+    i_df = spark.createDataFrame(items, "item_id long, embedding array<double>")
+    centroids = vx.first_centroids(vx.usable_vectors(i_df, "item_id"), 12)
+    lists = vx.build_ivf_index(i_df, centroids=centroids).select("cell", "item_id", "vec")
+    seen = spark.createDataFrame(seen_rows, "user_id long, item_id long")
+    unit = lambda v: np.asarray(v, dtype=np.float64) / np.linalg.norm(v)
+    cell = {i: int(np.argmax(np.round(centroids @ unit(v), 9))) for i, v in items}
+    for left_out in (None, seen):
+        got = {}
+        for r in vx.ivf_search(u_df, lists, centroids, 8, n_probe=3, exclude=left_out).collect():
+            got.setdefault(r["user_id"], []).append((r["retrieval_rank"], r["item_id"]))
+        gone = set(seen_rows) if left_out is not None else set()
+        for u, vec in users:
+            probed = np.argsort(-np.round(centroids @ unit(vec), 9), kind="stable")[:3]
+            scores = sorted((-round(float(unit(v) @ unit(vec)), 9), i) for i, v in items if cell[i] in probed and (u, i) not in gone)
+            assert [i for _, i in sorted(got.get(u, []))] == [i for _, i in scores[:8]]
+
+
+def test_cells_are_dealt_to_bundles_of_like_size():
+    movies = {0: 900, 1: 50, 2: 50, 3: 10, 5: 10}
+    bundles = vx.deal_cells(movies, 6, 4)
+    assert bundles[4] == [] and all(bundles[c] for c in movies) and len(bundles[0]) > 2
+    held = [sum(n / len(bundles[c]) * bundles[c].count(b) for c, n in movies.items()) for b in range(4)]
+    assert abs(sum(held) - 1020) < 1e-6 and max(held) <= 2 * 1020 / 4
+
+
 def test_exclude_seen_from_pool_matches_brute_force(spark):
     pool = spark.createDataFrame([(r, 100 + r, float(1000 - r)) for r in range(1, 31)],
                                  "rank int, item_id long, score double")
