@@ -26,15 +26,15 @@ def rows_per_user(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def filter_cold_users(ratings: DataFrame, min_interactions: int = 5) -> DataFrame:
-    """Every rating row of users with at least ``min_interactions`` rows, unchanged.
+def filter_cold_users(ratings: DataFrame, min_interactions: int = 5, also: Sequence[str] = ()) -> DataFrame:
+    """Every rating row of users with at least ``min_interactions`` rows, unchanged, with the further columns ``also``.
 
     The per-user count is a partial aggregate; the kept-user list then
     filters the ratings through a left-semi join, which AQE turns into a
     broadcast when the list is small and splits when one user is hot.
     """
     keep = rows_per_user(ratings).filter(F.col("n") >= min_interactions).select("user_id")
-    return ratings.join(keep, "user_id", "left_semi").select(*RATING_COLUMNS)
+    return ratings.join(keep, "user_id", "left_semi").select(*RATING_COLUMNS, *also)
 
 
 def active_entities(kept: DataFrame, viewers: DataFrame, movies: DataFrame) -> DataFrame:
@@ -48,16 +48,17 @@ def active_entities(kept: DataFrame, viewers: DataFrame, movies: DataFrame) -> D
     return users.unionByName(items)
 
 
-def temporal_split(kept: DataFrame, train: float = 0.8, val: float = 0.1) -> DataFrame:
+def temporal_split(kept: DataFrame, train: float = 0.8, val: float = 0.1, tie_breaks: Sequence[str] = ()) -> DataFrame:
     """Per user, number rows in time order and cut them into train, val and test.
 
-    Order: timestamp, item_id, rating with nulls first.  With n rows,
+    Order: timestamp, item_id, rating with nulls first, then the columns
+    ``tie_breaks``, which stay in the result.  With n rows,
     a = max(1, floor(n*train)) and b = max(a+1, floor(n*(train+val)));
     positions 1..a are train, a+1..b val, the rest test.  The default
     fractions are computed in integer arithmetic (8n div 10, 9n div 10) so
     they agree exactly with other engines.
     """
-    order = [F.col("timestamp").asc(), F.col("item_id").asc(), F.col("rating").asc_nulls_first()]
+    order = [F.col("timestamp").asc(), F.col("item_id").asc(), F.col("rating").asc_nulls_first(), *tie_breaks]
     day = F.floor(F.col("timestamp") / SECONDS_PER_DAY)
     numbered = positions_in_group(kept, ["user_id"], order, day, "seq", "n")
     n = F.col("n")
@@ -72,7 +73,7 @@ def temporal_split(kept: DataFrame, train: float = 0.8, val: float = 0.1) -> Dat
     split = (F.when(F.col("seq") <= a, "train")
              .when(F.col("seq") <= b, "val")
              .otherwise("test"))
-    return numbered.select(*RATING_COLUMNS, F.col("seq").cast("int").alias("seq"), split.alias("split"))
+    return numbered.select(*RATING_COLUMNS, *tie_breaks, F.col("seq").cast("int").alias("seq"), split.alias("split"))
 
 
 def dense_ids(active: DataFrame) -> DataFrame:

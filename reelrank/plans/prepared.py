@@ -10,6 +10,7 @@ the cold filter, the split and the id numbering.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +29,19 @@ class PreparedDataset:
     ``min_interactions``, ``train`` and ``val`` are the cold-user threshold
     and split fractions.  With ``persist`` the reused stages are written to
     the checkpoint folder once; without it they stay plain lazy plans.
+    ``tie_breaks`` names integer columns of the ratings that order otherwise
+    equal ones; they stay in ``ratings``.
     """
 
     def __init__(self, spark: SparkSession, root: str, min_interactions: int = 5,
-                 train: float = 0.8, val: float = 0.1, persist: bool = True):
+                 train: float = 0.8, val: float = 0.1, persist: bool = True, tie_breaks: Sequence[str] = ()):
         self.spark = spark
         self.tables = ServiceTables(spark, root)
         self.min_interactions = min_interactions
         self.train_share = train
         self.val_share = val
         self.persist = persist
+        self.tie_breaks = tie_breaks
 
     _shared: dict = {}
 
@@ -77,12 +81,12 @@ class PreparedDataset:
     # --- filter, split and ids -------------------------------------------
     @cached_property
     def kept(self) -> DataFrame:
-        return ds.filter_cold_users(self.tables.ratings, self.min_interactions)
+        return ds.filter_cold_users(self.tables.table("ratings", self.tie_breaks), self.min_interactions, self.tie_breaks)
 
     @cached_property
     def split(self) -> DataFrame:
         """Kept ratings with seq and split (see temporal_split)."""
-        return ds.temporal_split(self.kept, self.train_share, self.val_share)
+        return ds.temporal_split(self.kept, self.train_share, self.val_share, self.tie_breaks)
 
     @cached_property
     def active(self) -> DataFrame:
@@ -98,7 +102,7 @@ class PreparedDataset:
         indexed = (self.split
                    .join(ds.id_map(self.ids, "user", "user_id", "user_idx"), "user_id", "left")
                    .join(ds.id_map(self.ids, "item", "item_id", "item_idx"), "item_id", "left")
-                   .select(*ds.RATING_COLUMNS, "seq", "split", "user_idx", "item_idx"))
+                   .select(*ds.RATING_COLUMNS, *self.tie_breaks, "seq", "split", "user_idx", "item_idx"))
         return self._keep(indexed, "ratings", "split")
 
     @property

@@ -8,6 +8,7 @@ into the Parquet reader for whatever the caller selects afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,9 +89,10 @@ SCHEMAS = {
 MAX_VOCAB_SIZE = 10_000
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` with the table's declared schema and the further integer columns ``numbers``."""
+    schema = T.StructType([*SCHEMAS[name].fields, *(T.StructField(c, T.IntegerType()) for c in numbers)])
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 class ServiceTables:
@@ -100,8 +102,8 @@ class ServiceTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+    def table(self, name: str, numbers: Sequence[str] = ()) -> DataFrame:
+        return read_table(self.spark, self.root, name, numbers)
 
     @cached_property
     def movies(self) -> DataFrame:
