@@ -28,13 +28,13 @@ _VALIDATED: dict = {}
 
 
 def _validated(t: ServiceTables) -> DataFrame:
-    """The event log decoded and validated once per application, written to the checkpoint folder.
+    """The event log decoded and validated once for all jobs, until it changes, written to the checkpoint folder.
 
     Every batch job over events reads this table instead of parsing each
     payload again for every branch of its plan.
     """
     spark = t.spark
-    key = (id(spark), spark.sparkContext.applicationId, t.root)
+    key = (id(spark), spark.sparkContext.applicationId, t.root, t.version("event_log"))
     if key not in _VALIDATED:
         _VALIDATED[key] = materialize(ev.validate_events(ev.read_events(t.event_log)), "validated-events")
     return _VALIDATED[key]

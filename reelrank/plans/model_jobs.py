@@ -62,7 +62,7 @@ def examples_for(p: PreparedDataset, max_users: int = MAX_EXAMPLE_USERS, pool: i
     Written once per application to the checkpoint folder and shared by the
     jobs that read the examples.
     """
-    key = (id(p.spark), p.spark.sparkContext.applicationId, p.tables.root, max_users, pool, seed)
+    key = (id(p.spark), p.spark.sparkContext.applicationId, p.tables.root, p.version, max_users, pool, seed)
     if key not in _EXAMPLES:
         _EXAMPLES[key] = _build_examples(p, max_users, pool, seed)
     return _EXAMPLES[key]
@@ -139,7 +139,7 @@ def fit_for(p: PreparedDataset, out_dir: str | None = None) -> Reranker:
     The fitted model is kept for the rest of the application, so the jobs
     that score with it reuse one fit.
     """
-    key = (id(p.spark), p.spark.sparkContext.applicationId, p.tables.root, out_dir)
+    key = (id(p.spark), p.spark.sparkContext.applicationId, p.tables.root, p.version, out_dir)
     if key not in _RERANKERS:
         _RERANKERS[key] = _fit_reranker(p, out_dir or work_path(p.spark, "reranker"))
     return _RERANKERS[key]

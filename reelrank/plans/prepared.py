@@ -42,22 +42,24 @@ class PreparedDataset:
         self.val_share = val
         self.persist = persist
         self.tie_breaks = tie_breaks
+        self.version = ""
 
     _shared: dict = {}
 
     @classmethod
     def shared(cls, spark: SparkSession, root: str, min_interactions: int = 5,
                train: float = 0.8, val: float = 0.1) -> "PreparedDataset":
-        """One persisted preparation per session, folder and parameters.
+        """One persisted preparation per session, folder and parameters, made anew when a table has changed.
 
-        Within an application the service tables are read as a fixed
-        snapshot, so every job of the application reads the same split,
-        ids and catalog, written once to the checkpoint folder.
+        Until then every job of the application reads the same split, ids and
+        catalog, written once to the checkpoint folder.
         """
         key = (id(spark), spark.sparkContext.applicationId, root.rstrip("/"), min_interactions, train, val)
         found = cls._shared.get(key)
-        if found is None:
+        version = ServiceTables(spark, root).version()
+        if found is None or found.version != version:
             found = cls(spark, root, min_interactions, train, val, persist=True)
+            found.version = version
             cls._shared[key] = found
         return found
 

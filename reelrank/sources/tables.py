@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GENRE_VOCAB_SCHEMA = T.StructType([
@@ -105,6 +106,17 @@ class ServiceTables:
     def table(self, name: str, numbers: Sequence[str] = ()) -> DataFrame:
         return read_table(self.spark, self.root, name, numbers)
 
+    def version(self, *names: str) -> str:
+        """A text that changes when a file of the named tables (default: all) is added, replaced or removed.
+
+        Only the files' names, sizes and times are read.
+        """
+        names = names or tuple(SCHEMAS)
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .load(f"{self.root}/{{{','.join(names)}}}.parquet"))
+        seen = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files")).first()
+        return f"{seen['n']}:{seen['files']}"
+
     @cached_property
     def movies(self) -> DataFrame:
         return self.table("movies")

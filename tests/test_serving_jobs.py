@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import reranker as rr
 from reelrank.operators import vectors as vx
-from reelrank.plans import model_jobs, retrieval_jobs
+from reelrank.plans import event_jobs, model_jobs, retrieval_jobs
 from reelrank.plans.prepared import PreparedDataset
 from reelrank.streaming import profiles as pf
 from tests.compare import spark_rows
@@ -75,3 +75,19 @@ def test_the_demo_bundle_holds_what_its_parts_say(spark, root, tmp_path):
     plain = {r["k"]: r["ndcg"] for r in retrieval_jobs.evaluate_retrieval(spark, root).collect()}
     assert {k: metrics["two_tower"][f"ndcg@{k}"] for k in plain} == plain and "bm25" in metrics
     assert spark.read.json(str(tmp_path / "demo/recommendations")).count() == 20
+
+
+def test_jobs_notice_a_changed_table(spark, root, tmp_path):
+    folder = str(tmp_path)
+    for name in ("ratings", "viewers", "movies", "genre_vocab", "event_log"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    before = PreparedDataset.shared(spark, folder)
+    users, events = before.user_ids.count(), event_jobs.dedup_events(spark, folder).count()
+    assert PreparedDataset.shared(spark, folder) is before
+    new = spark.createDataFrame([(987654, "F", 25, 3, "12345")], "user_id long, gender string, age int, occupation int, zip_code string")
+    new.write.mode("append").parquet(f"{folder}/viewers.parquet")
+    spark.createDataFrame([(987654, i, 4.0, 1_700_000_000 + i) for i in range(5)], "user_id long, item_id long, rating double, timestamp long").write.mode(
+        "append").parquet(f"{folder}/ratings.parquet")
+    assert PreparedDataset.shared(spark, folder).user_ids.count() == users + 1
+    spark.read.parquet(f"{root}/event_log.parquet").limit(0).write.mode("overwrite").parquet(f"{folder}/event_log.parquet")
+    assert events > 0 and event_jobs.dedup_events(spark, folder).count() == 0
