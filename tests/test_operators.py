@@ -433,3 +433,34 @@ def test_blocks_occupy_the_cores_and_resend_few_rows(sizes):
     assert nu * ni >= tasks
     least = max(2 * math.sqrt(users * items * tasks), users * math.ceil(items / vx.ITEM_BLOCK), items * math.ceil(users / vx.USER_BLOCK))
     assert users * ni + items * nu <= 2.5 * least + users + items
+
+
+def test_search_scores_many_users_against_more_movies_than_pass_at_once(spark):
+    """Equal and nearly equal movies among thousands, beside a plain matrix product."""
+    rng = np.random.default_rng(8)
+    users, movies = rng.standard_normal((600, 12)).astype(np.float32), rng.standard_normal((5000, 12)).astype(np.float32)
+    movies[3000:3200] = movies[:200]
+    movies[3200:3400] = movies[:200] * np.float32(1 + 1e-6)
+    left_out = [(u, (u * 7 + i) % 5000) for u in range(0, 600, 5) for i in range(900)]
+    u_df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users)], "user_id long, embedding array<float>")
+    i_df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(movies)], "item_id long, embedding array<float>")
+    got = vx.knn_exact(u_df, i_df, 25, spark.createDataFrame(left_out, "user_id long, item_id long")).toPandas()
+    unit = [m.astype(np.float64) / np.linalg.norm(m.astype(np.float64), axis=1)[:, None] for m in (users, movies)]
+    scores = unit[0] @ unit[1].T
+    scores[tuple(np.array(left_out).T)] = -np.inf
+    best = np.argsort(-np.round(scores, 9), axis=1, kind="stable")[:, :25]
+    got = got.sort_values(["user_id", "retrieval_rank"])
+    assert (got["item_id"].to_numpy().reshape(600, 25) == best).all()
+    assert np.allclose(got["retrieval_score"].to_numpy().reshape(600, 25), np.take_along_axis(scores, best, axis=1), atol=1e-12)
+
+
+def test_search_keeps_no_movies_in_memory():
+    """A task's lists stay within twice their length however many movies pass."""
+    from reelrank.operators.matching import Slice
+    rng, none = np.random.default_rng(2), np.zeros(0, np.int64)
+    part = Slice(np.arange(50), rng.standard_normal((50, 8)), None, (none, none), 10, np.float32)
+    for first in range(0, 100_000, 2000):
+        movies = rng.standard_normal((2000, 8))
+        part.meet(0, np.arange(first, first + 2000), movies, movies.astype(np.float32))
+        assert part.waiting <= 10 * 50 and sum(len(found[0]) for found in part.found) <= 2 * 10 * 50
+    assert len(part.settle()[0]) == 10 * 50
