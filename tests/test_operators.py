@@ -461,6 +461,6 @@ def test_search_keeps_no_movies_in_memory():
     part = Slice(np.arange(50), rng.standard_normal((50, 8)), None, (none, none), 10, np.float32)
     for first in range(0, 100_000, 2000):
         movies = rng.standard_normal((2000, 8))
-        part.meet(0, np.arange(first, first + 2000), movies, movies.astype(np.float32))
+        part.meet(0, np.arange(first, first + 2000), movies, movies.astype(np.float32), float(np.linalg.norm(movies, axis=1).max()))
         assert part.waiting <= 10 * 50 and sum(len(found[0]) for found in part.found) <= 2 * 10 * 50
     assert len(part.settle()[0]) == 10 * 50
