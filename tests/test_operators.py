@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank import session
 from reelrank.operators import bm25
 from reelrank.operators import catalog as cat
 from reelrank.operators import dataset as ds
@@ -157,6 +158,30 @@ def test_contrastive_loss_identical_pairs(spark):
     assert (row["num_batches"], row["num_pairs"]) == (1, 512)
 
 
+def test_more_pairs_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(md, "PAIRS_PER_TASK", 50)
+    rows = spark.range(1000).select((F.col("id") * 7 % 100).alias("user_id"), (999 - F.col("id")).alias("item_id"))
+    numbered = md.pair_positions(rows)
+    got = sorted((r["_pos"], r["user_id"], r["item_id"]) for r in numbered.collect())
+    assert got == [(i, *pair) for i, pair in enumerate(sorted((i * 7 % 100, 999 - i) for i in range(1000)))]
+    assert md.pair_tasks(numbered) == 20
+    vectors = rows.withColumns({"u": F.array(F.lit(1.0)), "v": F.array(F.lit(1.0))})
+    loss = md.contrastive_loss(vectors, batch_size=10).first()
+    assert loss["loss"] == pytest.approx(math.log(10)) and (loss["num_batches"], loss["num_pairs"]) == (100, 1000)
+
+
+def test_larger_tables_are_shuffled_to_more_tasks(spark):
+    def tasks():
+        shuffled = spark.range(0, 600_000, 1, 4).select(F.xxhash64("id").alias("a"), F.xxhash64("id", "id").alias("b")).groupBy("a").agg(F.max("b").alias("b"))
+        return session.materialize(shuffled.withColumn("task", F.spark_partition_id()), "shares").select("task").distinct().count()
+
+    keys = ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before, few = [spark.conf.get(key, None) for key in keys], tasks()
+    with session.small_shares(spark, 12 * session.ROWS_PER_SHARE):
+        assert spark.conf.get(keys[0]) == "12" and tasks() > few
+    assert [spark.conf.get(key, None) for key in keys] == before
+
+
 def test_log_loss_floor(spark):
     df = spark.createDataFrame([(1, 1.0), (0, 1.0), (1, 0.5)], "label int, p double")
     row = md.log_loss(df).collect()[0]
