@@ -18,10 +18,11 @@ Lines within e edits share at least one of e + 1 segments, at a place that has
 moved by no more than the edits before or behind it.  Every line is indexed by its
 segments and looks up the places where those of others could stand in it.  Only
 hashes travel for that.  Lines that met are first compared with the earliest
-line of their segment, which settles large groups of near copies, and only what
-is left with all others.  Each line brings 256 bits that stand for its words, so
-most lines that only share a segment are told apart before a pair is made.  All
-of it is DataFrame expressions.
+line of their segment, which settles large groups of near copies.  What is left
+meets those others of the segment that also share one of its rarest words.  Each
+line brings bits that stand for its words and their order, so most lines that only
+share a segment are told apart before a pair is made.  All of it is DataFrame
+expressions.
 
 Defined results: null texts stay null; shorter lines always stay; rows alike in
 id and text are treated alike; line ends are line feeds; a document may end up
@@ -42,6 +43,8 @@ LEAST_EXACT_CHARS = 16
 MOST_EDITS = 1
 #: Lines with fewer words than one in so many characters are compared by characters.
 CHARS_PER_WORD = 20
+#: Words are counted in so many slots, which is enough to tell rare ones.
+WORD_SLOTS = 1 << 16
 
 
 def _hash(text: Column) -> Column:
@@ -138,26 +141,55 @@ def line_keys(line: Column, most_edits: int) -> Column:
 
 
 def sketch(line: Column) -> Column:
-    """What tells most lines apart that only share a segment: 256 bits, and how many words and characters may differ.
+    """What tells most lines apart that only share a segment: bits, the number of words, and how many words and characters may differ.
 
-    Each word switches one bit, so a changed word makes two bits differ at most,
-    and a character edit, which may part or join words, three.
+    Each word switches one of 256 bits, and each word together with the next one
+    switches one of 256 others, which stand for the order of the words.
     """
     words, none = F.split(line, " ", -1), F.lit(0).cast("long")
 
-    def switched(quarter: int) -> Column:
+    def switched(hashes: Column, quarter: int) -> Column:
         bit = lambda h: F.when(h.bitwiseAND(F.lit(192)) == 64 * quarter, F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))
-        return F.aggregate(words, none, lambda found, word: found.bitwiseXOR(F.coalesce(bit(F.xxhash64(word)), none)))
+        return F.aggregate(hashes, none, lambda found, h: found.bitwiseXOR(F.coalesce(bit(h), none)))
 
-    return F.struct(*[switched(i).alias(f"bits_{i}") for i in range(4)], unit_edits(F.size(words)).alias("words"),
+    bits = lambda hashes: bound(hashes, lambda h: F.array(*[switched(h, i) for i in range(4)]))
+    following = lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda word, after: F.xxhash64(word, after))
+    return F.struct(bits(F.transform(words, lambda word: F.xxhash64(word))).alias("word_bits"), bits(bound(words, following)).alias("pair_bits"),
+                    F.size(words).alias("length"), unit_edits(F.size(words)).alias("words"),
                     F.when(hardly_spaced(line), unit_edits(F.length(line))).otherwise(0).alias("characters"))
 
 
 def may_be_near(one: str, other: str, most_edits: int) -> Column:
-    """Whether two lines, given by their sketches, can be nearly the same: true for all that are."""
+    """Whether two lines, given by their sketches, can be nearly the same: true for all that are.
+
+    A changed word means that one word at most is missing in either line, and two pairs
+    of words; a character edit, which may part or join words, makes it two and three.
+    Twice that number of bits differ at most, and fewer by as many as one line has more words.
+    """
     least = lambda field: F.least(f"{one}.{field}", f"{other}.{field}")
-    apart = sum((F.bit_count(F.col(f"{one}.{bits}").bitwiseXOR(F.col(f"{other}.{bits}"))) for bits in (f"bits_{i}" for i in range(4))), F.lit(0))
-    return apart <= F.greatest(least("words") * 2, least("characters") * 3, F.lit(most_edits * 3))
+    longer = F.abs(F.col(f"{one}.length") - F.col(f"{other}.length"))
+
+    def alike(bits: str, by_word: int, by_character: int) -> Column:
+        apart = sum((F.bit_count(F.col(f"{one}.{bits}")[i].bitwiseXOR(F.col(f"{other}.{bits}")[i])) for i in range(4)), longer)
+        return apart <= 2 * F.greatest(least("words") * by_word, least("characters") * by_character, F.lit(most_edits * by_character))
+
+    return alike("word_bits", 1, 2) & alike("pair_bits", 2, 3)
+
+
+def rare_words(texts: DataFrame, most_edits: int) -> DataFrame:
+    """(hash, rare): hashes of the rarest words of each line of ``texts``, of which lines that are nearly the same share one.
+
+    If up to n words of either line are missing in the other, the n + 1 rarest of
+    both can't all be different.  Lines with hardly more words than that also get
+    the number 0, which stands for no word.
+    """
+    missing = F.greatest("sketch.words", F.col("sketch.characters") * 2, F.lit(most_edits * 2))
+    words = texts.select("hash", missing.alias("missing"), F.explode(F.array_distinct(F.transform(F.split("line", " ", -1), lambda word: F.xxhash64(word)))).alias("word"))
+    words = words.withColumn("slot", F.col("word").bitwiseAND(F.lit(WORD_SLOTS - 1)))
+    uses = words.groupBy("slot").agg(F.count("*").alias("uses"))
+    by_use = words.join(F.broadcast(uses), "slot").groupBy("hash", "missing").agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("words"))
+    few = F.when(F.size("words") <= F.col("missing") * 2, F.array(F.lit(0).cast("long"))).otherwise(F.array().cast("array<long>"))
+    return by_use.select("hash", F.concat(F.slice("words.word", F.lit(1), F.col("missing") + 1), few).alias("rare"))
 
 
 def near_pairs(met: DataFrame, texts: DataFrame, most_edits: int) -> DataFrame:
@@ -180,10 +212,11 @@ def near_later_lines(docs: DataFrame, groups: DataFrame, most_edits: int, least_
     """(later): hashes of the lines that nearly repeat a different, earlier one; ``groups`` has each line's first place."""
     long = _lines(docs).where(F.length("line") >= least_chars).select(_hash(F.col("line")).alias("hash"), "line")
     keyed = (
-        long.select("hash", F.explode(line_keys(F.col("line"), most_edits)).alias("k"))
-        .groupBy(F.col("k.key").alias("key"), "hash").agg(F.max("k.indexed").alias("indexed"))
+        long.select("hash", F.explode(line_keys(F.col("line"), most_edits)).alias("k")).select("hash", "k.key", "k.indexed")
+        .repartition("key").groupBy("key", "hash").agg(F.max("indexed").alias("indexed"))
     )
-    shared = keyed.withColumn("lines", F.count("*").over(Window.partitionBy("key"))).where("lines > 1").drop("lines")
+    of_key = Window.partitionBy("key")
+    shared = keyed.withColumns({"lines": F.count("*").over(of_key), "own": F.max("indexed").over(of_key)}).where("lines > 1 and own").select("key", "hash")
     shared = materialize(shared, "line-keys")
     texts = with_known_hash(long, shared.select("hash")).groupBy("hash").agg(F.first("line").alias("line"))
     line = F.col("line")
@@ -192,7 +225,7 @@ def near_later_lines(docs: DataFrame, groups: DataFrame, most_edits: int, least_
     known = groups.select("hash", "first").join(texts.select("hash", "sketch"), "hash")
     shared = materialize(shared.join(known, "hash"), "shared-keys")
 
-    earliest = shared.groupBy("key").agg(F.min(F.struct("first", "hash", "sketch")).alias("earliest"))
+    earliest = shared.groupBy("key").agg(F.min(F.struct("first", "hash", "sketch")).alias("earliest"), F.count("*").alias("lines"))
     leaders = shared.join(earliest, "key").where((F.col("earliest.hash") != F.col("hash")) & may_be_near("earliest.sketch", "sketch", most_edits))
     leaders = materialize(leaders.groupBy("hash").agg(F.collect_set("earliest.hash").alias("leaders")), "line-leaders")
     settled = None
@@ -203,12 +236,17 @@ def near_later_lines(docs: DataFrame, groups: DataFrame, most_edits: int, least_
         found = near_pairs(met, texts, most_edits).select(F.col("other").alias("later")).distinct()
         settled = materialize(found if settled is None else settled.union(found), "near-lines")
 
-    left = shared.join(settled, F.col("hash") == F.col("later"), "left_anti")
-    left = left.select("key", F.col("hash").alias("other"), F.col("first").alias("other_first"), F.col("indexed").alias("other_indexed"),
-                       F.col("sketch").alias("other_sketch"))
-    met = left.join(shared, "key").where((F.col("first") < F.col("other_first")) & (F.col("indexed") | F.col("other_indexed"))
-                                         & may_be_near("sketch", "other_sketch", most_edits))
-    met = materialize(met.select(F.col("hash").alias("one"), "other").distinct(), "line-pairs")
+    # All lines of a segment have met its first one, so only segments with two more lines are left.
+    rest = shared.join(earliest.where("lines > 2"), "key").where(F.col("earliest.hash") != F.col("hash")).drop("earliest", "lines")
+    rest = rest.groupBy("hash").agg(F.first("first").alias("first"), F.first("sketch").alias("sketch"), F.collect_list("key").alias("keys"))
+    rest = materialize(rest.join(rare_words(texts.join(rest.select("hash"), "hash", "left_semi"), most_edits), "hash"), "line-rest")
+    rest = rest.withColumn("key", F.explode("keys")).withColumn("word", F.explode("rare"))
+    left = rest.join(settled, F.col("hash") == F.col("later"), "left_anti")
+    left = left.select("key", "word", *[F.col(c).alias(f"other_{c}") for c in ("first", "sketch", "keys", "rare")], F.col("hash").alias("other"))
+    # Two lines may share many segments and words, but are a pair only once.
+    once = [F.col(one) == F.array_min(F.array_intersect(of, f"other_{of}")) for one, of in (("word", "rare"), ("key", "keys"))]
+    met = left.join(rest, ["key", "word"]).where((F.col("first") < F.col("other_first")) & may_be_near("sketch", "other_sketch", most_edits) & once[0] & once[1])
+    met = materialize(met.select(F.col("hash").alias("one"), "other"), "line-pairs")
     return settled.union(near_pairs(met, texts, most_edits).select("other")).distinct()
 
 
