@@ -489,3 +489,16 @@ def test_search_keeps_no_movies_in_memory():
         part.meet(0, np.arange(first, first + 2000), movies, movies.astype(np.float32), float(np.linalg.norm(movies, axis=1).max()))
         assert part.waiting <= 10 * 50 and sum(len(found[0]) for found in part.found) <= 2 * 10 * 50
     assert len(part.settle()[0]) == 10 * 50
+
+
+def test_lists_of_a_search_take_little_room():
+    """A movie in a list takes 17 bytes, and so does one that waits, even if every movie is better than all before it."""
+    from reelrank.operators.matching import Slice
+    none = np.zeros(0, np.int64)
+    part = Slice(np.arange(50), np.ones((50, 1)), None, (none, none), 10, np.float32)
+    for item in range(100):
+        movie = np.array([[1.0 + item]])
+        part.meet(0, np.array([item]), movie, movie.astype(np.float32), 1.0 + item)
+        assert sum(column.nbytes for found in part.found for column in found) <= 17 * 2 * 10 * 50
+    user, item, _, _ = part.settle()
+    assert user.tolist() == np.repeat(np.arange(50), 10).tolist() and item.tolist() == list(range(99, 89, -1)) * 50
